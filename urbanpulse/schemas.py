@@ -219,3 +219,23 @@ QUARTER_TEXT_KEYS = [
 QUARTER_KEYS = QUARTER_TEXT_KEYS + [
     f"{p}_SELNG_{kind}" for p in QUARTER_PREFIXES for kind in ("AMT", "CO")
 ]
+
+
+def nested(tree: dict) -> StructType:
+    """A struct schema from a dict tree whose leaves are data types."""
+    return StructType(
+        [StructField(k, nested(v) if isinstance(v, dict) else v) for k, v in tree.items()]
+    )
+
+
+# The few fields the area status board reads from a snapshot.
+BOARD_SECTION = nested(
+    {
+        "CITYDATA": {
+            "WEATHER_STTS": text_array(["WEATHER_TIME", "TEMP"]),
+            "ROAD_TRAFFIC_STTS": {"ROAD_TRAFFIC_STTS": text_array(["SPD"])},
+            "PRK_STTS": text_array(["PRK_CD"]),
+            "LIVE_CMRCL_STTS": text_struct(["AREA_CMRCL_LVL"]),
+        }
+    }
+)
