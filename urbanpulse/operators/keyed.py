@@ -44,13 +44,18 @@ def upsert_state(
     )
 
 
-def insert_only(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Existing rows win; each unseen key enters with its first batch row under ``order``."""
+def unseen_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """The batch rows an insert-only load appends: the first row of each key not in ``target``."""
     first = top_per_group(batch, keys, order)
     if target is None:
         return first
-    fresh = first.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh)
+    return first.join(target.select(*keys), list(keys), "left_anti")
+
+
+def insert_only(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """Existing rows win; each unseen key enters with its first batch row under ``order``."""
+    fresh = unseen_rows(target, batch, keys, order)
+    return fresh if target is None else target.unionByName(fresh)
 
 
 def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from urbanpulse.lake import Lake
 from urbanpulse.operators.keyed import touched_values
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import BOARD_SECTION, SNAPSHOT_LOG, SNAPSHOT_LOG_STORED
-from urbanpulse.sources import responses
+from urbanpulse.sources import landing, responses
 from urbanpulse.sources.raw import read_landed
 
 SNAPSHOT_TABLE = "realtime_city_data"
@@ -116,3 +116,20 @@ def validate_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def area_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_board(_docs(spark, source_dir), read_landed(spark, source_dir, "city_areas"))
+
+
+def landing_root(spark: SparkSession, source_dir: str) -> str:
+    return Lake.for_source(spark, source_dir).path("landing", "")
+
+
+def archive_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every document that passes triage (blocked runs included) as a raw JSON file."""
+    entries = landing.archive_entries(responses.passing_documents(_docs(spark, source_dir)))
+    landing.archive(entries, landing_root(spark, source_dir))
+    return entries
+
+
+def read_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the documents, then read the landing folder back."""
+    archive_landing_files(spark, source_dir)
+    return landing.read_landing(spark, landing_root(spark, source_dir))
