@@ -277,12 +277,12 @@ def level_replay(raw: DataFrame) -> DataFrame:
     return with_rain_levels(picks)
 
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH = "1970-01-01 00:00:00"
 
 
 def bucket(c: F.Column) -> F.Column:
     """Ten-minute bucket number of a wall-clock timestamp (no time zone involved)."""
-    seconds = F.timestamp_diff("SECOND", EPOCH, c)
+    seconds = F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
     return F.floor(seconds / F.lit(BUCKET_SECONDS)).cast("long")
 
 
