@@ -1,0 +1,107 @@
+"""Every job against its reference SQL (DuckDB) on the landed test tables."""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+import pytest
+
+from conftest import assert_same_rows, data_dir, duck
+from urbanpulse.plans import (
+    air, air_sql, audit, audit_sql, city, city_sql, commerce, parking, quarter, quarter_sql,
+    rain, rain_sql, seeds, traffic, weather, weather_sql,
+)
+
+PAIRS = [
+    (rain.load_rainfall, rain_sql.KEYED_RAIN_TABLE_SQL),
+    (rain.staged_rainfall, rain_sql.STAGED_RAINFALL_SQL),
+    (rain.district_rainfall, rain_sql.DISTRICT_RAINFALL_SQL),
+    (rain.rainfall_marts, rain_sql.RAINFALL_FACT_SQL),
+    (rain.rainfall_marts_corrected, rain_sql.RAINFALL_FACT_CORRECTED_SQL),
+    (rain.winning_gauges, rain_sql.WINNING_GAUGES_SQL),
+    (rain.rainfall_district_map, rain_sql.RAINFALL_DISTRICT_MAP_SQL),
+    (rain.gauge_latest_reading, rain_sql.GAUGE_LATEST_READING_SQL),
+    (rain.rain_district_daily, rain_sql.RAIN_DISTRICT_DAILY_SQL),
+    (rain.rain_corrections, rain_sql.RAIN_CORRECTIONS_SQL),
+    (rain.rainfall_level_replay, rain_sql.RAINFALL_LEVEL_REPLAY_SQL),
+    (air.load_air_quality, air_sql.KEYED_AIR_TABLE_SQL),
+    (air.staged_air_quality, air_sql.STAGED_AIR_QUALITY_SQL),
+    (air.air_quality_change, air_sql.AIR_QUALITY_CHANGE_SQL),
+    (air.air_quality_marts, air_sql.AIR_QUALITY_FACT_SQL),
+    (air.air_quality_marts_corrected, air_sql.AIR_QUALITY_FACT_CORRECTED_SQL),
+    (air.air_quality_daily_change, air_sql.AIR_QUALITY_DAILY_CHANGE_SQL),
+    (air.air_station_latest, air_sql.AIR_STATION_LATEST_SQL),
+    (city.triage_city_docs, city_sql.TRIAGE_CITY_DOCS_SQL),
+    (city.city_run_gate, city_sql.CITY_RUN_GATE_SQL),
+    (city.validate_responses, city_sql.VALIDATE_RESPONSES_SQL),
+    (city.load_city_snapshots, city_sql.ACCEPTED_SNAPSHOTS_SQL),
+    (city.area_status_board, city_sql.AREA_STATUS_BOARD_SQL),
+    (city.archive_landing_files, audit_sql.ARCHIVE_LANDING_FILES_SQL),
+    (traffic.staged_roads, city_sql.STAGED_ROADS_SQL),
+    (traffic.graded_roads, city_sql.GRADED_ROADS_SQL),
+    (traffic.road_congestion, city_sql.ROAD_CONGESTION_SQL),
+    (traffic.road_congestion_daily, city_sql.ROAD_CONGESTION_DAILY_SQL),
+    (parking.staged_parking, city_sql.STAGED_PARKING_SQL),
+    (parking.mappable_parking, city_sql.MAPPABLE_PARKING_SQL),
+    (parking.parking_map_markers, city_sql.PARKING_MAP_SQL),
+    (parking.parking_map_corrected, city_sql.PARKING_MAP_CORRECTED_SQL),
+    (parking.parking_latest_reading, city_sql.PARKING_LATEST_READING_SQL),
+    (commerce.publish_market_people, city_sql.MARKET_PEOPLE_SQL),
+    (commerce.market_people_corrected, city_sql.MARKET_PEOPLE_CORRECTED_SQL),
+    (commerce.publish_market_store, city_sql.MARKET_STORE_SQL),
+    (commerce.store_category_latest, city_sql.STORE_CATEGORY_LATEST_SQL),
+    (weather.staged_weather, weather_sql.STAGED_WEATHER_SQL),
+    (weather.current_weather, weather_sql.CURRENT_WEATHER_SQL),
+    (weather.weather_fact, weather_sql.WEATHER_FACT_SQL),
+    (weather.city_weather_corrected, weather_sql.CITY_WEATHER_CORRECTED_SQL),
+    (weather.weather_history, weather_sql.WEATHER_HISTORY_SQL),
+    (weather.weather_area_wind, weather_sql.WEATHER_AREA_WIND_SQL),
+    (quarter.staged_market_quarter, quarter_sql.STAGED_MARKET_QUARTER_SQL),
+    (quarter.intermediate_market_quarter, quarter_sql.INTERMEDIATE_MARKET_QUARTER_SQL),
+    (quarter.market_quarter_marts, quarter_sql.MARKET_QUARTER_FACT_SQL),
+    (quarter.market_quarter_dimension, quarter_sql.MARKET_QUARTER_DIMENSION_SQL),
+    (quarter.market_quarter_fact_corrected, quarter_sql.MARKET_QUARTER_FACT_CORRECTED_SQL),
+    (quarter.quarter_top_areas, quarter_sql.QUARTER_TOP_AREAS_SQL),
+    (quarter.quarter_change, quarter_sql.QUARTER_CHANGE_SQL),
+    (quarter.quarter_missing_ranges, quarter_sql.QUARTER_MISSING_RANGES_SQL),
+    (audit.rejected_feed_rows, audit_sql.REJECTED_FEED_ROWS_SQL),
+    (audit.check_declared_limits, audit_sql.CHECK_DECLARED_LIMITS_SQL),
+    (seeds.seed_city_areas, audit_sql.SEED_CITY_AREAS_SQL),
+]
+
+
+def scales() -> list[str]:
+    found = ["sf0.001", "sf0.01"]
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return found + (["odd"] if os.path.isdir(odd) else [])
+
+
+@pytest.mark.parametrize("scale", scales())
+@pytest.mark.parametrize("job, sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    source = data_dir(scale)
+    assert_same_rows(job(spark, source), duck(source), sql)
+
+
+def test_distinct_link_estimate_within_five_percent(spark):
+    source = data_dir("sf0.01")
+    exact = {r[0]: r[1] for r in duck(source).sql(city_sql.DISTINCT_LINKS_EXACT_SQL).fetchall()}
+    estimate = {r.road_name: r.distinct_links for r in traffic.approx_distinct_links_per_road(spark, source).collect()}
+    assert set(estimate) == set(exact)
+    for road, n in exact.items():
+        assert abs(estimate[road] - n) <= 0.05 * n
+
+
+def test_quarterly_text_keeps_values(spark):
+    source = data_dir("sf0.01")
+    got = quarter.quarterly_text(spark, source)
+    con = duck(source)
+    expected = con.sql(quarter_sql.QUARTERLY_TEXT_SQL).fetchall()
+    assert got.columns == con.sql(quarter_sql.QUARTERLY_TEXT_SQL).columns
+
+    def values(row):
+        return tuple(Decimal(v) if v is not None and k.endswith(("_AMT", "_CO")) else v
+                     for k, v in zip(got.columns, row))
+
+    assert sorted(map(values, got.collect())) == sorted(map(values, expected))
