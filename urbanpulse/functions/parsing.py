@@ -34,8 +34,9 @@ def parse_minute(c: Column | str) -> Column:
     The value is built from its parts, so the session time zone never shifts it.
     """
     c = col_(c)
-    parts = [F.regexp_extract(c, MINUTE_PATTERN, i).cast("int") for i in range(1, 6)]
-    built = F.try_make_timestamp_ntz(*parts, F.lit(0))
+    parts = F.split(c, "[- :]")
+    fields = [F.element_at(parts, i).cast("int") for i in range(1, 6)]
+    built = F.try_make_timestamp_ntz(*fields, F.lit(0))
     return F.when(is_minute_text(c), built)
 
 
