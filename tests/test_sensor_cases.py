@@ -171,3 +171,25 @@ def test_corrections_audit(spark):
     rows = rain.corrections(raw).collect()
     assert len(rows) == 1
     assert (rows[0].rf_cd, rows[0].first_rn_10m, rows[0].final_rn_10m, rows[0].loads) == (10, Decimal("1.00"), Decimal("2.00"), 3)
+
+
+def test_pruned_district_pick_equals_full_recompute(spark, scratch_dir):
+    from urbanpulse.streaming.sensors import publish_rain_marts
+
+    batches = [
+        [(1, 1, 0, "10", "3000", "1", "2025-01-05 03:00"), (1, 2, 0, "11", "3010", "2", "2025-01-04 03:00"),
+         (1, 3, 0, "12", "3000", "5", "2025-01-01 03:00")],
+        # gauge 10's reading moves to district 3010; district 3000 keeps only an old day
+        [(2, 1, 10, "10", "3010", "1", "2025-01-05 03:00")],
+        # a late reading for a new district, on an old day
+        [(3, 1, 20, "13", "3020", "4", "2024-12-30 03:00")],
+    ]
+    lake = Lake(spark, scratch_dir)
+    seen = []
+    for rows in batches:
+        seen.extend(rows)
+        days = rain.merge_rain_batch(lake, rain_rows(spark, rows))
+        publish_rain_marts(lake, days)
+        got = sorted(map(tuple, spark.read.parquet(lake.path("intermediate", "int_rainfall")).collect()))
+        want = sorted(map(tuple, rain.int_rainfall(rain.stg_rainfall(rain.keyed_rain(rain_rows(spark, seen)))).collect()))
+        assert got == want

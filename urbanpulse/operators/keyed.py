@@ -79,9 +79,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
+    """Replace only the partitions present in ``df``; other partitions stay.
+
+    The rows are rebalanced on the partition column first, so each partition
+    is written by a few tasks sized by adaptive execution instead of by every
+    task of the merge (which would leave tasks x partitions small files).
+    """
     (
-        df.sortWithinPartitions(partition_col)
+        df.hint("rebalance", partition_col)
+        .sortWithinPartitions(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -66,7 +66,7 @@ def air_state_rows(raw: DataFrame) -> DataFrame:
 
 def merge_air_state(rows: DataFrame) -> DataFrame:
     merged = upsert_state(rows, AIR_KEY, STATE_ORDER, list(POLLUTANTS), first_seen="created_at")
-    return merged.withColumn("day", F.col("msrmt_dt")).select(*AIR_TABLE_STORED.fieldNames())
+    return merged.select(*AIR_TABLE_STORED.fieldNames())
 
 
 def keyed_air(raw: DataFrame) -> DataFrame:
@@ -75,16 +75,19 @@ def keyed_air(raw: DataFrame) -> DataFrame:
 
 
 def upsert_air(lake: Lake, raw_batch: DataFrame) -> DataFrame:
-    """Upsert landed rows into the persisted air table, one partition per day."""
-    batch = air_state_rows(raw_batch).withColumn("day", F.col("msrmt_dt"))
-    days = touched_values(batch, "day")
+    """Upsert landed rows into the persisted air table, one partition per day text.
+
+    Only the days the batch touches are read and rewritten.
+    """
+    batch = air_state_rows(raw_batch)
+    days = touched_values(batch, "msrmt_dt")
     if days:
         existing = lake.read("raw", "daily_average_air_quality", AIR_TABLE_STORED)
-        rows = batch.drop("day")
+        rows = batch
         if existing is not None:
-            rows = rows.unionByName(existing.where(F.col("day").isin(days)).drop("day"))
+            rows = rows.unionByName(existing.where(F.col("msrmt_dt").isin(days)))
         overwrite_partitions(
-            materialize(merge_air_state(rows)), lake.path("raw", "daily_average_air_quality"), "day"
+            materialize(merge_air_state(rows)), lake.path("raw", "daily_average_air_quality"), "msrmt_dt"
         )
     return air_table(lake)
 
@@ -113,26 +116,32 @@ def stg_daily_air_quality(table: DataFrame) -> DataFrame:
 
 
 def newest_two_days(stg: DataFrame) -> tuple:
-    """The newest and second-newest distinct measurement days overall (two scalars)."""
-    days = (
-        stg.where(F.col("msrmt_date").isNotNull())
-        .select("msrmt_date")
-        .distinct()
-        .orderBy(F.col("msrmt_date").desc())
-        .limit(2)
-        .collect()
+    """The newest and second-newest distinct measurement days overall, and their day texts.
+
+    One row per distinct day text reaches the driver (a few per calendar day),
+    so on the persisted table this reads partition values, not rows.
+    """
+    pairs = (
+        stg.select("msrmt_dt", "msrmt_date").where(F.col("msrmt_date").isNotNull()).distinct().collect()
     )
-    newest = days[0][0] if days else None
-    second = days[1][0] if len(days) > 1 else None
-    return newest, second
+    dates = sorted({p["msrmt_date"] for p in pairs}, reverse=True)[:2]
+    newest = dates[0] if dates else None
+    second = dates[1] if len(dates) > 1 else None
+    texts = sorted({p["msrmt_dt"] for p in pairs if p["msrmt_date"] in dates})
+    return newest, second, texts
 
 
 def int_air_quality(stg: DataFrame) -> DataFrame:
-    """Stations on the newest day with their reading on the second-newest day."""
-    newest, second = newest_two_days(stg)
+    """Stations on the newest day with their reading on the second-newest day.
+
+    Rows are first restricted to the two days' texts, which prunes the
+    persisted table to two partitions.
+    """
+    newest, second, texts = newest_two_days(stg)
+    recent = stg.where(F.col("msrmt_dt").isin(texts))
     measures = ["no2_ppm", "ozone_ppm", "co_ppm", "so2_ppm", "pm10", "pm25"]
-    today = stg.where(F.col("msrmt_date") == F.lit(newest)).select("msrmt_date", "msrstn_nm", *measures)
-    before = stg.where(F.col("msrmt_date") == F.lit(second)).select(
+    today = recent.where(F.col("msrmt_date") == F.lit(newest)).select("msrmt_date", "msrstn_nm", *measures)
+    before = recent.where(F.col("msrmt_date") == F.lit(second)).select(
         "msrstn_nm",
         F.col("msrmt_date").alias("prev_measure_date"),
         F.col("pm10").alias("prev_pm10"),

@@ -43,7 +43,7 @@ def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
         if log is not None:
             present = log.where(F.col("load_date").isin(dates)).select("created_at").distinct()
             accepted = accepted.join(present, "created_at", "left_anti")
-        accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).write.mode("append").partitionBy(
+        accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).hint("rebalance", "load_date").write.mode("append").partitionBy(
             "load_date"
         ).parquet(lake.path("raw", SNAPSHOT_TABLE))
     return snapshot_log(lake)

@@ -76,11 +76,11 @@ def keyed_rain(raw: DataFrame) -> DataFrame:
     return merge_rain_state(rain_state_rows(typed_rain_rows(raw))).select(*RAIN_TABLE.fieldNames())
 
 
-def upsert_rain(lake: Lake, raw_batch: DataFrame) -> DataFrame:
+def merge_rain_batch(lake: Lake, raw_batch: DataFrame) -> list:
     """Upsert landed rows into the persisted keyed rain table, partitioned by day.
 
-    Only the days the batch touches are read and rewritten.  An empty batch
-    changes nothing.
+    Only the days the batch touches are read and rewritten; they are
+    returned.  An empty batch changes nothing.
     """
     batch = rain_state_rows(typed_rain_rows(raw_batch)).withColumn("day", F.to_date("data_clct_tm"))
     days = touched_values(batch, "day")
@@ -91,9 +91,40 @@ def upsert_rain(lake: Lake, raw_batch: DataFrame) -> DataFrame:
         if existing is not None:
             rows = rows.unionByName(existing.where(F.col("day").isin(days)).drop("day"))
         overwrite_partitions(materialize(merge_rain_state(rows)), path, "day")
+    return days
+
+
+def upsert_rain(lake: Lake, raw_batch: DataFrame) -> DataFrame:
+    """Upsert landed rows into the persisted keyed rain table; returns the table."""
+    merge_rain_batch(lake, raw_batch)
     return rain_table(lake)
 
 
+def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days: list) -> DataFrame:
+    """The district pick after a batch, reading only the partitions that can hold it.
+
+    Every district's pick before the batch is at or after the oldest picked
+    minute, and a batch only adds rows on the days it touched, so those
+    partitions hold every new pick.  If a district then has no rows in scope
+    (its rows moved to another district), the pick is recomputed over the
+    whole table.
+    """
+    stored = lake.read("raw", "list_rainfall_service", RAIN_TABLE_STORED)
+    if stored is None:
+        return int_rainfall(stg_rainfall(rain_table(lake)))
+    whole = stg_rainfall(stored.select(*RAIN_TABLE.fieldNames()))
+    if previous is None:
+        return int_rainfall(whole)
+    oldest = previous.agg(F.min(F.to_date("data_clct_tm"))).first()[0]
+    if oldest is None:
+        return int_rainfall(whole)
+    scope = stored.where((F.col("day") >= F.lit(oldest)) | F.col("day").isin(touched_days))
+    picked = int_rainfall(stg_rainfall(scope.select(*RAIN_TABLE.fieldNames())))
+    before = {r[0] for r in previous.select("gu_cd").distinct().collect()}
+    after = {r[0] for r in picked.select("gu_cd").distinct().collect()}
+    return picked if before <= after else int_rainfall(whole)
+
+
 def rain_table(lake: Lake) -> DataFrame:
     stored = lake.read("raw", "list_rainfall_service", RAIN_TABLE_STORED)
     if stored is None:

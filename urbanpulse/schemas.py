@@ -114,12 +114,12 @@ AIR_TABLE = _struct(
     "cbmx decimal(10,2), pm decimal(10,2), fpm decimal(10,2), spdx decimal(10,4), "
     "created_at timestamp_ntz, updated_at timestamp_ntz"
 )
+# Stored partitioned by the day text itself, so filters on the day prune files.
 AIR_TABLE_STORED = StructType(
     AIR_TABLE.fields
     + [
         StructField("_load_id", LongType()),
         StructField("_line_no", IntegerType()),
-        StructField("day", StringType()),
     ]
 )
 

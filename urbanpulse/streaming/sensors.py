@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.lake import Lake
+from urbanpulse.operators.keyed import materialize
 from urbanpulse.plans import air, rain
 from urbanpulse.schemas import AIR_READINGS, RAIN_READINGS
 
@@ -28,11 +29,17 @@ def _file_stream(spark: SparkSession, landing: str, schema, max_files: int | Non
     return reader.parquet(landing)
 
 
-def publish_rain_marts(lake: Lake) -> None:
-    """Rebuild int_rainfall, fact_rainfall and dim_rainfall from the keyed table."""
+def publish_rain_marts(lake: Lake, touched_days: list | None = None) -> None:
+    """Refresh int_rainfall, fact_rainfall and dim_rainfall after a batch.
+
+    With the days a batch touched, only the partitions that can hold a new
+    district pick are read (see ``rain.refreshed_district_pick``).
+    """
     spark = lake.spark
     int_path = lake.path("intermediate", "int_rainfall")
-    rain.int_rainfall(rain.stg_rainfall(rain.rain_table(lake))).write.mode("overwrite").parquet(int_path)
+    previous = lake.read("intermediate", "int_rainfall") if touched_days is not None else None
+    picked = rain.refreshed_district_pick(lake, previous, touched_days or [])
+    materialize(picked).write.mode("overwrite").parquet(int_path)
     int_df = spark.read.parquet(int_path)
     rain.fact_rainfall(int_df).write.mode("overwrite").parquet(lake.path("marts", "fact_rainfall"))
     rain.dim_rainfall(int_df).write.mode("overwrite").parquet(lake.path("marts", "dim_rainfall"))
@@ -60,8 +67,8 @@ def rain_upsert_stream(
     """Upsert landed rain rows and rebuild the rain marts after every micro-batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rain.upsert_rain(lake, batch)
-        publish_rain_marts(lake)
+        days = rain.merge_rain_batch(lake, batch)
+        publish_rain_marts(lake, days)
 
     return _start(_file_stream(spark, landing, RAIN_READINGS, max_files_per_trigger), apply, checkpoint,
                   available_now, processing_time)
