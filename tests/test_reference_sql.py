@@ -68,6 +68,8 @@ PAIRS = [
     (audit.rejected_feed_rows, audit_sql.REJECTED_FEED_ROWS_SQL),
     (audit.check_declared_limits, audit_sql.CHECK_DECLARED_LIMITS_SQL),
     (seeds.seed_city_areas, audit_sql.SEED_CITY_AREAS_SQL),
+    (air.station_pollution_monthly, air_sql.STATION_POLLUTION_MONTHLY_SQL),
+    (rain.gauge_rain_daily, rain_sql.GAUGE_RAIN_DAILY_SQL),
 ]
 
 

@@ -236,3 +236,25 @@ def air_quality_daily_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def air_station_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return station_latest(daily_change(staged_air_quality(spark, source_dir)))
+
+
+def monthly_pollution(stg: DataFrame) -> DataFrame:
+    """Per station and calendar month: days reported, mean and maximum PM, and high-PM days.
+
+    Means are rounded half up to two decimals.  A high day has PM10 above 80
+    or PM2.5 above 35 (graded BAD or worse).
+    """
+    dated = stg.where(F.col("msrmt_date").isNotNull())
+    return dated.groupBy("msrstn_nm", F.trunc("msrmt_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.round(F.avg("pm10"), 2).cast("decimal(10,2)").alias("pm10_mean"),
+        F.max("pm10").alias("pm10_max"),
+        F.round(F.avg("pm25"), 2).cast("decimal(10,2)").alias("pm25_mean"),
+        F.max("pm25").alias("pm25_max"),
+        F.count_if(F.col("pm10") > PM10_BOUNDS[1]).alias("pm10_high_days"),
+        F.count_if(F.col("pm25") > PM25_BOUNDS[1]).alias("pm25_high_days"),
+    )
+
+
+def station_pollution_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_pollution(staged_air_quality(spark, source_dir))

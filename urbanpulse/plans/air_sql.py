@@ -74,3 +74,19 @@ FROM (
   FROM ({AIR_QUALITY_DAILY_CHANGE_SQL})
 ) WHERE pos = 1
 """
+
+
+def _half_up_mean(col: str) -> str:
+    cents = f"CAST(sum({col}) * 100 AS HUGEINT)"
+    return f"CAST(floor((2 * {cents} + count({col})) / (2 * count({col}))) / 100 AS DECIMAL(10,2))"
+
+
+STATION_POLLUTION_MONTHLY_SQL = f"""
+SELECT msrstn_nm, CAST(date_trunc('month', msrmt_date) AS DATE) AS month, count(*) AS days,
+       {_half_up_mean('pm10')} AS pm10_mean, max(pm10) AS pm10_max,
+       {_half_up_mean('pm25')} AS pm25_mean, max(pm25) AS pm25_max,
+       count(*) FILTER (WHERE pm10 > 80) AS pm10_high_days,
+       count(*) FILTER (WHERE pm25 > 35) AS pm25_high_days
+FROM ({STAGED_AIR_QUALITY_SQL}) WHERE msrmt_date IS NOT NULL
+GROUP BY msrstn_nm, CAST(date_trunc('month', msrmt_date) AS DATE)
+"""

@@ -381,3 +381,21 @@ def rain_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rainfall_level_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return level_replay(_raw(spark, source_dir))
+
+
+def gauge_daily(stg: DataFrame) -> DataFrame:
+    """Per gauge and day: readings, wet readings, total and heaviest ten-minute rain.
+
+    The total adds positive amounts only; negative amounts are sensor errors.
+    """
+    amount = F.col("rn_10m")
+    return stg.groupBy("rf_cd", F.to_date("data_clct_tm").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(amount > 0).alias("wet_readings"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0).cast("decimal(16,2)")).alias("total_rn_10m"),
+        F.max(amount).alias("max_rn_10m"),
+    )
+
+
+def gauge_rain_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gauge_daily(staged_rainfall(spark, source_dir))

@@ -145,3 +145,12 @@ SELECT as_of, gu_cd, rf_cd, rn_10m, data_clct_tm,
        {RAIN_LEVEL_SQL} AS rainfall_level, {RAIN_LEVEL_KR_SQL} AS rainfall_level_kr
 FROM picked WHERE pick = 1
 """
+
+GAUGE_RAIN_DAILY_SQL = f"""
+SELECT rf_cd, CAST(data_clct_tm AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE rn_10m > 0) AS wet_readings,
+       coalesce(sum(rn_10m) FILTER (WHERE rn_10m > 0), 0) AS total_rn_10m,
+       max(rn_10m) AS max_rn_10m
+FROM ({STAGED_RAINFALL_SQL})
+GROUP BY rf_cd, CAST(data_clct_tm AS DATE)
+"""
