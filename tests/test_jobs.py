@@ -92,3 +92,12 @@ def test_persisted_table_prunes_partitions(spark, scratch_dir):
     text = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in text
     assert table.count() == stored.count()
+
+
+def test_landing_keys_and_missing_folder(spark, scratch_dir):
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 7, 9, 30, 25), None), (dt.datetime(2026, 7, 7, 9, 30), "20260706")],
+                               "loaded_at timestamp_ntz, target string")
+    keys = [r[0] for r in df.select(landing.feed_object_key(df.loaded_at, "rain", "gauges", df.target)).collect()]
+    assert keys == ["2026-07-07/rain/202607070930-202607070930-gauges.json",
+                    "2026-07-07/rain/202607070930-20260706-gauges.json"]
+    assert landing.read_landing(spark, scratch_dir + "/not-there").count() == 0

@@ -23,6 +23,7 @@ from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import QUARTER_PREFIXES
 from urbanpulse.sources import quarter_pages
 from urbanpulse.sources.raw import read_landed
+from urbanpulse.sources.records import json_records
 
 INTEGER_CODES = {"stdr_yyqu_cd", "trdar_cd"}
 DROPPED_CODES = ["trdar_se_cd", "svc_induty_cd"]
@@ -35,32 +36,21 @@ class NothingToLoad(RuntimeError):
 
 # ---------------------------------------------------------------- ingestion
 
-def text_table(rows: DataFrame, keys: list[str], ordered: bool = True) -> DataFrame:
-    """Rows as an all-text table with the given columns; missing keys are NULL.
-
-    Numbers keep their exact decimal value as text, however large.
-    """
-
-    def leaf(key: str) -> F.Column:
-        path = "$['" + key.replace("'", "\\'") + "']"
-        return F.try_variant_get(F.col("row"), path, "string").alias(key)
-
-    if ordered:
-        rows = rows.orderBy("extract_id", "start_index", "pos")
-    return rows.select(*[leaf(k) for k in keys])
-
-
 def assemble(pages: DataFrame, ordered: bool = True) -> DataFrame:
     """The all-text quarterly table from the contributing pages.
 
-    ``ordered`` sorts rows by extract, range and position, the table's
-    published order; models that do not depend on order skip the sort.
+    Columns are the first row's keys in its order, all text.  ``ordered``
+    sorts rows by extract, range and position, the table's published order;
+    models that do not depend on order skip the sort.
     """
     good = quarter_pages.contributing_pages(pages)
-    keys = quarter_pages.first_row_keys(good)
-    if not keys:
+    table = json_records(
+        good, "body", f"{quarter_pages.SERVICE}.row", ["extract_id", "start_index"],
+        parsed="doc", ordered=ordered,
+    )
+    if table is None:
         raise NothingToLoad("no quarterly page contributed any row")
-    return text_table(quarter_pages.page_rows(good), keys, ordered)
+    return table
 
 
 # ------------------------------------------------------------------- models

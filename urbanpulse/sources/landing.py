@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,28 @@ def city_object_key(fetched_at: Column, area_name: Column) -> Column:
     )
 
 
+def feed_object_key(loaded_at: Column, folder: str, api: str, target: Column | None = None) -> Column:
+    """Key of a polled feed response: ``yyyy-MM-dd/<folder>/<load>-<target>-<api>.json``.
+
+    Load and target are ``yyyyMMddHHmm`` stamps; the target (the period the
+    response covers, as text) defaults to the load stamp.
+    """
+    stamp = F.date_format(loaded_at, "yyyyMMddHHmm")
+    return F.concat(
+        F.date_format(loaded_at, "yyyy-MM-dd"),
+        F.lit(f"/{folder}/"),
+        stamp,
+        F.lit("-"),
+        stamp if target is None else F.coalesce(target, stamp),
+        F.lit(f"-{api}.json"),
+    )
+
+
+def extract_object_key(label: str) -> str:
+    """Fixed key of a one-off extract, replaced on every run."""
+    return f"one-off/market/{label}.json"
+
+
 def archive_entries(docs: DataFrame) -> DataFrame:
     """One (object_key, content) per key; the highest doc id wins a shared key."""
     keyed = docs.select(
@@ -94,8 +117,15 @@ def archive(entries: DataFrame, root: str) -> int:
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as (object_key, compact JSON document).
 
-    A file that is not JSON fails the read.
+    A file that is not JSON fails the read; a folder that does not exist yet
+    gives no rows.
     """
+    try:
+        spark.read.format("binaryFile").load(root).select("path").limit(0).collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], "object_key string, document string")
+        raise
     files = (
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)

@@ -62,43 +62,6 @@ def contributing_pages(pages: DataFrame) -> DataFrame:
     return top_per_group(good, ["extract_id", "start_index"], [F.col("page_id").asc()])
 
 
-def page_row_values(doc: Column) -> Column:
-    """The page's rows as an array of Variant values; a lone object is one row."""
-    path = f"$.{SERVICE}.row"
-    as_array = F.try_variant_get(doc, path, "array<variant>")
-    lone = F.try_variant_get(doc, path, "variant")
-    return F.when(as_array.isNotNull(), as_array).when(lone.isNotNull(), F.array(lone))
-
-
-def first_row_text(body: Column) -> Column:
-    """JSON text of the page's first row, keys in document order."""
-    text = rows_text(body)
-    return F.when(F.ltrim(text).startswith("{"), text).otherwise(
-        F.get_json_object(body, f"$.{SERVICE}.row[0]")
-    )
-
-
-def page_rows(good: DataFrame) -> DataFrame:
-    """One row per row object of the contributing pages, as Variant, with its position."""
-    return good.select(
-        "extract_id",
-        "start_index",
-        F.posexplode(page_row_values(F.col("doc"))).alias("pos", "row"),
-    )
-
-
-def first_row_keys(good: DataFrame) -> list[str] | None:
-    """Keys of the first output row, in document order (None when no page has rows)."""
-    first = (
-        good.where(F.size(page_row_values(F.col("doc"))) > 0)
-        .orderBy("extract_id", "start_index")
-        .limit(1)
-        .select(F.json_object_keys(first_row_text(F.col("body"))).alias("keys"))
-        .collect()
-    )
-    return list(first[0]["keys"] or []) if first else None
-
-
 def total_count(doc: Column) -> Column:
     return F.try_variant_get(doc, f"$.{SERVICE}.list_total_count", "decimal(38,0)").cast("long")
 
