@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LAKE_CONF = "spark.urbanpulse.lake"
+# Bumped whenever a stored table's layout changes, so old layouts are never read.
+LAYOUT_VERSION = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,7 +50,7 @@ def source_namespace(source_dir: str) -> str:
     tag = os.path.basename(norm) or "root"
     digest = hashlib.sha1(os.path.abspath(norm).encode("utf-8")).hexdigest()[:12]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
-    return f"{safe}-{digest}"
+    return f"{safe}-{digest}-v{LAYOUT_VERSION}"
 
 
 class Lake:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from urbanpulse.functions.bands import rain_level
 from urbanpulse.functions.parsing import is_blank, nullif_empty, parse_decimal, parse_minute
 from urbanpulse.lake import Lake
+from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.keyed import materialize, overwrite_partitions, touched_values, upsert_state
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import RAIN_TABLE, RAIN_TABLE_STORED
@@ -192,10 +193,10 @@ def district_daily(stg: DataFrame) -> DataFrame:
 def district_map(fact: DataFrame, dim: DataFrame, districts: DataFrame) -> DataFrame:
     """The rain fact with names and the district's coordinates (exact name match).
 
-    The district table is a fixed seed of a few dozen rows, so it is broadcast.
+    The district table is a small seed; it is broadcast after a size check.
     """
     named = fact.join(dim, ["rf_cd", "gu_cd"], "left")
-    located = named.join(F.broadcast(districts.select("gu_nm", "lat", "lng")), "gu_nm", "left")
+    located = lookup_join(named, districts.select("gu_nm", "lat", "lng"), "gu_nm")
     return located.select(
         "rf_cd", "rf_nm", "gu_cd", "gu_nm", "rn_10m", "data_clct_tm", "rainfall_level", "lat", "lng"
     )

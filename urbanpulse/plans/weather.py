@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import digits_and_dots
+from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans.city import snapshots
 from urbanpulse.schemas import WEATHER_SECTION
@@ -241,13 +242,11 @@ def weather_history_rows(snaps: DataFrame) -> DataFrame:
 def with_area_and_wind(fact: DataFrame, areas: DataFrame, winds: DataFrame) -> DataFrame:
     """Area key, name and coordinates, and the wind label and bearing (exact text matches).
 
-    Both lookups are fixed seed tables of a few dozen rows, so they are broadcast.
+    Both lookups are small seed tables; each is broadcast after a size check.
     """
     area_cols = areas.select("area_name", "area_key", "area_display_name", "latitude", "longitude")
     wind_cols = winds.select("wind_dirct", "wind_dirct_kr", "wind_degree")
-    joined = fact.join(F.broadcast(area_cols), "area_name", "left").join(
-        F.broadcast(wind_cols), "wind_dirct", "left"
-    )
+    joined = lookup_join(lookup_join(fact, area_cols, "area_name"), wind_cols, "wind_dirct")
     return joined.select(
         "area_name", "area_key", "area_display_name", "latitude", "longitude", "weather_time",
         "temp", "humidity", "wind_dirct", "wind_dirct_kr", "wind_degree", "wind_spd",
