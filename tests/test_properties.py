@@ -46,3 +46,14 @@ def test_merge_matches_fold_and_ignores_partitioning(spark, rows, partitions):
     assert merged(spark, rows, partitions) == expected
     # replaying every row again changes nothing
     assert merged(spark, rows + rows, partitions) == expected
+
+
+def test_insert_only_and_delete_insert(spark):
+    from urbanpulse.operators.keyed import delete_insert, insert_only
+
+    target = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
+    batch = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
+    kept = sorted(map(tuple, insert_only(target, batch, ["k"], [F.col("v").asc()]).collect()))
+    replaced = sorted(map(tuple, delete_insert(target, batch, ["k"]).collect()))
+    assert kept == [("a", 1), ("b", 1), ("c", 2)]
+    assert replaced == [("a", 1), ("b", 2), ("c", 2)]

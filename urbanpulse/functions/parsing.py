@@ -51,11 +51,6 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     return wide.cast(f"decimal({precision},{scale})")
 
 
-def parse_decimal_lenient(c: Column | str, precision: int, scale: int) -> Column:
-    """Like :func:`parse_decimal` but an oversized number becomes NULL."""
-    return col_(c).try_cast(f"decimal({precision},{scale})")
-
-
 def round_to_integral(c: Column | str, type_name: str) -> Column:
     """Decimal text rounded half away from zero to ``int`` or ``bigint``.
 
@@ -76,7 +71,3 @@ def digits_and_dots(c: Column | str) -> Column:
     kept = F.regexp_replace(col_(c), r"[^0-9.]", "")
     return nullif_empty(kept).try_cast("decimal(18,6)")
 
-
-def text_decimal(c: Column | str) -> Column:
-    """A measure leaf of a city snapshot, ``decimal(18,6)``."""
-    return col_(c).cast("decimal(18,6)")

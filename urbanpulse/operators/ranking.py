@@ -27,14 +27,3 @@ def top_per_group(
     ranked = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
     return ranked if rank_col else ranked.drop(name)
 
-
-def newest_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the ``values`` of the row that is greatest under ``order``.
-
-    An aggregate rather than a window: partial aggregation collapses each key
-    inside every task before the shuffle.  ``order`` columns must be non-NULL.
-    """
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_last")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_last.{c}").alias(c) for c in (*order, *values)]
-    )

@@ -33,15 +33,6 @@ POLLUTANTS = {
     "spdx": (10, 4),
 }
 STATE_ORDER = ["updated_at", "_load_id", "_line_no"]
-# Landed pollutant codes and their readable staging names.
-READABLE = {
-    "ntdx": "no2_ppm",
-    "ozon": "ozone_ppm",
-    "cbmx": "co_ppm",
-    "spdx": "so2_ppm",
-    "pm": "pm10",
-    "fpm": "pm25",
-}
 
 
 # ---------------------------------------------------------------- ingestion

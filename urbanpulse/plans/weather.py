@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import digits_and_dots
 from urbanpulse.operators.joins import lookup_join
+from urbanpulse.operators.keyed import delete_insert
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans.city import snapshots
 from urbanpulse.schemas import WEATHER_SECTION
 from urbanpulse.sources.raw import read_landed
 
 LOOKBACK = dt.timedelta(hours=2)
-RUN_MINUTES = (15, 45)
 
 NUMERIC = ["temp", "sensible_temp", "max_temp", "min_temp", "humidity", "wind_spd",
            "uv_index_lvl", "pm25", "pm10", "air_idx_mvl"]
@@ -95,10 +95,7 @@ def int_city_weather(stg: DataFrame, previous: DataFrame | None = None) -> DataF
         mark = previous.agg(F.max("created_at")).first()[0]
         batch = batch.where(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
     winners = top_per_group(batch, ["area_name"], pick_order()).select(*INT_COLUMNS)
-    if previous is None:
-        return winners
-    kept = previous.join(winners.select("area_name"), "area_name", "left_anti")
-    return kept.select(*INT_COLUMNS).unionByName(winners)
+    return delete_insert(None if previous is None else previous.select(*INT_COLUMNS), winners, ["area_name"])
 
 
 def fact_city_weather(int_df: DataFrame, as_of, previous: DataFrame | None = None) -> DataFrame:
@@ -110,10 +107,7 @@ def fact_city_weather(int_df: DataFrame, as_of, previous: DataFrame | None = Non
     stamped = candidates.drop("created_at").withColumn(
         "snapshot_at", F.lit(as_of).cast("timestamp_ntz")
     ).select(*FACT_COLUMNS)
-    if previous is None:
-        return stamped
-    kept = previous.join(stamped.select("area_name"), "area_name", "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(stamped)
+    return delete_insert(None if previous is None else previous.select(*FACT_COLUMNS), stamped, ["area_name"])
 
 
 def run_times(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:

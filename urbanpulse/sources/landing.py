@@ -58,11 +58,6 @@ def feed_object_key(loaded_at: Column, folder: str, api: str, target: Column | N
     )
 
 
-def extract_object_key(label: str) -> str:
-    """Fixed key of a one-off extract, replaced on every run."""
-    return f"one-off/market/{label}.json"
-
-
 def archive_entries(docs: DataFrame) -> DataFrame:
     """One (object_key, content) per key; the highest doc id wins a shared key."""
     keyed = docs.select(

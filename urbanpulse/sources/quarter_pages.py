@@ -20,10 +20,6 @@ SERVICE = "VwsmTrdarSelngQq"
 PAGE_SIZE = 1000
 
 
-def rows_text(body: Column) -> Column:
-    return F.get_json_object(body, f"$.{SERVICE}.row")
-
-
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with their body parsed once, as Variant, and the reason a page is skipped.
 
