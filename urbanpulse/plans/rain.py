@@ -238,7 +238,9 @@ def level_replay(raw: DataFrame) -> DataFrame:
     The clipped intervals are matched to poll times through ten-minute
     buckets (an equi-join), and the usual pick runs per (poll, district).
     """
-    typed = typed_rain_rows(raw)
+    # Clustered once on the key: the per-poll collapse and the window over each
+    # key's history then share this one shuffle.
+    typed = typed_rain_rows(raw).repartition(*RAIN_KEY)
     # One version per key and poll time: the last row delivered at that time.
     versions = (
         typed.groupBy(*RAIN_KEY, "loaded_at")
