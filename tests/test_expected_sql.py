@@ -1,4 +1,4 @@
-"""Every job against its reference SQL (DuckDB) on the landed test tables."""
+"""Every job against the SQL statement of its expected result (DuckDB) on the landed test tables."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def scales() -> list[str]:
 
 @pytest.mark.parametrize("scale", scales())
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     source = data_dir(scale)
     assert_same_rows(job(spark, source), duck(source), sql)
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the air-quality queries (DuckDB dialect, over ``air_readings``)."""
+"""Expected results in SQL for the air-quality queries (DuckDB dialect, over ``air_readings``)."""
 
 KEYED_AIR_TABLE_SQL = """
 SELECT msrmt_dt, msrstn_nm, ntdx, ozon, cbmx, pm, fpm, spdx, created_at, updated_at FROM (

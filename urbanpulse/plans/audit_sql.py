@@ -1,4 +1,4 @@
-"""Reference SQL for the audit, seed and archive queries (DuckDB dialect)."""
+"""Expected results in SQL for the audit, seed and archive queries (DuckDB dialect)."""
 
 from urbanpulse.plans.city_sql import SNAPSHOT_REASON_SQL
 from urbanpulse.plans.rain_sql import MINUTE_RE, _part

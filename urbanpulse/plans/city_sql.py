@@ -1,4 +1,4 @@
-"""Reference SQL for the city-snapshot queries (DuckDB dialect, over ``city_docs``)."""
+"""Expected results in SQL for the city-snapshot queries (DuckDB dialect, over ``city_docs``)."""
 
 SNAPSHOT_REASON_SQL = """
 CASE WHEN http_status <> 200 THEN 'http_error'

@@ -1,4 +1,4 @@
-"""Reference SQL for the quarterly sales queries (DuckDB dialect, over ``quarter_pages``)."""
+"""Expected results in SQL for the quarterly sales queries (DuckDB dialect, over ``quarter_pages``)."""
 
 from urbanpulse.schemas import QUARTER_KEYS, QUARTER_PREFIXES
 

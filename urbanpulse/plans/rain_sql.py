@@ -1,4 +1,4 @@
-"""Reference SQL for the rain queries, for checking the Spark plans.
+"""Expected results in SQL for the rain queries, for checking the Spark plans.
 
 Plain SQL over the landed table ``rain_readings`` (DuckDB dialect).  Each
 constant is written straight from the rules the query follows, without the

@@ -1,4 +1,4 @@
-"""Reference SQL for the weather queries (DuckDB dialect, over ``city_docs``)."""
+"""Expected results in SQL for the weather queries (DuckDB dialect, over ``city_docs``)."""
 
 from urbanpulse.plans.city_sql import ACCEPTED_SNAPSHOTS_SQL
 
