@@ -67,7 +67,7 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before a table is overwritten with data derived from itself.
+    """Cut lineage before a whole table is overwritten with data derived from itself.
 
     Uses a reliable checkpoint in the session's shared checkpoint folder, so a
     lost executor cannot force a re-read of files that are being replaced.
@@ -81,6 +81,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; other partitions stay.
 
+    ``df`` may read the very partitions it replaces: new files go to a staging
+    folder and the old partitions are swapped out only at job commit, after
+    every task (retries included) has read them.
+
     The rows are rebalanced on the partition column first, so each partition
     is written by a few tasks sized by adaptive execution instead of by every
     task of the merge (which would leave tasks x partitions small files).

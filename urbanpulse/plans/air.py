@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from urbanpulse.functions.bands import PM10_BOUNDS, PM25_BOUNDS, air_grade
 from urbanpulse.functions.parsing import is_blank, parse_decimal
 from urbanpulse.lake import Lake
-from urbanpulse.operators.keyed import materialize, overwrite_partitions, touched_values, upsert_state
+from urbanpulse.operators.keyed import overwrite_partitions, touched_values, upsert_state
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import AIR_TABLE, AIR_TABLE_STORED
 from urbanpulse.sources.raw import read_landed
@@ -78,7 +78,7 @@ def upsert_air(lake: Lake, raw_batch: DataFrame) -> DataFrame:
         if existing is not None:
             rows = rows.unionByName(existing.where(F.col("msrmt_dt").isin(days)))
         overwrite_partitions(
-            materialize(merge_air_state(rows)), lake.path("raw", "daily_average_air_quality"), "msrmt_dt"
+            merge_air_state(rows), lake.path("raw", "daily_average_air_quality"), "msrmt_dt"
         )
     return air_table(lake)
 

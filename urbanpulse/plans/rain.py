@@ -17,7 +17,7 @@ from urbanpulse.functions.bands import rain_level
 from urbanpulse.functions.parsing import is_blank, nullif_empty, parse_decimal, parse_minute
 from urbanpulse.lake import Lake
 from urbanpulse.operators.joins import lookup_join
-from urbanpulse.operators.keyed import materialize, overwrite_partitions, touched_values, upsert_state
+from urbanpulse.operators.keyed import overwrite_partitions, touched_values, upsert_state
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import RAIN_TABLE, RAIN_TABLE_STORED
 from urbanpulse.sources.raw import read_landed
@@ -91,7 +91,7 @@ def merge_rain_batch(lake: Lake, raw_batch: DataFrame) -> list:
         rows = batch.drop("day")
         if existing is not None:
             rows = rows.unionByName(existing.where(F.col("day").isin(days)).drop("day"))
-        overwrite_partitions(materialize(merge_rain_state(rows)), path, "day")
+        overwrite_partitions(merge_rain_state(rows), path, "day")
     return days
 
 
