@@ -70,6 +70,7 @@ PAIRS = [
     (seeds.seed_city_areas, audit_sql.SEED_CITY_AREAS_SQL),
     (air.station_pollution_monthly, air_sql.STATION_POLLUTION_MONTHLY_SQL),
     (rain.gauge_rain_daily, rain_sql.GAUGE_RAIN_DAILY_SQL),
+    (parking.parking_occupancy_daily, city_sql.PARKING_OCCUPANCY_DAILY_SQL),
 ]
 
 

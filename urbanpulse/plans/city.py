@@ -49,10 +49,13 @@ def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
     return snapshot_log(lake)
 
 
-def snapshot_log(lake: Lake) -> DataFrame:
+def snapshot_log(lake: Lake, since=None) -> DataFrame:
+    """The persisted snapshot log; with ``since``, only load days from that day on are read."""
     log = lake.read("raw", SNAPSHOT_TABLE, SNAPSHOT_LOG_STORED)
     if log is None:
         return lake.spark.createDataFrame([], SNAPSHOT_LOG)
+    if since is not None:
+        log = log.where(F.col("load_date") >= F.to_date(F.lit(since).cast("timestamp_ntz")))
     return log.select(*SNAPSHOT_LOG.fieldNames())
 
 

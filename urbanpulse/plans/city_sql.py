@@ -248,3 +248,13 @@ SELECT a.area_name, b.snapshot_at, b.weather_time, b.temp, b.road_links, b.conge
 FROM city_areas a LEFT JOIN board b ON b.area_name = a.area_name
 WHERE a.is_active
 """
+
+PARKING_OCCUPANCY_DAILY_SQL = f"""
+SELECT parking_name, parking_code, CAST(created_at AS DATE) AS day, count(*) AS readings,
+       max(total_capacity) AS capacity, min(available_spaces) AS min_available,
+       max(available_spaces) AS max_available,
+       max(total_capacity) - min(available_spaces) AS peak_occupied
+FROM ({PARKING_OBSERVATIONS_SQL})
+WHERE available_spaces IS NOT NULL
+GROUP BY parking_name, parking_code, CAST(created_at AS DATE)
+"""

@@ -53,7 +53,9 @@ def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str, time_col: str)
     if existing is not None:
         present = existing.where(F.col("load_date").isin(dates)).select(time_col).distinct()
         rows = rows.join(present, time_col, "left_anti")
-    rows.write.mode("append").partitionBy("load_date").parquet(lake.path("marts", table))
+    rows.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(
+        lake.path("marts", table)
+    )
 
 
 def apply_snapshot_batch(lake: Lake, docs: DataFrame) -> None:
@@ -151,7 +153,8 @@ def apply_weather_refresh_batch(lake: Lake, docs: DataFrame) -> None:
     as_of = accepted_snapshots(docs).agg(F.max("created_at")).first()[0]
     if as_of is None:
         return
-    log = snapshot_log(lake).where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    since = as_of - weather.LOOKBACK
+    log = snapshot_log(lake, since).where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
     stg = weather.stg_city_weather(log, as_of)
     int_schema = weather.schema_ddl(weather.INT_COLUMNS)
     fact_schema = weather.schema_ddl(weather.FACT_COLUMNS)
