@@ -101,3 +101,16 @@ def test_landing_keys_and_missing_folder(spark, scratch_dir):
     assert keys == ["2026-07-07/rain/202607070930-202607070930-gauges.json",
                     "2026-07-07/rain/202607070930-20260706-gauges.json"]
     assert landing.read_landing(spark, scratch_dir + "/not-there").count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    source = data_dir("sf0.001")
+    jobs = [weather.weather_fact, weather.city_weather_corrected, rain.staged_rainfall]
+    before = [sorted(map(str, job(spark, source).collect())) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(str, job(spark, source).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

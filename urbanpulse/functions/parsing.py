@@ -11,24 +11,37 @@ from pyspark.sql import functions as F
 
 # year-month-day hour:minute, four-digit year, one or two digits elsewhere, no seconds
 MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
+# the same with exactly two digits per field (yyyy-MM-dd HH:mm)
+PADDED_MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal from a naive datetime (or NULL).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_blank(c: Column | str) -> Column:
     """NULL or empty text (blanks are content, not emptiness)."""
     c = col_(c)
     return c.isNull() | (c == F.lit(""))
 
 
-def is_minute_text(c: Column | str) -> Column:
+def is_minute_text(c: Column | str, pattern: str = MINUTE_PATTERN) -> Column:
     """True when the text has the landed minute layout; NULL text gives False."""
-    return F.coalesce(col_(c).rlike(MINUTE_PATTERN), F.lit(False))
+    return F.coalesce(col_(c).rlike(pattern), F.lit(False))
 
 
-def parse_minute(c: Column | str) -> Column:
+def parse_minute(c: Column | str, pattern: str = MINUTE_PATTERN) -> Column:
     """A minute text as ``timestamp_ntz``; NULL when the layout or the date is invalid.
 
     The value is built from its parts, so the session time zone never shifts it.
@@ -37,7 +50,7 @@ def parse_minute(c: Column | str) -> Column:
     parts = F.split(c, "[- :]")
     fields = [F.element_at(parts, i).cast("int") for i in range(1, 6)]
     built = F.try_make_timestamp_ntz(*fields, F.lit(0))
-    return F.when(is_minute_text(c), built)
+    return F.when(is_minute_text(c, pattern), built)
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.parsing import nullif_empty
+from urbanpulse.functions.parsing import ntz_literal, nullif_empty
 from urbanpulse.lake import Lake
 from urbanpulse.operators.keyed import touched_values
 from urbanpulse.operators.ranking import top_per_group
@@ -55,7 +55,7 @@ def snapshot_log(lake: Lake, since=None) -> DataFrame:
     if log is None:
         return lake.spark.createDataFrame([], SNAPSHOT_LOG)
     if since is not None:
-        log = log.where(F.col("load_date") >= F.to_date(F.lit(since).cast("timestamp_ntz")))
+        log = log.where(F.col("load_date") >= F.to_date(ntz_literal(since)))
     return log.select(*SNAPSHOT_LOG.fieldNames())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.bands import rain_level
-from urbanpulse.functions.parsing import is_blank, nullif_empty, parse_decimal, parse_minute
+from urbanpulse.functions.parsing import is_blank, ntz_literal, nullif_empty, parse_decimal, parse_minute
 from urbanpulse.lake import Lake
 from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.keyed import overwrite_partitions, touched_values, upsert_state
@@ -267,7 +267,7 @@ def level_replay(raw: DataFrame) -> DataFrame:
     last_poll = polls.agg(F.max("as_of").alias("m")).first()["m"]
     if last_poll is None:
         return raw.sparkSession.createDataFrame([], REPLAY_SCHEMA)
-    horizon = F.lit(last_poll).cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND")
+    horizon = ntz_literal(last_poll) + F.expr("INTERVAL 1 MICROSECOND")
 
     alive = (
         in_district.join(overtaken, ["gu_cd", "data_clct_tm"], "left")

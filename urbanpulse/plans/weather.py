@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.parsing import digits_and_dots
+from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
 from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.keyed import delete_insert
 from urbanpulse.operators.ranking import top_per_group
@@ -74,7 +74,7 @@ def default_as_of(snaps: DataFrame):
 
 def stg_city_weather(snaps: DataFrame, as_of) -> DataFrame:
     """Weather elements of snapshots loaded at or after ``as_of`` minus two hours."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 2 HOURS")
+    since = ntz_literal(as_of) - F.expr("INTERVAL 2 HOURS")
     return weather_elements(snaps.where(F.col("created_at") >= since))
 
 
@@ -93,7 +93,7 @@ def int_city_weather(stg: DataFrame, previous: DataFrame | None = None) -> DataF
     batch = with_precipitation_mm(stg.where(F.col("weather_time").isNotNull()))
     if previous is not None:
         mark = previous.agg(F.max("created_at")).first()[0]
-        batch = batch.where(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
+        batch = batch.where(F.col("created_at") > ntz_literal(mark))
     winners = top_per_group(batch, ["area_name"], pick_order()).select(*INT_COLUMNS)
     return delete_insert(None if previous is None else previous.select(*INT_COLUMNS), winners, ["area_name"])
 
@@ -105,7 +105,7 @@ def fact_city_weather(int_df: DataFrame, as_of, previous: DataFrame | None = Non
         mark = previous.agg(F.max("weather_time")).first()[0]
         candidates = int_df.where(F.col("weather_time") > F.lit(mark))
     stamped = candidates.drop("created_at").withColumn(
-        "snapshot_at", F.lit(as_of).cast("timestamp_ntz")
+        "snapshot_at", ntz_literal(as_of)
     ).select(*FACT_COLUMNS)
     return delete_insert(None if previous is None else previous.select(*FACT_COLUMNS), stamped, ["area_name"])
 
@@ -214,7 +214,7 @@ def weather_latest_corrected(snaps: DataFrame) -> DataFrame:
     """The newest parseable reading per area over all snapshots."""
     rows = with_precipitation_mm(weather_elements(snaps).where(F.col("weather_time").isNotNull()))
     parsed = rows.withColumn(
-        "_wt", F.try_to_timestamp(F.col("weather_time"), F.lit("yyyy-MM-dd HH:mm"))
+        "_wt", parse_minute("weather_time", PADDED_MINUTE_PATTERN)
     ).where(F.col("_wt").isNotNull())
     order = [F.col("_wt").desc(), F.col("created_at").desc()] + [F.col(c).desc_nulls_last() for c in TIE_BREAK]
     return top_per_group(parsed, ["area_name"], order).select(*INT_COLUMNS)

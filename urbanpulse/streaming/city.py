@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions.bands import flow_status
+from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, ntz_literal, parse_minute
 from urbanpulse.lake import Lake
 from urbanpulse.operators.keyed import materialize, touched_values
 from urbanpulse.operators.ranking import top_per_group
@@ -130,7 +131,7 @@ def apply_weather_latest_batch(lake: Lake, docs: DataFrame) -> None:
     fresh = weather.weather_latest_corrected(accepted_snapshots(docs))
     stored = lake.read("marts", WEATHER_LATEST, weather.schema_ddl(weather.INT_COLUMNS))
     rows = fresh if stored is None else fresh.unionByName(stored)
-    parsed = rows.withColumn("_wt", F.try_to_timestamp(F.col("weather_time"), F.lit("yyyy-MM-dd HH:mm")))
+    parsed = rows.withColumn("_wt", parse_minute("weather_time", PADDED_MINUTE_PATTERN))
     order = [F.col("_wt").desc(), F.col("created_at").desc()] + [
         F.col(c).desc_nulls_last() for c in weather.TIE_BREAK
     ]
@@ -154,7 +155,7 @@ def apply_weather_refresh_batch(lake: Lake, docs: DataFrame) -> None:
     if as_of is None:
         return
     since = as_of - weather.LOOKBACK
-    log = snapshot_log(lake, since).where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    log = snapshot_log(lake, since).where(F.col("created_at") <= ntz_literal(as_of))
     stg = weather.stg_city_weather(log, as_of)
     int_schema = weather.schema_ddl(weather.INT_COLUMNS)
     fact_schema = weather.schema_ddl(weather.FACT_COLUMNS)
