@@ -41,8 +41,9 @@ def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
     if dates:
         log = lake.read("raw", SNAPSHOT_TABLE, SNAPSHOT_LOG_STORED)
         if log is not None:
+            # run times of the touched days: bounded by the load schedule, so broadcast
             present = log.where(F.col("load_date").isin(dates)).select("created_at").distinct()
-            accepted = accepted.join(present, "created_at", "left_anti")
+            accepted = accepted.join(F.broadcast(present), "created_at", "left_anti")
         accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).hint("rebalance", "load_date").write.mode("append").partitionBy(
             "load_date"
         ).parquet(lake.path("raw", SNAPSHOT_TABLE))

@@ -101,14 +101,24 @@ def run_gate(docs: DataFrame) -> DataFrame:
     )
 
 
+def blocked_runs(triaged: DataFrame) -> DataFrame:
+    """Load times of runs with a failed document.
+
+    One row per run at most, and runs follow the load schedule (one every
+    half hour), so the list grows with elapsed time, not with data volume:
+    about 17,500 timestamps a year.  It is broadcast, so documents are never
+    shuffled to drop blocked runs.
+    """
+    return triaged.where(F.col("_reason").isNotNull()).select("fetched_at").distinct()
+
+
 def accepted_snapshots(docs: DataFrame) -> DataFrame:
     """Documents of runs in which every document passed triage, as snapshot rows.
 
     Repeated documents are kept; the output is the append-only snapshot log.
     """
     triaged = docs.withColumn("_reason", snapshot_reason(F.col("http_status"), F.col("body")))
-    blocked = triaged.where(F.col("_reason").isNotNull()).select("fetched_at").distinct()
-    good = triaged.join(blocked, "fetched_at", "left_anti")
+    good = triaged.join(F.broadcast(blocked_runs(triaged)), "fetched_at", "left_anti")
     return good.select(
         "area_name", F.col("body").alias("data"), F.col("fetched_at").alias("created_at")
     )
@@ -117,8 +127,7 @@ def accepted_snapshots(docs: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame) -> DataFrame:
     """Documents of unblocked runs with their ids, for jobs that need ``doc_id``."""
     triaged = docs.withColumn("_reason", snapshot_reason(F.col("http_status"), F.col("body")))
-    blocked = triaged.where(F.col("_reason").isNotNull()).select("fetched_at").distinct()
-    return triaged.join(blocked, "fetched_at", "left_anti").drop("_reason")
+    return triaged.join(F.broadcast(blocked_runs(triaged)), "fetched_at", "left_anti").drop("_reason")
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:

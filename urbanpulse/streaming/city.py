@@ -52,8 +52,9 @@ def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str, time_col: str)
         return
     existing = lake.read("marts", table)
     if existing is not None:
+        # run times of the touched days: bounded by the load schedule, so broadcast
         present = existing.where(F.col("load_date").isin(dates)).select(time_col).distinct()
-        rows = rows.join(present, time_col, "left_anti")
+        rows = rows.join(F.broadcast(present), time_col, "left_anti")
     rows.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(
         lake.path("marts", table)
     )
