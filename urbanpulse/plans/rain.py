@@ -120,7 +120,7 @@ def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days
     if oldest is None:
         return int_rainfall(whole)
     scope = stored.where((F.col("day") >= F.lit(oldest)) | F.col("day").isin(touched_days))
-    picked = int_rainfall(stg_rainfall(scope.select(*RAIN_TABLE.fieldNames())))
+    picked = int_rainfall(stg_rainfall(scope.select(*RAIN_TABLE.fieldNames()))).persist()
     before = {r[0] for r in previous.select("gu_cd").distinct().collect()}
     after = {r[0] for r in picked.select("gu_cd").distinct().collect()}
     return picked if before <= after else int_rainfall(whole)

@@ -13,6 +13,7 @@ from the checkpoint's record of files already read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,7 +95,20 @@ def air_upsert_stream(
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    """Run ``apply(batch, batch_id)`` on every micro-batch, the batch read from the source once.
+
+    Each handler reads its batch several times (validation, several target
+    tables), so the batch is kept for the handler's duration and released after.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
