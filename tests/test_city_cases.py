@@ -196,3 +196,26 @@ def test_quarter_fact_layout(spark):
     fixed = quarter.fact_market_quarter(int_df, corrected=True)
     assert len(fixed.columns) == 49 and (fixed.first().thsmon_selng_amt, fixed.first().mdwk_selng_amt) == (100, 70)
     assert len(int_df.columns) == 53 and len(quarter.dim_market_quarter(int_df).columns) == 7
+
+
+def test_blocked_runs_dropped_with_and_without_broadcast(spark):
+    from urbanpulse.operators.joins import broadcast_if_small
+
+    run3 = dt.datetime(2026, 7, 1, 11, 0)
+    good = doc({"A": 1})
+    docs = docs_df(spark, [
+        (1, "a", 200, good, RUN1),
+        (2, "b", 200, good, RUN1),
+        (3, "a", 200, good, RUN2),
+        (4, "b", 503, "busy", RUN2),
+        (5, "a", 200, good, run3),
+        (6, "a", 200, good, run3),
+    ])
+    triaged = docs.withColumn("_reason", responses.snapshot_reason(docs["http_status"], docs["body"]))
+    blocked = responses.blocked_runs(triaged)
+    runs = docs.select("fetched_at").distinct()
+    assert broadcast_if_small(blocked, runs, max_rows=2) is blocked
+    assert broadcast_if_small(blocked, runs, max_rows=3) is not blocked
+    kept = {r.doc_id for r in responses.without_blocked_runs(docs, triaged).collect()}
+    shuffled = {r.doc_id for r in triaged.join(blocked, "fetched_at", "left_anti").collect()}
+    assert kept == shuffled == {1, 2, 5, 6}

@@ -19,6 +19,20 @@ def fits_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return side.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(
+    side: DataFrame, bound: DataFrame | None = None, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """``side`` marked for broadcast if it has at most ``max_rows`` rows, else ``side`` as it is.
+
+    ``bound``, when given, is counted instead: a cheaper DataFrame known to
+    have at least as many rows as ``side`` (for example the distinct values of
+    one narrow column that ``side`` is filtered from).  Above the bound the
+    caller's join stays a shuffle join.
+    """
+    counted = side if bound is None else bound
+    return F.broadcast(side) if fits_broadcast(counted, max_rows) else side
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

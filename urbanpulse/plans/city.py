@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import ntz_literal, nullif_empty
 from urbanpulse.lake import Lake
+from urbanpulse.operators.joins import broadcast_if_small
 from urbanpulse.operators.keyed import touched_values
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import BOARD_SECTION, SNAPSHOT_LOG, SNAPSHOT_LOG_STORED
@@ -41,9 +42,9 @@ def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
     if dates:
         log = lake.read("raw", SNAPSHOT_TABLE, SNAPSHOT_LOG_STORED)
         if log is not None:
-            # run times of the touched days: bounded by the load schedule, so broadcast
+            # run times already in the touched days, one column of the pruned partitions
             present = log.where(F.col("load_date").isin(dates)).select("created_at").distinct()
-            accepted = accepted.join(F.broadcast(present), "created_at", "left_anti")
+            accepted = accepted.join(broadcast_if_small(present), "created_at", "left_anti")
         accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).hint("rebalance", "load_date").write.mode("append").partitionBy(
             "load_date"
         ).parquet(lake.path("raw", SNAPSHOT_TABLE))

@@ -123,7 +123,10 @@ def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days
     picked = int_rainfall(stg_rainfall(scope.select(*RAIN_TABLE.fieldNames()))).persist()
     before = {r[0] for r in previous.select("gu_cd").distinct().collect()}
     after = {r[0] for r in picked.select("gu_cd").distinct().collect()}
-    return picked if before <= after else int_rainfall(whole)
+    if before <= after:
+        return picked
+    picked.unpersist()
+    return int_rainfall(whole)
 
 
 def rain_table(lake: Lake) -> DataFrame:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.operators.joins import broadcast_if_small
+
 SUCCESS_CODE = "INFO-000"
 EVIDENCE_CHARS = 200
 
@@ -104,21 +106,30 @@ def run_gate(docs: DataFrame) -> DataFrame:
 def blocked_runs(triaged: DataFrame) -> DataFrame:
     """Load times of runs with a failed document.
 
-    One row per run at most, and runs follow the load schedule (one every
-    half hour), so the list grows with elapsed time, not with data volume:
-    about 17,500 timestamps a year.  It is broadcast, so documents are never
-    shuffled to drop blocked runs.
+    One row per run at most; runs follow the load schedule (one every half
+    hour), so the list grows with elapsed time, not with data volume.
     """
     return triaged.where(F.col("_reason").isNotNull()).select("fetched_at").distinct()
 
 
+def without_blocked_runs(docs: DataFrame, triaged: DataFrame) -> DataFrame:
+    """``triaged`` without the documents of blocked runs.
+
+    The blocked list is broadcast, so documents are never shuffled to drop
+    them, when the distinct load times of ``docs`` (one narrow column, no
+    JSON parsing) are few enough; otherwise it is a shuffle anti join.
+    """
+    runs = docs.select("fetched_at").distinct()
+    return triaged.join(broadcast_if_small(blocked_runs(triaged), runs), "fetched_at", "left_anti")
+
+
 def accepted_snapshots(docs: DataFrame) -> DataFrame:
     """Documents of runs in which every document passed triage, as snapshot rows.
 
     Repeated documents are kept; the output is the append-only snapshot log.
     """
     triaged = docs.withColumn("_reason", snapshot_reason(F.col("http_status"), F.col("body")))
-    good = triaged.join(F.broadcast(blocked_runs(triaged)), "fetched_at", "left_anti")
+    good = without_blocked_runs(docs, triaged)
     return good.select(
         "area_name", F.col("body").alias("data"), F.col("fetched_at").alias("created_at")
     )
@@ -127,7 +138,7 @@ def accepted_snapshots(docs: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame) -> DataFrame:
     """Documents of unblocked runs with their ids, for jobs that need ``doc_id``."""
     triaged = docs.withColumn("_reason", snapshot_reason(F.col("http_status"), F.col("body")))
-    return triaged.join(F.broadcast(blocked_runs(triaged)), "fetched_at", "left_anti").drop("_reason")
+    return without_blocked_runs(docs, triaged).drop("_reason")
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from urbanpulse.functions.bands import flow_status
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, ntz_literal, parse_minute
 from urbanpulse.lake import Lake
+from urbanpulse.operators.joins import broadcast_if_small
 from urbanpulse.operators.keyed import materialize, touched_values
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans import commerce, traffic, weather
@@ -52,9 +53,9 @@ def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str, time_col: str)
         return
     existing = lake.read("marts", table)
     if existing is not None:
-        # run times of the touched days: bounded by the load schedule, so broadcast
+        # run times already in the touched days, one column of the pruned partitions
         present = existing.where(F.col("load_date").isin(dates)).select(time_col).distinct()
-        rows = rows.join(F.broadcast(present), time_col, "left_anti")
+        rows = rows.join(broadcast_if_small(present), time_col, "left_anti")
     rows.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(
         lake.path("marts", table)
     )
