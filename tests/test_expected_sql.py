@@ -71,6 +71,7 @@ PAIRS = [
     (air.station_pollution_monthly, air_sql.STATION_POLLUTION_MONTHLY_SQL),
     (rain.gauge_rain_daily, rain_sql.GAUGE_RAIN_DAILY_SQL),
     (parking.parking_occupancy_daily, city_sql.PARKING_OCCUPANCY_DAILY_SQL),
+    (weather.area_weather_daily, weather_sql.AREA_WEATHER_DAILY_SQL),
 ]
 
 

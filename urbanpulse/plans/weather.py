@@ -233,6 +233,27 @@ def weather_history_rows(snaps: DataFrame) -> DataFrame:
     return top_per_group(rows, ["area_name", "weather_time"], order).select(*HISTORY_COLUMNS)
 
 
+def daily_weather(history: DataFrame) -> DataFrame:
+    """Per area and calendar day of weather time: readings, temperature range and peaks.
+
+    ``history`` holds one row per (area, weather time); rows whose weather
+    time is not a ``yyyy-MM-dd HH:mm`` minute are left out.  A wet reading
+    has a positive precipitation amount.
+    """
+    day = F.to_date(parse_minute("weather_time", PADDED_MINUTE_PATTERN))
+    dated = history.withColumn("day", day).where(F.col("day").isNotNull())
+    return dated.groupBy("area_name", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temp").alias("temp_min"),
+        F.max("temp").alias("temp_max"),
+        F.max("humidity").alias("humidity_max"),
+        F.max("precipitation_mm").alias("precipitation_mm_max"),
+        F.count_if(F.col("precipitation_mm") > 0).alias("wet_readings"),
+        F.max("pm10").alias("pm10_max"),
+        F.max("pm25").alias("pm25_max"),
+    )
+
+
 def with_area_and_wind(fact: DataFrame, areas: DataFrame, winds: DataFrame) -> DataFrame:
     """Area key, name and coordinates, and the wind label and bearing (exact text matches).
 
@@ -278,6 +299,10 @@ def weather_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather_history_rows(snapshots(spark, source_dir))
 
 
+def area_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_weather(weather_history_rows(snapshots(spark, source_dir)))
+
+
 def weather_area_wind(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_area_and_wind(
         weather_fact(spark, source_dir),

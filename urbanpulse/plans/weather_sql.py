@@ -78,6 +78,17 @@ FROM (
 ) WHERE pos = 1
 """
 
+AREA_WEATHER_DAILY_SQL = f"""
+SELECT area_name, CAST(try_strptime(weather_time, '%Y-%m-%d %H:%M') AS DATE) AS day,
+       count(*) AS readings, min(temp) AS temp_min, max(temp) AS temp_max,
+       max(humidity) AS humidity_max, max(precipitation_mm) AS precipitation_mm_max,
+       count(*) FILTER (WHERE precipitation_mm > 0) AS wet_readings,
+       max(pm10) AS pm10_max, max(pm25) AS pm25_max
+FROM ({WEATHER_HISTORY_SQL})
+WHERE try_strptime(weather_time, '%Y-%m-%d %H:%M') IS NOT NULL
+GROUP BY 1, 2
+"""
+
 WEATHER_AREA_WIND_SQL = f"""
 SELECT f.area_name, a.area_key, a.area_display_name, a.latitude, a.longitude, f.weather_time, f.temp,
        f.humidity, f.wind_dirct, w.wind_dirct_kr, w.wind_degree, f.wind_spd, f.precipitation_mm,
