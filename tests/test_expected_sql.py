@@ -72,6 +72,7 @@ PAIRS = [
     (rain.gauge_rain_daily, rain_sql.GAUGE_RAIN_DAILY_SQL),
     (parking.parking_occupancy_daily, city_sql.PARKING_OCCUPANCY_DAILY_SQL),
     (weather.area_weather_daily, weather_sql.AREA_WEATHER_DAILY_SQL),
+    (commerce.commerce_level_hourly, city_sql.COMMERCE_LEVEL_HOURLY_SQL),
 ]
 
 

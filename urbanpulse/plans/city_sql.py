@@ -192,6 +192,17 @@ FROM ({ACCEPTED_SNAPSHOTS_SQL})
 MARKET_PEOPLE_SQL = _people(False)
 MARKET_PEOPLE_CORRECTED_SQL = _people(True)
 
+COMMERCE_LEVEL_HOURLY_SQL = f"""
+SELECT area_name, hour(commerce_time) AS hour, commerce_lvl, count(*) AS readings
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_name, commerce_time
+                               ORDER BY loaded_at DESC, commerce_lvl DESC) AS pos
+  FROM ({MARKET_PEOPLE_SQL})
+  WHERE commerce_time IS NOT NULL AND commerce_lvl IS NOT NULL
+) WHERE pos = 1
+GROUP BY 1, 2, 3
+"""
+
 MARKET_STORE_SQL = f"""
 SELECT area_name, e->>'RSB_LRG_CTGR' AS major_category, e->>'RSB_MID_CTGR' AS medium_category,
        e->>'RSB_PAYMENT_LVL' AS busyness,
