@@ -121,9 +121,10 @@ def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days
         return int_rainfall(whole)
     scope = stored.where((F.col("day") >= F.lit(oldest)) | F.col("day").isin(touched_days))
     picked = int_rainfall(stg_rainfall(scope.select(*RAIN_TABLE.fieldNames()))).persist()
-    before = {r[0] for r in previous.select("gu_cd").distinct().collect()}
-    after = {r[0] for r in picked.select("gu_cd").distinct().collect()}
-    if before <= after:
+    before = previous.select("gu_cd").distinct()
+    after = picked.select(F.col("gu_cd").alias("_gu_cd"))
+    lost = before.join(after, before["gu_cd"].eqNullSafe(after["_gu_cd"]), "left_anti")
+    if lost.limit(1).count() == 0:
         return picked
     picked.unpersist()
     return int_rainfall(whole)
