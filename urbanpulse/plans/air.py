@@ -109,17 +109,19 @@ def stg_daily_air_quality(table: DataFrame) -> DataFrame:
 def newest_two_days(stg: DataFrame) -> tuple:
     """The newest and second-newest distinct measurement days overall, and their day texts.
 
-    One row per distinct day text reaches the driver (a few per calendar day),
-    so on the persisted table this reads partition values, not rows.
+    Both steps read only the day column (the partition column of the
+    persisted table), and at most two dates and their few day texts reach
+    the driver, however long the history.
     """
-    pairs = (
-        stg.select("msrmt_dt", "msrmt_date").where(F.col("msrmt_date").isNotNull()).distinct().collect()
-    )
-    dates = sorted({p["msrmt_date"] for p in pairs}, reverse=True)[:2]
+    dated = stg.where(F.col("msrmt_date").isNotNull())
+    top = dated.select("msrmt_date").distinct().orderBy(F.col("msrmt_date").desc()).limit(2).collect()
+    dates = [r[0] for r in top]
     newest = dates[0] if dates else None
     second = dates[1] if len(dates) > 1 else None
-    texts = sorted({p["msrmt_dt"] for p in pairs if p["msrmt_date"] in dates})
-    return newest, second, texts
+    if not dates:
+        return newest, second, []
+    texts = dated.where(F.col("msrmt_date").isin(dates)).select("msrmt_dt").distinct().collect()
+    return newest, second, sorted(r[0] for r in texts)
 
 
 def int_air_quality(stg: DataFrame) -> DataFrame:
