@@ -73,6 +73,7 @@ PAIRS = [
     (parking.parking_occupancy_daily, city_sql.PARKING_OCCUPANCY_DAILY_SQL),
     (weather.area_weather_daily, weather_sql.AREA_WEATHER_DAILY_SQL),
     (commerce.commerce_level_hourly, city_sql.COMMERCE_LEVEL_HOURLY_SQL),
+    (traffic.road_congestion_hourly, city_sql.ROAD_CONGESTION_HOURLY_SQL),
 ]
 
 

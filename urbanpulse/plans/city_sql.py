@@ -104,6 +104,9 @@ ROAD_CONGESTION_SQL = _congestion("road_name", ROAD_LINKS_SQL)
 ROAD_CONGESTION_DAILY_SQL = _congestion(
     "day, road_name", f"SELECT *, CAST(created_at AS DATE) AS day FROM ({ROAD_LINKS_SQL})"
 )
+ROAD_CONGESTION_HOURLY_SQL = _congestion(
+    "hour, road_name", f"SELECT *, hour(created_at) AS hour FROM ({ROAD_LINKS_SQL})"
+)
 
 DISTINCT_LINKS_EXACT_SQL = f"""
 SELECT road_name, CAST(count(DISTINCT link_id) AS DOUBLE) AS distinct_links, count(*) AS observations
