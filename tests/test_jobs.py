@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from conftest import _norm, data_dir, duck
 from urbanpulse.lake import Lake
@@ -114,3 +115,42 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_possible_winners_keep_every_refresh_result(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 7, 1, 9, 50)
+    # Dense loads: several per run bucket, some exactly on run times, weather times going back and forth.
+    offsets = [0, 5, 14, 15, 16, 25, 44, 45, 46, 59, 60, 75, 100, 105, 135, 165, 200, 260]
+    times = ["2026-07-01 09:00", "2026-07-01 10:00", "2026-07-01 11:00", "2026-07-01 12:00", "bad"]
+    rows = []
+    for trial in range(25):
+        loads = sorted(rng.sample(offsets, 10))
+        for minute in loads:
+            created = base + dt.timedelta(minutes=minute, seconds=rng.choice([0, 0, 30]))
+            for area in ("a", "b"):
+                if rng.random() < 0.8:
+                    temp = Decimal(rng.randint(0, 999))
+                    rows.append((f"t{trial:02d}-{area}", created, rng.choice(times), temp))
+    cols = weather.INT_COLUMNS
+    full = [dict(zip(cols, [None] * len(cols)), area_name=a, created_at=c, weather_time=w, temp=t)
+            for a, c, w, t in rows]
+    best = spark.createDataFrame([tuple(r[c] for c in cols) for r in full], weather.schema_ddl(cols))
+    kept = best.select(*cols).transform(weather.possible_winners).toPandas()
+    everything = best.toPandas()
+    bucketed = best.select("created_at", weather.run_bucket(best["created_at"]).alias("b")).collect()
+    runs_all = weather.run_times(min(r[1] for r in rows), max(r[1] for r in rows))
+    assert all(r.b == min(t for t in runs_all if t >= r.created_at) for r in bucketed)
+    assert len(kept) < len(everything)
+
+    def fact_of(pdf, trial):
+        part = pdf[pdf["area_name"].str.startswith(trial)]
+        runs = weather.run_times(everything[everything["area_name"].str.startswith(trial)]["created_at"].min(),
+                                 everything[everything["area_name"].str.startswith(trial)]["created_at"].max())
+        out = weather.replay_refresh(part.reset_index(drop=True), runs)
+        return sorted((r.area_name, r.weather_time, str(r.snapshot_at), str(r.temp)) for r in out.itertuples())
+
+    for trial in sorted({a.split("-")[0] for a, *_ in rows}):
+        assert fact_of(kept, trial) == fact_of(everything, trial)

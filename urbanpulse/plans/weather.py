@@ -19,7 +19,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
@@ -176,13 +176,43 @@ def replay_refresh(best: pd.DataFrame, runs: list[dt.datetime]) -> pd.DataFrame:
     return pd.DataFrame(list(fact_rows.values()))[FACT_COLUMNS]
 
 
+def run_bucket(c: Column) -> Column:
+    """The first refresh run (minute 15 or 45) at or after ``c``, as ``timestamp_ntz``."""
+    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+    q15 = hour + F.expr("INTERVAL 15 MINUTES")
+    q45 = hour + F.expr("INTERVAL 45 MINUTES")
+    return F.when(c <= q15, q15).when(c <= q45, q45).otherwise(hour + F.expr("INTERVAL 75 MINUTES"))
+
+
+def possible_winners(best: DataFrame) -> DataFrame:
+    """The per-(area, load time) rows that some refresh run could still pick.
+
+    Every run window that holds a load also holds each later load of the
+    same area up to the next run time: it is inside the lookback and past the
+    mark whenever the earlier load is.  Such a later load wins unless the
+    earlier one's weather time is strictly greater.  So within each area and
+    run bucket only loads whose weather time beats every later load of the
+    bucket are kept; normally that is one row per area and run.
+    """
+    later = Window.partitionBy("area_name", "_bucket").orderBy(F.col("created_at").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return (
+        best.withColumn("_bucket", run_bucket(F.col("created_at")))
+        .withColumn("_later", F.max("weather_time").over(later))
+        .where(F.col("_later").isNull() | (F.col("weather_time") > F.col("_later")))
+        .drop("_bucket", "_later")
+    )
+
+
 def refresh_history(snaps: DataFrame) -> DataFrame:
     """The weather fact after every half-hourly run over the whole period.
 
-    Spark reduces the snapshots to one best row per (area, load time), a
-    table bounded by the schedule (runs times areas), not by data volume;
-    one Arrow-batched task then walks the runs in order, since both
-    high-water marks couple every area to every earlier run.
+    Spark reduces the snapshots to one best row per (area, load time), then
+    to the rows some run could pick (``possible_winners``): about one per area
+    and run, so the walked table is set by the period and the areas, not by
+    how many loads there are.  One Arrow-batched task then walks the runs in
+    order, since both high-water marks couple every area to every earlier run.
     """
     bounds = snaps.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
     if bounds["lo"] is None:
@@ -196,6 +226,7 @@ def refresh_history(snaps: DataFrame) -> DataFrame:
         .select("area_name", "created_at", *[F.col(f"_b.{c}").alias(c) for c in payload])
         .select(*INT_COLUMNS)
     )
+    candidates = possible_winners(best)
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
         return replay_refresh(pdf.drop(columns=["_all"]), runs)
@@ -204,7 +235,7 @@ def refresh_history(snaps: DataFrame) -> DataFrame:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     return (
-        best.withColumn("_all", F.lit(0))
+        candidates.withColumn("_all", F.lit(0))
         .groupBy("_all")
         .applyInPandas(walk, schema_ddl(FACT_COLUMNS))
     )
