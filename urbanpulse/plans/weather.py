@@ -184,7 +184,7 @@ def run_bucket(c: Column) -> Column:
     return F.when(c <= q15, q15).when(c <= q45, q45).otherwise(hour + F.expr("INTERVAL 75 MINUTES"))
 
 
-def possible_winners(best: DataFrame) -> DataFrame:
+def possible_winners(best: DataFrame, bucket: str | None = None) -> DataFrame:
     """The per-(area, load time) rows that some refresh run could still pick.
 
     Every run window that holds a load also holds each later load of the
@@ -193,15 +193,20 @@ def possible_winners(best: DataFrame) -> DataFrame:
     earlier one's weather time is strictly greater.  So within each area and
     run bucket only loads whose weather time beats every later load of the
     bucket are kept; normally that is one row per area and run.
+
+    ``bucket`` names a column of ``best`` that already holds
+    ``run_bucket(created_at)`` (rows clustered on it need no new shuffle).
     """
-    later = Window.partitionBy("area_name", "_bucket").orderBy(F.col("created_at").desc()).rowsBetween(
+    if bucket is None:
+        bucket = "_bucket"
+        best = best.withColumn(bucket, run_bucket(F.col("created_at")))
+    later = Window.partitionBy("area_name", bucket).orderBy(F.col("created_at").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     return (
-        best.withColumn("_bucket", run_bucket(F.col("created_at")))
-        .withColumn("_later", F.max("weather_time").over(later))
+        best.withColumn("_later", F.max("weather_time").over(later))
         .where(F.col("_later").isNull() | (F.col("weather_time") > F.col("_later")))
-        .drop("_bucket", "_later")
+        .drop(bucket, "_later")
     )
 
 
@@ -220,13 +225,15 @@ def refresh_history(snaps: DataFrame) -> DataFrame:
     runs = run_times(bounds["lo"], bounds["hi"])
     rows = with_precipitation_mm(weather_elements(snaps).where(F.col("weather_time").isNotNull()))
     payload = [c for c in INT_COLUMNS if c not in ("area_name", "created_at")]
+    # One shuffle on (area, run bucket) serves both the per-load pick and the winner filter.
     best = (
-        rows.groupBy("area_name", "created_at")
+        rows.withColumn("_bucket", run_bucket(F.col("created_at")))
+        .repartition("area_name", "_bucket")
+        .groupBy("area_name", "_bucket", "created_at")
         .agg(F.max(F.struct(*[F.col(c) for c in ["weather_time"] + TIE_BREAK])).alias("_b"))
-        .select("area_name", "created_at", *[F.col(f"_b.{c}").alias(c) for c in payload])
-        .select(*INT_COLUMNS)
+        .select("area_name", "_bucket", "created_at", *[F.col(f"_b.{c}").alias(c) for c in payload])
     )
-    candidates = possible_winners(best)
+    candidates = possible_winners(best, "_bucket").select(*INT_COLUMNS)
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
         return replay_refresh(pdf.drop(columns=["_all"]), runs)
