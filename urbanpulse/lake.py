@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,23 @@ LAYOUT_VERSION = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; also arms ``DataFrame.checkpoint``."""
+    """The shared checkpoint folder of the session; also arms ``DataFrame.checkpoint``.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    reaches; only a local-mode session without one gets a scratch folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share"
+            )
+        # Local mode: every executor runs on this machine, so a scratch folder here is shared.
+        conf_dir = tempfile.mkdtemp(prefix="urbanpulse-checkpoints-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 
