@@ -154,3 +154,15 @@ def test_possible_winners_keep_every_refresh_result(spark):
 
     for trial in sorted({a.split("-")[0] for a, *_ in rows}):
         assert fact_of(kept, trial) == fact_of(everything, trial)
+
+
+def test_run_bucket_at_edges(spark):
+    cases = [
+        dt.datetime(2026, 7, 31, 23, 50), dt.datetime(2026, 7, 31, 23, 45), dt.datetime(2026, 7, 31, 23, 45, 0, 1),
+        dt.datetime(2026, 8, 1, 0, 0), dt.datetime(2026, 8, 1, 0, 15), dt.datetime(2026, 12, 31, 23, 59, 59),
+    ]
+    df = spark.createDataFrame([(c,) for c in cases], "created_at timestamp_ntz")
+    got = [r.b for r in df.select(weather.run_bucket(df["created_at"]).alias("b")).collect()]
+    runs = weather.run_times(min(cases), max(cases))
+    assert got == [min(t for t in runs if t >= c) for c in cases]
+    assert got[0] == dt.datetime(2026, 8, 1, 0, 15) and got[-1] == dt.datetime(2027, 1, 1, 0, 15)
