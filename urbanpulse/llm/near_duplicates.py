@@ -1,11 +1,11 @@
 """Near-duplicate documents: groups linked by word shingles in common.
 
 Every document's set of five-word shingles is reduced to MinHash samples.
-Documents that agree on a band of samples become candidates; the samples folded
-into a parity bitmap (an odd sketch) estimate each candidate pair's similarity
-from the bits in which two sketches differ, and pairs that pass are confirmed
-on the full sets.  Equal sets are one class from the start, so exact copies
-never meet in pairs.
+Documents that agree on a band of samples are compared with one hub of their
+bucket: the samples folded into a parity bitmap (an odd sketch) estimate the
+similarity from the bits in which two sketches differ.  What is roughly alike
+makes a family, and links are confirmed within families on the full sets.
+Equal sets are one class from the start, so exact copies never meet in pairs.
 """
 
 from __future__ import annotations
@@ -83,9 +83,13 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1, axis=1)
 
 
-# Two sketches whose samples agree in a share j differ in about m/2 (1 - (1 - 2/m)^(2k(1-j))) bits for k samples.
-# The bound admits a share of 0.55, five standard deviations below the threshold.
-MOST_DIFFERENT_BITS = int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SAMPLES * 0.45)))
+# A family holds what is alike to this share by the sketches: much less than a link needs, since
+# linked documents need not be compared with each other there, only with the hubs of buckets they share.
+FAMILY_SIMILARITY = 0.45
+# Sketches of k samples that agree in a share j differ in about m/2 (1 - (1 - 2/m)^(2k(1-j))) of m bits.
+MOST_DIFFERENT_BITS = int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SAMPLES * (1 - FAMILY_SIMILARITY))))
+# Documents of a family that one task compares; a larger family is dealt into parts, and every two parts meet.
+PART_DOCUMENTS = 3000
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -124,41 +128,66 @@ def different_bits(a: str, b: str):
     return F.arrow_udf(count, "int")(F.col(a), F.col(b))
 
 
-def candidate_pairs(classes: DataFrame, bands: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of classes that share a band and have alike sketches.
+def families(classes: DataFrame) -> DataFrame:
+    """(id, component) of the classes that are roughly alike to others.
 
-    In every band a class is compared with one hub of its bucket, the class of
-    lowest hash under that band's own order, so a bucket of n gives n pairs and
-    not n squared, and a class meets up to 32 different hubs.
+    In every band a class is compared with the class of its bucket that is
+    first in that band's own random order, so a bucket of n gives n pairs and
+    not n squared, and a class meets up to ``BANDS`` different hubs.
     """
-    order = lambda key: F.struct(F.xxhash64("id", "key").alias("order"), F.col("id").alias("id"))
-    hubs = bands.groupBy("key").agg(F.min(order("key")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", F.col("hub.id").alias("hub"))
-    met = bands.join(hubs, "key").where("id <> hub")
-    return alike(met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), classes)
-
-
-def alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    bands = classes.select("id", F.explode("bands").alias("key"))
+    order = F.struct(F.xxhash64("id", "key").alias("order"), F.col("id").alias("id"))
+    hubs = bands.groupBy("key").agg(F.min(order).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", F.col("hub.id").alias("hub"))
+    met = bands.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     sketch = lambda name: classes.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    return pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b")
-
-
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text")))
-            sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(offsets) for _, offsets in sets)])
-            offsets = np.cumsum(sizes).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in sets)]).view(np.int64)
-            yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").mapInArrow(fill, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
-    side = lambda name: full.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(common * 100 >= union * int(100 * SIMILARITY)).select("a", "b")
+    pairs = met.join(sketch("a"), "a").join(sketch("b"), "b")
+    return connected_components(pairs.where(different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b"))
+
+
+def linked(ids: list, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple]:
+    """(id, smallest id that it reaches) for the sets of one task that have links."""
+    sizes = np.diff(offsets)
+    order = np.argsort(sizes, kind="stable")
+    codes = np.unique(hashes, return_inverse=True)[1]
+    codes = np.concatenate([codes[offsets[k] : offsets[k + 1]] for k in order])
+    sizes = sizes[order]
+    offsets = np.append(0, np.cumsum(sizes))
+    group = np.arange(len(order))
+    seen = np.zeros(codes.max() + 1, np.int32)
+    for at, size in enumerate(sizes.tolist()):
+        # Sets are in order of size, and a larger one than this can't overlap enough.
+        end = int(np.searchsorted(sizes, size / SIMILARITY, "right"))
+        if end <= at + 1 or (group[at + 1 : end] == group[at]).all():
+            continue
+        own = codes[offsets[at] : offsets[at + 1]]
+        seen[own] = 1
+        common = np.add.reduceat(seen[codes[offsets[at + 1] : offsets[end]]], offsets[at + 1 : end] - offsets[at + 1])
+        seen[own] = 0
+        alike = common * 100 >= (size + sizes[at + 1 : end] - common) * int(100 * SIMILARITY)
+        joined = np.unique(group[at + 1 : end][alike])
+        group[np.isin(group, joined)] = group[at]
+    lowest: dict[int, object] = {}
+    names = [ids[k] for k in order]
+    for name, one in zip(names, group.tolist(), strict=True):
+        lowest[one] = min(name, lowest.get(one, name))
+    return [(name, lowest[one]) for name, one in zip(names, group.tolist(), strict=True) if name != lowest[one]]
+
+
+def confirmed_links(docs: DataFrame, family: DataFrame) -> DataFrame:
+    """Links (a, b) that join all documents whose full sets overlap enough, family by family."""
+    kind = docs.schema["doc_id"].dataType
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(rows["text"]))
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+        found = linked(rows["id"].to_pylist(), np.concatenate([hashes for hashes, _ in sets]), np.append(0, np.cumsum(sizes)))
+        return pa.table([pa.array([pair[k] for pair in found], rows["id"].type) for k in (0, 1)], ["a", "b"])
+
+    parts = family.groupBy("component").agg(F.ceil(F.count("*") / PART_DOCUMENTS).alias("parts"))
+    dealt = family.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
+    members = docs.select(F.col("doc_id").alias("id"), "text").join(dealt, "id").select("id", "text", "component", F.explode(meets).alias("meet"))
+    return members.groupBy("component", "meet").applyInArrow(compare, f"a {kind.simpleString()}, b {kind.simpleString()}")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -172,19 +201,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = signatures(docs).checkpoint()
     classes = signed.where("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("one"))
     classes = classes.select("set_hash", "n_shingles", F.col("one.doc_id").alias("id"), "one.bands", "one.sketch").checkpoint()
-    bands = classes.select("id", F.explode("bands").alias("key"))
-    tried = candidate_pairs(classes, bands).checkpoint()
-    links = confirm(tried, docs).checkpoint()
-    groups = connected_components(links)
-    # Classes that share a band but ended in different groups met no common hub: each such pair is looked at too.
-    placed = bands.join(groups, "id", "left").select("id", "key", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    open_bands = placed.join(split, "key")
-    other = open_bands.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = open_bands.withColumnRenamed("id", "a").join(other, "key").where("component < other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = alike(rest, classes).join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        groups = connected_components(links.union(confirm(rest, docs)))
+    groups = connected_components(confirmed_links(docs, families(classes)))
     named = classes.select("set_hash", "n_shingles", "id").join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
