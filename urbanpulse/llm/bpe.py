@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -142,20 +142,48 @@ def merge_short(pieces: list[bytes], size: int, byte_ids: np.ndarray, pair_ranks
     return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
 
 
-class BytePairs:
+class PieceEncoder:
+    """Encodes texts piece by piece and remembers the ids of pieces; subclasses ``learn`` new ones."""
+
+    def __init__(self):
+        self.split = regex.compile(PATTERN).findall
+        self.known: dict[str, Sequence[int]] = {}
+
+    def learn(self, pieces: list[str]) -> None:
+        raise NotImplementedError
+
+    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+        """Ids of each text; the pieces of about a megabyte of texts are learned together."""
+        at = 0
+        while at < len(texts):
+            size, end = 0, at
+            while end < len(texts) and size < 1 << 20:
+                size += len(texts[end])
+                end += 1
+            cut = [self.split(text) for text in texts[at:end]]
+            at = end
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.learn(list(set().union(*cut).difference(self.known)))
+            for pieces in cut:
+                yield list(chain.from_iterable(map(self.known.__getitem__, pieces)))
+
+    def encode(self, text: str) -> list[int]:
+        return next(self.encode_all([text]))
+
+
+class BytePairs(PieceEncoder):
     """Encoder and decoder for the contents of one rank file."""
 
     def __init__(self, rank_file: bytes):
+        super().__init__()
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(PATTERN).findall
         self.byte_ids = np.array([self.ranks[bytes([value])] for value in range(256)])
         self.pair_ranks = PairRanks(self.ranks)
-        self.known: dict[str, tuple[int, ...]] = {}
 
     def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of ``pieces``."""
         by_size: dict[int, list[tuple[str, bytes]]] = {}
         for text in pieces:
             piece = text.encode()
@@ -168,23 +196,6 @@ class BytePairs:
                 block = group[start : start + 8192]
                 self.known.update(zip((t for t, _ in block), merge_short([p for _, p in block], size, self.byte_ids, self.pair_ranks), strict=True))
 
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        """Ids of each text; the pieces of about a megabyte of texts are learned together."""
-        while texts:
-            size, many = 0, 0
-            while many < len(texts) and size < 1 << 20:
-                size += len(texts[many])
-                many += 1
-            cut, texts = [self.split(text) for text in texts[:many]], texts[many:]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn(list(set().union(*cut).difference(self.known)))
-            for pieces in cut:
-                yield list(chain.from_iterable(map(self.known.__getitem__, pieces)))
-
-    def encode(self, text: str) -> list[int]:
-        return next(self.encode_all([text]))
-
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -196,7 +207,7 @@ def byte_pairs(rank_file: bytes) -> BytePairs:
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
-    """The rank file, from ``folder`` or the one that TOKENIZER_DIR names; tasks get its contents, not its path."""
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names; tasks get its contents, not its path."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
