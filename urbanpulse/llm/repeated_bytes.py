@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.exchange import PART_BYTES, among, covered, deal, gathered, repeated_hashes
-from urbanpulse.llm.texts import BYTE_VALUES, byte_slices, prefix_sums, read_table, span_hashes
+from urbanpulse.llm.texts import BYTE_VALUES, byte_slices, mix, prefix_sums, read_table, span_hashes
 
 WINDOW = 400
 GRAM = 32
@@ -82,7 +82,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray):
     edges = np.flatnonzero(new | np.append(True, inside[1:] != inside[:-1]))
     ends = np.append(edges[1:], len(lowest))
     real = inside[edges]
-    return sums, edges[real], ends[real], lowest[edges[real]]
+    # Minimizers are low by choice; mixed again they spread over all buckets.
+    return sums, edges[real], ends[real], mix(lowest[edges[real]])
 
 
 def minimizers(texts: pa.Array) -> np.ndarray:
