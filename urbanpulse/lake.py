@@ -56,7 +56,8 @@ def source_namespace(source_dir: str) -> str:
     """A stable folder name for the tables derived from one landing folder."""
     norm = source_dir.rstrip("/")
     tag = os.path.basename(norm) or "root"
-    digest = hashlib.sha1(os.path.abspath(norm).encode("utf-8")).hexdigest()[:12]
+    place = norm if "://" in norm else os.path.abspath(norm)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tag)
     return f"{safe}-{digest}-v{LAYOUT_VERSION}"
 

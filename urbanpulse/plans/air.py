@@ -169,7 +169,11 @@ def fact_air_quality(int_df: DataFrame, corrected: bool = False) -> DataFrame:
 
 
 def daily_change(stg: DataFrame) -> DataFrame:
-    """Every station-day against the station's previous reported day, with grades."""
+    """Every station-day against the station's previous reported day, with grades.
+
+    Rows whose day text is no date have no place in time and are left out.
+    """
+    stg = stg.where(F.col("msrmt_date").isNotNull())
     w = Window.partitionBy("msrstn_nm").orderBy("msrmt_date")
     prev_date = F.lag("msrmt_date").over(w)
     return stg.select(

@@ -46,7 +46,9 @@ def rejected_rows(air: DataFrame, rain: DataFrame) -> DataFrame:
 def overflows_decimal(c: Column, precision: int, scale: int) -> Column:
     """A parseable number that does not fit ``decimal(precision, scale)`` after rounding."""
     wide = c.try_cast("decimal(38,18)")
-    return wide.isNotNull() & wide.try_cast(f"decimal({precision},{scale})").isNull()
+    unfit = wide.isNotNull() & wide.try_cast(f"decimal({precision},{scale})").isNull()
+    # More digits than the widest decimal holds: still a number, and too large.
+    return unfit | (wide.isNull() & F.coalesce(F.abs(c.try_cast("double")) >= 10 ** (precision - scale), F.lit(False)) & ~F.isnan(c.try_cast("double")))
 
 
 def overflows_int32(c: Column) -> Column:

@@ -72,7 +72,7 @@ def status_board(docs: DataFrame, areas: DataFrame) -> DataFrame:
     parsed = latest.select(
         "area_name", "fetched_at", F.from_json("body", BOARD_SECTION).alias("j")
     )
-    first_weather = F.element_at(F.col("j.CITYDATA.WEATHER_STTS"), 1)
+    first_weather = F.try_element_at(F.col("j.CITYDATA.WEATHER_STTS"), F.lit(1))
     links = F.col("j.CITYDATA.ROAD_TRAFFIC_STTS.ROAD_TRAFFIC_STTS")
     with_speed = F.filter(links, lambda x: nullif_empty(x["SPD"]).isNotNull())
     congested = F.filter(with_speed, lambda x: x["SPD"].cast("decimal(18,6)") < 20)

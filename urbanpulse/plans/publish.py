@@ -36,6 +36,8 @@ def _publish_table(lake: Lake, layer: str, name: str, df: DataFrame) -> str:
     df.write.mode("overwrite").parquet(path)
     qualified = f"`{LAYER_SCHEMAS[layer]}`.`{name}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+    # The table may exist with the folder of another source.
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {qualified}")
     return path
 

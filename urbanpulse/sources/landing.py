@@ -30,11 +30,20 @@ CITY_FOLDER = "city_data"
 CITY_API = "citydata"
 
 
+def load_day(at: Column) -> Column:
+    return F.substring(at.cast("string"), 1, 10)
+
+
+def load_stamp(at: Column) -> Column:
+    """``yyyyMMddHHmm`` from the timestamp's own text, which no time zone shifts."""
+    return F.regexp_replace(F.substring(at.cast("string"), 1, 16), "[-: ]", "")
+
+
 def city_object_key(fetched_at: Column, area_name: Column) -> Column:
     return F.concat(
-        F.date_format(fetched_at, "yyyy-MM-dd"),
+        load_day(fetched_at),
         F.lit(f"/{CITY_FOLDER}/"),
-        F.date_format(fetched_at, "yyyyMMddHHmm"),
+        load_stamp(fetched_at),
         F.lit(f"-{CITY_API}-"),
         area_name,
         F.lit(".json"),
@@ -47,9 +56,9 @@ def feed_object_key(loaded_at: Column, folder: str, api: str, target: Column | N
     Load and target are ``yyyyMMddHHmm`` stamps; the target (the period the
     response covers, as text) defaults to the load stamp.
     """
-    stamp = F.date_format(loaded_at, "yyyyMMddHHmm")
+    stamp = load_stamp(loaded_at)
     return F.concat(
-        F.date_format(loaded_at, "yyyy-MM-dd"),
+        load_day(loaded_at),
         F.lit(f"/{folder}/"),
         stamp,
         F.lit("-"),

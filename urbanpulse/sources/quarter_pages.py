@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.operators.ranking import top_per_group
-from urbanpulse.sources.responses import SUCCESS_CODE
+from urbanpulse.sources.responses import SUCCESS_CODE, is_json_object
 
 SERVICE = "VwsmTrdarSelngQq"
 PAGE_SIZE = 1000
@@ -27,7 +27,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     digit when they are later read as text.
     """
     doc = F.try_parse_json("body")
-    is_object = doc.isNotNull() & F.ltrim("body").startswith("{")
+    is_object = is_json_object(F.col("body"))
     code = F.try_variant_get(F.col("doc"), "$.RESULT.CODE", "string")
     has_result = F.try_variant_get(F.col("doc"), "$.RESULT", "variant").isNotNull()
     rows = F.try_variant_get(F.col("doc"), f"$.{SERVICE}.row", "variant")
@@ -74,7 +74,7 @@ def missing_ranges(pages: DataFrame) -> DataFrame:
         good.groupBy("extract_id")
         .agg(F.min_by(total_count(F.col("doc")), F.col("page_id")).alias("total"))
     )
-    expected = totals.select(
+    expected = totals.where("total > 0").select(
         "extract_id",
         "total",
         F.explode(F.sequence(F.lit(1).cast("long"), F.col("total"), F.lit(PAGE_SIZE).cast("long"))).alias("start"),

@@ -7,7 +7,6 @@ fixed and lets Spark push filters and projections into the scan.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.schemas import LANDED_TABLES
@@ -17,20 +16,6 @@ def landed_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_landed(spark: SparkSession, source_dir: str, table: str, spread: bool = True) -> DataFrame:
-    """One landed table under ``source_dir`` with its declared schema.
-
-    Landed rows need per-row parsing (regular expressions, JSON), so a table
-    stored as fewer splits than the session has task slots, such as one
-    unsplittable row group, is spread round-robin over the slots and kept
-    (memory, then disk).  Keeping it stops the optimizer from pushing the
-    validation filters back below the spread, and later reads of the same
-    table reuse it.  A table already stored in enough splits, as any large
-    landing folder is, is read as it is, with no shuffle and no copy.
-    """
-    df = spark.read.schema(LANDED_TABLES[table]).parquet(landed_path(source_dir, table))
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def read_landed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One landed table under ``source_dir`` with its declared schema, as it is at the time of reading."""
+    return spark.read.schema(LANDED_TABLES[table]).parquet(landed_path(source_dir, table))

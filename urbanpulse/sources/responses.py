@@ -28,13 +28,19 @@ def top_level_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
-def is_json_object(body: Column) -> Column:
-    return top_level_keys(body).isNotNull()
+def is_json(body: Column) -> Column:
+    """The whole text is one JSON value; objects with repeated keys are accepted.
+
+    Put into an array it must be the only element, and put into an object the
+    only member, so text after the value or a second value shows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    one_member = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}")))) == 1
+    return F.coalesce(alone & one_member, F.lit(False))
 
 
-def is_json(body: Column) -> Column:
-    """The text parses as one JSON value (objects with repeated keys included)."""
-    return is_json_object(body) | F.try_parse_json(body).isNotNull()
+def is_json_object(body: Column) -> Column:
+    return is_json(body) & top_level_keys(body).isNotNull()
 
 
 def result_code(body: Column) -> Column:
