@@ -89,17 +89,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = decode(row["ids"]).astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
-                many = len(ends)
-                columns = [[row["part"]] * many, [row["block"]] * many, row["doc_ids"], starts, row["lengths"], [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]]
-                kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "block", "doc_id", "at", "n_tokens", "ids"])
+                columns = [row["doc_ids"], starts + row["first"], row["lengths"], [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "n_tokens", "ids"])
 
-    rows = blocks.mapInArrow(unpack, "part int, block int, doc_id long, at long, n_tokens long, ids binary")
     before = lambda order: F.coalesce(F.sum("n_ids").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", before(Window.orderBy("part")).alias("part_start"))
     within = blocks.select("part", "block", before(Window.partitionBy("part").orderBy("block")).alias("block_start"))
     starts = within.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("first"))
-    return rows.join(starts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids")
+    # Packed blocks are joined, not the ids that come out of them.
+    return blocks.join(starts, ["part", "block"]).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
