@@ -9,6 +9,9 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
+from urbanpulse.lake import Lake
 from urbanpulse.plans import commerce, parking, quarter, traffic, weather
 from urbanpulse.schemas import CITY_DOCS, QUARTER_KEYS, QUARTER_PAGES
 from urbanpulse.sources import quarter_pages, responses
@@ -219,3 +222,25 @@ def test_blocked_runs_dropped_with_and_without_broadcast(spark):
     kept = {r.doc_id for r in responses.without_blocked_runs(docs, triaged).collect()}
     shuffled = {r.doc_id for r in triaged.join(blocked, "fetched_at", "left_anti").collect()}
     assert kept == shuffled == {1, 2, 5, 6}
+
+
+def test_quarterly_load_keeps_the_row_order(spark, scratch_dir):
+    pages = spark.createDataFrame([
+        page(2, 1, 1000, [sales_row("5", 5)], 1, page_id=1),
+        page(1, 1001, 2000, [sales_row("3", 3), sales_row("4", 4)], 1002, page_id=2),
+        page(1, 1, 1000, [sales_row("1", 1), sales_row("2", 2)], 1002, page_id=3),
+    ], QUARTER_PAGES)
+    pages.repartition(3).write.parquet(f"{scratch_dir}/quarter_pages.parquet")
+    loaded = quarter.load_market_quarter(spark, scratch_dir)
+    assert loaded.columns == ["STDR_YYQU_CD", "TRDAR_CD", "THSMON_SELNG_AMT"]
+    assert [r.TRDAR_CD for r in loaded.collect()] == ["1", "2", "3", "4", "5"]
+
+
+def test_quarterly_load_without_a_good_page_keeps_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/quarter_pages.parquet"
+    spark.createDataFrame([page(1, 1, 1000, [sales_row("1", 1)], 1)], QUARTER_PAGES).write.parquet(path)
+    quarter.load_market_quarter(spark, scratch_dir)
+    spark.createDataFrame([page(1, 1, 1000, [], 1, status=500)], QUARTER_PAGES).write.mode("overwrite").parquet(path)
+    with pytest.raises(quarter.NothingToLoad):
+        quarter.load_market_quarter(spark, scratch_dir)
+    assert Lake.for_source(spark, scratch_dir).read("raw", "market_quarter_info").count() == 1

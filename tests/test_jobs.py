@@ -1,17 +1,20 @@
-"""Refresh replay against a literal run-by-run simulation, landing round trip, and plan shapes."""
+"""Refresh runs, stream batches and publishing: the refresh against a literal run-by-run simulation, landing round trip, and plan shapes."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from decimal import Decimal
+import os
 
 from conftest import _norm, data_dir, duck
-from urbanpulse.lake import Lake
-from urbanpulse.plans import city, rain, traffic, weather, weather_sql
+from urbanpulse.lake import Lake, StepTable
+from urbanpulse.plans import city, commerce, publish, rain, traffic, weather, weather_sql
 from urbanpulse.plans.city_sql import ACCEPTED_SNAPSHOTS_SQL
+from urbanpulse.schemas import CITY_DOCS, RAIN_READINGS
 from urbanpulse.sources import landing, responses
 from urbanpulse.sources.raw import read_landed
+from urbanpulse.streaming import city as city_streams
+from urbanpulse.streaming import sensors
 
 
 def simulate_refresh(rows, runs):
@@ -117,52 +120,83 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     assert before == after
 
 
-def test_possible_winners_keep_every_refresh_result(spark):
-    import random
+def made_up_docs(spark, loads):
+    """Snapshot documents of (load time, {area: weather time}), made up for the test."""
+    rows = []
+    for created, areas in loads:
+        for area, weather_time in areas.items():
+            body = {"CITYDATA": {"WEATHER_STTS": [{"WEATHER_TIME": weather_time, "TEMP": str(len(rows))}]}}
+            rows.append((len(rows), area, 200, json.dumps(body), created))
+    return spark.createDataFrame(rows, CITY_DOCS)
+
 
-    rng = random.Random(7)
+def test_refresh_stream_with_dense_loads_matches_the_simulation(spark, scratch_dir):
     base = dt.datetime(2026, 7, 1, 9, 50)
-    # Dense loads: several per run bucket, some exactly on run times, weather times going back and forth.
-    offsets = [0, 5, 14, 15, 16, 25, 44, 45, 46, 59, 60, 75, 100, 105, 135, 165, 200, 260]
-    times = ["2026-07-01 09:00", "2026-07-01 10:00", "2026-07-01 11:00", "2026-07-01 12:00", "bad"]
-    rows = []
-    for trial in range(25):
-        loads = sorted(rng.sample(offsets, 10))
-        for minute in loads:
-            created = base + dt.timedelta(minutes=minute, seconds=rng.choice([0, 0, 30]))
-            for area in ("a", "b"):
-                if rng.random() < 0.8:
-                    temp = Decimal(rng.randint(0, 999))
-                    rows.append((f"t{trial:02d}-{area}", created, rng.choice(times), temp))
-    cols = weather.INT_COLUMNS
-    full = [dict(zip(cols, [None] * len(cols)), area_name=a, created_at=c, weather_time=w, temp=t)
-            for a, c, w, t in rows]
-    best = spark.createDataFrame([tuple(r[c] for c in cols) for r in full], weather.schema_ddl(cols))
-    kept = best.select(*cols).transform(weather.possible_winners).toPandas()
-    everything = best.toPandas()
-    bucketed = best.select("created_at", weather.run_bucket(best["created_at"]).alias("b")).collect()
-    runs_all = weather.run_times(min(r[1] for r in rows), max(r[1] for r in rows))
-    assert all(r.b == min(t for t in runs_all if t >= r.created_at) for r in bucketed)
-    assert len(kept) < len(everything)
-
-    def fact_of(pdf, trial):
-        part = pdf[pdf["area_name"].str.startswith(trial)]
-        runs = weather.run_times(everything[everything["area_name"].str.startswith(trial)]["created_at"].min(),
-                                 everything[everything["area_name"].str.startswith(trial)]["created_at"].max())
-        out = weather.replay_refresh(part.reset_index(drop=True), runs)
-        return sorted((r.area_name, r.weather_time, str(r.snapshot_at), str(r.temp)) for r in out.itertuples())
-
-    for trial in sorted({a.split("-")[0] for a, *_ in rows}):
-        assert fact_of(kept, trial) == fact_of(everything, trial)
-
-
-def test_run_bucket_at_edges(spark):
-    cases = [
-        dt.datetime(2026, 7, 31, 23, 50), dt.datetime(2026, 7, 31, 23, 45), dt.datetime(2026, 7, 31, 23, 45, 0, 1),
-        dt.datetime(2026, 8, 1, 0, 0), dt.datetime(2026, 8, 1, 0, 15), dt.datetime(2026, 12, 31, 23, 59, 59),
+    # Several loads between two runs, one exactly on a run, and weather times that go back.
+    loads = [
+        (base, {"a": "2026-07-01 09:00", "b": "2026-07-01 09:30"}),
+        (base + dt.timedelta(minutes=5), {"a": "2026-07-01 08:00"}),
+        (base + dt.timedelta(minutes=25), {"a": "2026-07-01 10:00", "b": "2026-07-01 09:40"}),
+        (base + dt.timedelta(minutes=30), {"b": "2026-07-01 11:00"}),
+        (base + dt.timedelta(minutes=140), {"a": "2026-07-01 10:30", "c": "2026-07-01 12:00"}),
     ]
-    df = spark.createDataFrame([(c,) for c in cases], "created_at timestamp_ntz")
-    got = [r.b for r in df.select(weather.run_bucket(df["created_at"]).alias("b")).collect()]
-    runs = weather.run_times(min(cases), max(cases))
-    assert got == [min(t for t in runs if t >= c) for c in cases]
-    assert got[0] == dt.datetime(2026, 8, 1, 0, 15) and got[-1] == dt.datetime(2027, 1, 1, 0, 15)
+    lake = Lake(spark, scratch_dir)
+    docs = made_up_docs(spark, loads)
+    for batch in (docs.where(docs.fetched_at <= loads[2][0]), docs.where(docs.fetched_at > loads[2][0])):
+        city_streams.apply_weather_refresh_batch(lake, batch, "test")
+    rows = [{"area_name": a, "created_at": created, "weather_time": t} for created, areas in loads for a, t in areas.items()]
+    expected = simulate_refresh(rows, weather.run_times(loads[0][0], loads[-1][0]))
+    got = {r.area_name: (r.weather_time, r.snapshot_at) for r in city_streams.weather_fact(lake, "test").collect()}
+    assert got == {area: (r["weather_time"], r["snapshot_at"]) for area, r in expected.items()}
+
+
+def test_road_batches_count_once_and_checkpoints_stay_apart(spark, scratch_dir):
+    links = {"ROAD_TRAFFIC_STTS": {"ROAD_TRAFFIC_STTS": [{"ROAD_NM": "R", "LINK_ID": "1", "SPD": "10"}]}}
+    docs = spark.createDataFrame([(1, "a", 200, json.dumps({"CITYDATA": links}), dt.datetime(2026, 7, 1))], CITY_DOCS)
+    lake = Lake(spark, scratch_dir)
+    for batch_id in (0, 1, 1):
+        city_streams.apply_road_batch(lake, docs, batch_id, "first")
+    city_streams.apply_road_batch(lake, docs, 0, "second")
+    assert [r.total_link_cnt for r in city_streams.road_fact(lake, "first").collect()] == [2]
+    assert [r.total_link_cnt for r in city_streams.road_fact(lake, "second").collect()] == [1]
+
+
+def test_unfinished_step_is_not_read(spark, scratch_dir):
+    table = StepTable(Lake(spark, scratch_dir), "numbers", "test")
+    assert table.read() is None
+    table.write(spark.range(1), 0)
+    table.write(spark.range(2), 1)
+    os.remove(f"{table.root}/1/_SUCCESS")
+    assert table.read().count() == 1
+
+
+def test_rain_pick_is_recomputed_when_rows_move_to_another_district(spark, scratch_dir):
+    # Made-up readings: gauge 1 has three days in district 7; a correction moves its newest day to district 8.
+    def reading(load, day, district):
+        return (load, 1, dt.datetime(2026, 7, 10, load), "1", "gauge", str(district), "d", "1.0", f"2026-07-{day:02d} 10:00")
+
+    lake = Lake(spark, scratch_dir)
+    first = [reading(1, 1, 7), reading(2, 3, 7), reading(3, 9, 7)]
+    for batch in (first, [reading(4, 9, 8), reading(5, 1, 7)]):
+        days = rain.merge_rain_batch(lake, spark.createDataFrame(batch, RAIN_READINGS))
+        sensors.publish_rain_marts(lake, days)
+    picks = {r.gu_cd: r.data_clct_tm.day for r in lake.read("marts", "fact_rainfall").collect()}
+    assert picks == {7: 3, 8: 9}
+
+
+def test_published_layers_follow_the_last_source(spark):
+    small, large = data_dir("sf0.001"), data_dir("sf0.01")
+    publish.publish_layers(spark, small)
+    publish.publish_layers(spark, large)
+    assert spark.table("analytics.fact_market_ppl").count() == commerce.market_people(city.snapshots(spark, large)).count()
+    staged = {r.viewName for r in spark.sql("SHOW VIEWS IN raw_data").collect() if not r.isTemporary}
+    assert len(staged) == 8 and "stg_list_rainfall_service" in staged
+    assert spark.table("raw_data.stg_list_rainfall_service").count() == rain.staged_rainfall(spark, large).count()
+
+
+def test_commerce_fact_has_one_layout_for_batch_and_stream(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    lake = Lake.for_source(spark, source)
+    before = commerce.publish_market_people(spark, source).count()
+    city_streams.apply_snapshot_batch(lake, read_landed(spark, source, "city_docs"))
+    assert lake.read("marts", "fact_market_ppl").count() == before

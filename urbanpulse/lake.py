@@ -46,10 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
+    """The folder of all lakes, the same one in every application with the same settings."""
     root = spark.conf.get(LAKE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/urbanpulse-lake"
+    # The context's own checkpoint folder is a new one for each application.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return shared.rstrip("/") + "/urbanpulse-lake"
 
 
 def source_namespace(source_dir: str) -> str:
@@ -94,3 +97,35 @@ class Lake:
 
     def exists(self, layer: str, name: str) -> bool:
         return self.read(layer, name) is not None
+
+
+class StepTable:
+    """A table that every step of a job replaces as a whole.
+
+    Each step writes a folder of its own, from the newest complete one of an
+    earlier step.  A step that stops half-way loses nothing, and a repeated
+    step gives the same table.  ``owner`` (a stream's checkpoint folder, or
+    one replay) keeps the steps of different jobs apart.
+    """
+
+    def __init__(self, lake: Lake, name: str, owner: str, schema: StructType | str | None = None):
+        self.spark, self.schema = lake.spark, schema
+        self.root = lake.path("steps", f"{name}/{hashlib.sha1(owner.encode()).hexdigest()[:12]}")
+
+    def complete_steps(self) -> list[int]:
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done)
+        return [int(status.getPath().getParent().getName()) for status in found or []]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table after the newest step, or the newest one below ``before``; None when there is none."""
+        steps = [step for step in self.complete_steps() if before is None or step < before]
+        return self._table(max(steps)) if steps else None
+
+    def write(self, df: DataFrame, step: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/{step}")
+        return self._table(step)
+
+    def _table(self, step: int) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.root}/{step}")

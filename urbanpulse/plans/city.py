@@ -8,6 +8,8 @@ The models of the other city modules read the accepted snapshots.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,22 @@ def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
     return snapshot_log(lake)
 
 
-def snapshot_log(lake: Lake, since=None) -> DataFrame:
-    """The persisted snapshot log; with ``since``, only load days from that day on are read."""
+def stored_log(lake: Lake) -> DataFrame:
+    """The persisted snapshot log with its partition column, the load day."""
     log = lake.read("raw", SNAPSHOT_TABLE, SNAPSHOT_LOG_STORED)
-    if log is None:
-        return lake.spark.createDataFrame([], SNAPSHOT_LOG)
-    if since is not None:
-        log = log.where(F.col("load_date") >= F.to_date(ntz_literal(since)))
-    return log.select(*SNAPSHOT_LOG.fieldNames())
+    return lake.spark.createDataFrame([], SNAPSHOT_LOG_STORED) if log is None else log
+
+
+def snapshot_log(lake: Lake) -> DataFrame:
+    return stored_log(lake).select(*SNAPSHOT_LOG.fieldNames())
+
+
+def log_between(log: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Snapshots of a stored log loaded from ``since`` to ``until``; only those load days are read."""
+    return log.where(
+        F.col("load_date").between(since.date(), until.date())
+        & F.col("created_at").between(ntz_literal(since), ntz_literal(until))
+    ).select(*SNAPSHOT_LOG.fieldNames())
 
 
 # -------------------------------------------------------------- area board

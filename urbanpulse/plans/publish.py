@@ -3,10 +3,10 @@
 Models live in three layers, each a catalog database: ``raw_data`` for
 staging, ``intermediate`` and ``analytics`` for marts.  Table and incremental
 models are written as Parquet under the lake and registered as external
-tables of their layer.  View models are registered as temporary views under
-their model name, so they are recomputed from the published tables on every
-read, as views are; Spark can only store views defined by SQL text in a
-catalog.  Ephemeral models are not exposed.
+tables of their layer.  View models are catalog views over stored tables: the
+rain staging view filters the keyed table, and the other view models, which
+parse JSON or text, are stored and read through their view, so readers do not
+parse again.  Ephemeral models are not exposed.
 """
 
 from __future__ import annotations
@@ -51,26 +51,32 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     _ensure_schemas(spark)
     listing: list[tuple] = []
 
-    rain_table = rain.upsert_rain(lake, read_landed(spark, source_dir, "rain_readings"))
+    rain.upsert_rain(lake, read_landed(spark, source_dir, "rain_readings"))
     air_table = air.upsert_air(lake, read_landed(spark, source_dir, "air_readings"))
     append_snapshots(lake, read_landed(spark, source_dir, "city_docs"))
     snaps = snapshot_log(lake)
-    text = quarter.load_market_quarter(spark, source_dir)
+    text = quarter.replace_quarterly_table(spark, source_dir).drop(*quarter.ROW_PLACE)
 
     def table(layer: str, name: str, build: Callable[[], DataFrame], kind: str = "table") -> DataFrame:
         path = _publish_table(lake, layer, name, build())
         listing.append((layer, LAYER_SCHEMAS[layer], name, kind, path))
         return spark.read.table(f"`{LAYER_SCHEMAS[layer]}`.`{name}`")
 
-    def view(layer: str, name: str, df: DataFrame) -> DataFrame:
-        df.createOrReplaceTempView(name)
-        listing.append((layer, LAYER_SCHEMAS[layer], name, "view", None))
-        return df
+    def view(layer: str, name: str, model: DataFrame | str) -> DataFrame:
+        """Publish SQL text as a view, or a model by storing it with a view over its table."""
+        qualified, path = f"`{LAYER_SCHEMAS[layer]}`.`{name}`", None
+        if not isinstance(model, str):
+            path = lake.path(layer, name)
+            model.write.mode("overwrite").parquet(path)
+            model = f"SELECT * FROM parquet.`{path}`"
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {model}")
+        listing.append((layer, LAYER_SCHEMAS[layer], name, "view", path))
+        return spark.read.table(qualified)
 
     # staging views
     stg_air = view("staging", "stg_daily_air_quality", air.stg_daily_air_quality(air_table))
-    stg_rain = view("staging", "stg_list_rainfall_service", rain.stg_rainfall(rain_table))
-    as_of = weather.default_as_of(snaps)
+    stg_rain = view("staging", "stg_list_rainfall_service", rain.staging_view_sql(lake))
+    as_of = weather.newest_load(snaps)
     stg_weather = view("staging", "stg_realtime_city_weather", weather.stg_city_weather(snaps, as_of))
     stg_road = view("staging", "stg_traffic_road", traffic.stg_traffic_road(snaps))
     stg_parking = view("staging", "stg_traffic_parking_realtime", parking.stg_parking(snaps))

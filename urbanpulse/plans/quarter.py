@@ -12,9 +12,10 @@ holds the quarter's total and the total has no column of its own;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from urbanpulse.functions.parsing import round_to_integral
 from urbanpulse.lake import Lake
@@ -28,6 +29,8 @@ from urbanpulse.sources.records import json_records
 INTEGER_CODES = {"stdr_yyqu_cd", "trdar_cd"}
 DROPPED_CODES = ["trdar_se_cd", "svc_induty_cd"]
 TOP_AREAS = 10
+# Where a row stands in its extract; stored beside the text columns, since files keep no order.
+ROW_PLACE = ["extract_id", "start_index", "pos"]
 
 
 class NothingToLoad(RuntimeError):
@@ -36,17 +39,18 @@ class NothingToLoad(RuntimeError):
 
 # ---------------------------------------------------------------- ingestion
 
-def assemble(pages: DataFrame, ordered: bool = True) -> DataFrame:
+def assemble(pages: DataFrame, ordered: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """The all-text quarterly table from the contributing pages.
 
     Columns are the first row's keys in its order, all text.  ``ordered``
     sorts rows by extract, range and position, the table's published order;
-    models that do not depend on order skip the sort.
+    models that do not depend on order skip the sort.  ``keep`` adds columns
+    of ``ROW_PLACE`` in front.
     """
     good = quarter_pages.contributing_pages(pages)
     table = json_records(
         good, "body", f"{quarter_pages.SERVICE}.row", ["extract_id", "start_index"],
-        parsed="doc", ordered=ordered,
+        parsed="doc", ordered=ordered, keep=keep,
     )
     if table is None:
         raise NothingToLoad("no quarterly page contributed any row")
@@ -147,12 +151,8 @@ def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, source_dir, "quarter_pages")
 
 
-def text_schema(columns: list[str]) -> StructType:
-    return StructType([StructField(c, StringType()) for c in columns])
-
-
-def load_market_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the all-text quarterly table from the contributing pages.
+def replace_quarterly_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the stored quarterly table, staged first; returns it with ``ROW_PLACE``, in no order.
 
     Skipped pages are logged to a side table; with no contributing page the
     job fails before anything is replaced.
@@ -162,16 +162,17 @@ def load_market_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     quarter_pages.page_log(pages).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         lake.path("raw", "market_quarter_skipped_pages")
     )
-    table = assemble(pages)
+    table = assemble(pages, ordered=False, keep=ROW_PLACE)
     return replace_table(
-        spark,
-        table,
-        lake.path("raw", "market_quarter_info"),
-        lake.path("staging", "market_quarter_info_next"),
-        text_schema(table.columns),
+        spark, table, lake.path("raw", "market_quarter_info"), lake.path("staging", "market_quarter_info_next")
     )
 
 
+def load_market_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the all-text quarterly table and return its rows by extract, range and position."""
+    return replace_quarterly_table(spark, source_dir).orderBy(*ROW_PLACE).drop(*ROW_PLACE)
+
+
 def quarterly_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return assemble(_pages(spark, source_dir))
 
@@ -187,7 +188,7 @@ def intermediate_market_quarter(spark: SparkSession, source_dir: str) -> DataFra
 def market_quarter_marts(spark: SparkSession, source_dir: str, corrected: bool = False) -> DataFrame:
     """Load, then publish dim_market_quarter and fact_market_quarter as tables."""
     lake = Lake.for_source(spark, source_dir)
-    text = load_market_quarter(spark, source_dir)
+    text = replace_quarterly_table(spark, source_dir).drop(*ROW_PLACE)
     int_df = int_market_quarter(stg_market_quarter(text))
     dim_market_quarter(int_df).write.mode("overwrite").parquet(lake.path("marts", "dim_market_quarter"))
     name = "fact_market_quarter_corrected" if corrected else "fact_market_quarter"

@@ -106,8 +106,9 @@ def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days
 
     Every district's pick before the batch is at or after the oldest picked
     minute, and a batch only adds rows on the days it touched, so those
-    partitions hold every new pick.  If a district then has no rows in scope
-    (its rows moved to another district), the pick is recomputed over the
+    partitions hold every new pick.  A correction can move a district's rows
+    to another one: if a district then has no rows in scope, or only on a
+    touched day before the days read in full, the pick is recomputed over the
     whole table.
     """
     stored = lake.read("raw", "list_rainfall_service", RAIN_TABLE_STORED)
@@ -124,7 +125,8 @@ def refreshed_district_pick(lake: Lake, previous: DataFrame | None, touched_days
     before = previous.select("gu_cd").distinct()
     after = picked.select(F.col("gu_cd").alias("_gu_cd"))
     lost = before.join(after, before["gu_cd"].eqNullSafe(after["_gu_cd"]), "left_anti")
-    if lost.limit(1).count() == 0:
+    outside = picked.where(F.to_date("data_clct_tm") < F.lit(oldest))
+    if lost.isEmpty() and outside.isEmpty():
         return picked
     picked.unpersist()
     return int_rainfall(whole)
@@ -145,6 +147,13 @@ def stg_rainfall(table: DataFrame) -> DataFrame:
     )
 
 
+def staging_view_sql(lake: Lake) -> str:
+    """``stg_rainfall`` over the persisted keyed table, as text for a catalog view."""
+    columns = ", ".join(RAIN_TABLE.fieldNames())
+    table = lake.path("raw", "list_rainfall_service")
+    return f"SELECT {columns} FROM parquet.`{table}` WHERE rf_cd IS NOT NULL AND data_clct_tm IS NOT NULL"
+
+
 def district_pick_order(corrected: bool = False) -> list[F.Column]:
     """Newest minute, then the highest amount, then the lowest gauge code."""
     amount = F.col("rn_10m").desc_nulls_last() if corrected else F.col("rn_10m").desc_nulls_first()

@@ -15,18 +15,17 @@ all snapshots, independent of runs and marks.
 from __future__ import annotations
 
 import datetime as dt
-import sys
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
+from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.joins import lookup_join
-from urbanpulse.operators.keyed import delete_insert
+from urbanpulse.operators.keyed import delete_insert, touched_values
 from urbanpulse.operators.ranking import top_per_group
-from urbanpulse.plans.city import snapshots
+from urbanpulse.plans.city import append_snapshots, log_between, snapshots, stored_log
 from urbanpulse.schemas import WEATHER_SECTION
 from urbanpulse.sources.raw import read_landed
 
@@ -67,9 +66,9 @@ def weather_elements(snaps: DataFrame) -> DataFrame:
     return parsed.select("area_name", "created_at", *typed)
 
 
-def default_as_of(snaps: DataFrame):
-    """The newest load time among the snapshots (one scalar)."""
-    return snaps.agg(F.max("created_at")).first()[0]
+def newest_load(rows: DataFrame) -> dt.datetime | None:
+    """The newest load time among the rows."""
+    return rows.agg(F.max("created_at")).first()[0]
 
 
 def stg_city_weather(snaps: DataFrame, as_of) -> DataFrame:
@@ -130,122 +129,38 @@ def run_times(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return times
 
 
-def replay_refresh(best: pd.DataFrame, runs: list[dt.datetime]) -> pd.DataFrame:
-    """Walk the refresh runs in order over per-(area, load time) best rows.
+def run_refreshes(lake: Lake, owner: str, first: dt.datetime, last: dt.datetime) -> DataFrame | None:
+    """Every half-hourly refresh that loads from ``first`` to ``last`` call for; returns the fact after them.
 
-    ``best`` holds, for every area and load time, that load's winning weather
-    row.  A run's per-area winner is the best of those rows inside its window,
-    so the walk only ever touches this compact table.
+    The weather elements of the period are staged once, in load order.  A run
+    reads the last two hours of them and replaces rows by area in both stored
+    tables.  A run that no load past the intermediate table's mark can reach
+    would change neither table, so it is skipped.
     """
-    best = best.sort_values("created_at", kind="stable").reset_index(drop=True)
-    loads = best["created_at"].to_numpy()
-    int_rows: dict | None = None
-    fact_rows: dict | None = None
-    for t in runs:
-        t64 = pd.Timestamp(t).to_datetime64()
-        lo = (pd.Timestamp(t) - LOOKBACK).to_datetime64()
-        window = best.iloc[loads.searchsorted(lo, "left"): loads.searchsorted(t64, "right")]
-        if int_rows is not None:
-            if not int_rows:
-                window = window.iloc[0:0]
-            else:
-                mark = max(r["created_at"] for r in int_rows.values())
-                window = window[window["created_at"] > mark]
-        nxt = dict(int_rows or {})
-        if len(window):
-            ranked = window.sort_values(["weather_time", "created_at"], ascending=False, kind="stable")
-            for _, row in ranked.drop_duplicates("area_name").iterrows():
-                nxt[row["area_name"]] = row
-        int_rows = nxt
-
-        if fact_rows is None:
-            candidates = list(int_rows.values())
-        elif not fact_rows:
-            candidates = []
-        else:
-            mark = max(r["weather_time"] for r in fact_rows.values())
-            candidates = [r for r in int_rows.values() if r["weather_time"] > mark]
-        nxt_fact = dict(fact_rows or {})
-        for row in candidates:
-            stamped = row.drop(labels=["created_at"]).copy()
-            stamped["snapshot_at"] = pd.Timestamp(t)
-            nxt_fact[row["area_name"]] = stamped
-        fact_rows = nxt_fact
-    if not fact_rows:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in FACT_COLUMNS})
-    return pd.DataFrame(list(fact_rows.values()))[FACT_COLUMNS]
-
-
-def run_bucket(c: Column) -> Column:
-    """The first refresh run (minute 15 or 45) at or after ``c``, as ``timestamp_ntz``."""
-    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-    q15 = hour + F.expr("INTERVAL 15 MINUTES")
-    q45 = hour + F.expr("INTERVAL 45 MINUTES")
-    return F.when(c <= q15, q15).when(c <= q45, q45).otherwise(hour + F.expr("INTERVAL 75 MINUTES"))
-
-
-def possible_winners(best: DataFrame, bucket: str | None = None) -> DataFrame:
-    """The per-(area, load time) rows that some refresh run could still pick.
-
-    Every run window that holds a load also holds each later load of the
-    same area up to the next run time: it is inside the lookback and past the
-    mark whenever the earlier load is.  Such a later load wins unless the
-    earlier one's weather time is strictly greater.  So within each area and
-    run bucket only loads whose weather time beats every later load of the
-    bucket are kept; normally that is one row per area and run.
-
-    ``bucket`` names a column of ``best`` that already holds
-    ``run_bucket(created_at)`` (rows clustered on it need no new shuffle).
-    """
-    if bucket is None:
-        bucket = "_bucket"
-        best = best.withColumn(bucket, run_bucket(F.col("created_at")))
-    later = Window.partitionBy("area_name", bucket).orderBy(F.col("created_at").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        best.withColumn("_later", F.max("weather_time").over(later))
-        .where(F.col("_later").isNull() | (F.col("weather_time") > F.col("_later")))
-        .drop(bucket, "_later")
-    )
-
-
-def refresh_history(snaps: DataFrame) -> DataFrame:
-    """The weather fact after every half-hourly run over the whole period.
-
-    Spark reduces the snapshots to one best row per (area, load time), then
-    to the rows some run could pick (``possible_winners``): about one per area
-    and run, so the walked table is set by the period and the areas, not by
-    how many loads there are.  One Arrow-batched task then walks the runs in
-    order, since both high-water marks couple every area to every earlier run.
-    """
-    bounds = snaps.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return snaps.sparkSession.createDataFrame([], schema_ddl(FACT_COLUMNS))
-    runs = run_times(bounds["lo"], bounds["hi"])
-    rows = with_precipitation_mm(weather_elements(snaps).where(F.col("weather_time").isNotNull()))
-    payload = [c for c in INT_COLUMNS if c not in ("area_name", "created_at")]
-    # One shuffle on (area, run bucket) serves both the per-load pick and the winner filter.
-    best = (
-        rows.withColumn("_bucket", run_bucket(F.col("created_at")))
-        .repartition("area_name", "_bucket")
-        .groupBy("area_name", "_bucket", "created_at")
-        .agg(F.max(F.struct(*[F.col(c) for c in ["weather_time"] + TIE_BREAK])).alias("_b"))
-        .select("area_name", "_bucket", "created_at", *[F.col(f"_b.{c}").alias(c) for c in payload])
-    )
-    candidates = possible_winners(best, "_bucket").select(*INT_COLUMNS)
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        return replay_refresh(pdf.drop(columns=["_all"]), runs)
-
-    # Ship the walk with its helpers, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    return (
-        candidates.withColumn("_all", F.lit(0))
-        .groupBy("_all")
-        .applyInPandas(walk, schema_ddl(FACT_COLUMNS))
-    )
+    staged = StepTable(lake, "stg_city_weather", owner)
+    current = StepTable(lake, "int_city_weather", owner, schema_ddl(INT_COLUMNS))
+    fact = StepTable(lake, "fact_city_weather", owner, schema_ddl(FACT_COLUMNS))
+    runs = run_times(first, last)
+    elements = weather_elements(log_between(stored_log(lake), first - LOOKBACK, last)).where("weather_time IS NOT NULL")
+    elements = staged.write(elements.sort("created_at"), step_of(runs[0]))
+    # Load times follow the polling schedule: their number is set by the period, not by the data.
+    loads = touched_values(elements, "created_at")
+    previous, previous_fact = current.read(before=step_of(runs[0])), fact.read(before=step_of(runs[0]))
+    mark = None if previous is None else newest_load(previous)
+    for as_of in runs:
+        since = as_of - LOOKBACK
+        if previous is not None and (mark is None or not any(since <= t <= as_of and t > mark for t in loads)):
+            continue
+        stg = elements.where(F.col("created_at").between(ntz_literal(since), ntz_literal(as_of)))
+        previous = current.write(int_city_weather(stg, previous).coalesce(1), step_of(as_of))
+        previous_fact = fact.write(fact_city_weather(previous, as_of, previous_fact).coalesce(1), step_of(as_of))
+        mark = newest_load(previous)
+    return previous_fact
+
+
+def step_of(as_of: dt.datetime) -> int:
+    """Runs in time order, as whole numbers."""
+    return int(as_of.strftime("%Y%m%d%H%M"))
 
 
 def weather_latest_corrected(snaps: DataFrame) -> DataFrame:
@@ -311,22 +226,28 @@ def with_area_and_wind(fact: DataFrame, areas: DataFrame, winds: DataFrame) -> D
 
 def staged_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = snapshots(spark, source_dir)
-    return stg_city_weather(snaps, default_as_of(snaps)).select(*STG_COLUMNS)
+    return stg_city_weather(snaps, newest_load(snaps)).select(*STG_COLUMNS)
 
 
 def current_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = snapshots(spark, source_dir)
-    return int_city_weather(stg_city_weather(snaps, default_as_of(snaps)))
+    return int_city_weather(stg_city_weather(snaps, newest_load(snaps)))
 
 
 def weather_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = snapshots(spark, source_dir)
-    as_of = default_as_of(snaps)
+    as_of = newest_load(snaps)
     return fact_city_weather(int_city_weather(stg_city_weather(snaps, as_of)), as_of)
 
 
 def refresh_city_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh_history(snapshots(spark, source_dir))
+    """The weather fact after every half-hourly run over the whole period, from empty tables."""
+    lake = Lake.for_source(spark, source_dir)
+    docs = read_landed(spark, source_dir, "city_docs")
+    append_snapshots(lake, docs)
+    bounds = snapshots(spark, source_dir).agg(F.min("created_at"), F.max("created_at")).first()
+    fact = None if bounds[0] is None else run_refreshes(lake, f"replay-{uuid.uuid4().hex}", *bounds)
+    return spark.createDataFrame([], schema_ddl(FACT_COLUMNS)) if fact is None else fact
 
 
 def city_weather_corrected(spark: SparkSession, source_dir: str) -> DataFrame:

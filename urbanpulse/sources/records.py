@@ -95,11 +95,13 @@ def json_records(
     where: Callable[[Column], Column] | None = None,
     parsed: str | None = None,
     ordered: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame | None:
     """Records at ``path`` of every document as a text table (see the module docstring).
 
     ``order`` names columns that identify and order the documents; with
     ``ordered`` the records come out in that order, then by position.
+    ``keep`` names columns among ``order`` and ``pos`` to return before the keys.
     Returns None when no document holds a record.
     """
     rows = explode_records(docs, body, path, keep=order, where=where, parsed=parsed)
@@ -108,4 +110,4 @@ def json_records(
         return None
     if ordered:
         rows = rows.orderBy(*order, "pos")
-    return record_columns(rows, keys, rename=rename)
+    return record_columns(rows, keys, keep, rename)

@@ -6,12 +6,12 @@ job keeps its state in a persisted table and merges each micro-batch into it:
 
 * the snapshot log and the two commerce facts append only runs they do not
   hold yet, so a replayed batch appends nothing twice;
-* the road congestion fact merges per-road partial aggregates and records the
-  id of the last batch it applied, so a replayed batch is skipped;
-* the newest-reading weather table keeps the better of stored and new rows
-  per area, which is order-independent and idempotent;
-* the published weather refresh applies its two high-water marks per batch,
-  exactly as the half-hourly job does per run.
+* the road congestion fact merges per-road partial aggregates, and the
+  newest-reading weather table keeps the better of stored and new rows per
+  area; each batch starts from the table the batch before it left, so a
+  replayed batch counts nothing twice;
+* the published weather refresh makes the same half-hourly runs as the batch
+  job, as far as a batch's loads call for them.
 """
 
 from __future__ import annotations
@@ -22,12 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions.bands import flow_status
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, ntz_literal, parse_minute
-from urbanpulse.lake import Lake
-from urbanpulse.operators.joins import broadcast_if_small
-from urbanpulse.operators.keyed import materialize, touched_values
+from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans import commerce, traffic, weather
-from urbanpulse.plans.city import append_snapshots, snapshot_log
+from urbanpulse.plans.city import append_snapshots
 from urbanpulse.schemas import CITY_DOCS
 from urbanpulse.sources.responses import accepted_snapshots
 from urbanpulse.streaming.sensors import _start
@@ -45,27 +43,24 @@ def _doc_stream(spark: SparkSession, landing: str, max_files: int | None) -> Dat
     return reader.parquet(landing)
 
 
-def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str, time_col: str) -> None:
-    """Append rows whose run time the table does not hold yet."""
-    rows = rows.withColumn("load_date", F.to_date(time_col))
-    dates = touched_values(rows, "load_date")
-    if not dates:
+def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str) -> None:
+    """Append rows whose load time the table does not hold yet."""
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
         return
     existing = lake.read("marts", table)
     if existing is not None:
-        # run times already in the touched days, one column of the pruned partitions
-        present = existing.where(F.col("load_date").isin(dates)).select(time_col).distinct()
-        rows = rows.join(broadcast_if_small(present), time_col, "left_anti")
-    rows.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(
-        lake.path("marts", table)
-    )
+        # one column of the row groups that can hold the batch's load times
+        present = existing.where(F.col("loaded_at").between(ntz_literal(first), ntz_literal(last)))
+        rows = rows.join(present.select("loaded_at").distinct(), "loaded_at", "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(lake.path("marts", table))
 
 
 def apply_snapshot_batch(lake: Lake, docs: DataFrame) -> None:
     """Append the batch's accepted runs to the commerce facts, then to the snapshot log."""
     snaps = accepted_snapshots(docs)
-    _append_unseen_runs(lake, commerce.market_people(snaps), PEOPLE_FACT, "loaded_at")
-    _append_unseen_runs(lake, commerce.market_store(snaps), STORE_FACT, "loaded_at")
+    _append_unseen_runs(lake, commerce.market_people(snaps), PEOPLE_FACT)
+    _append_unseen_runs(lake, commerce.market_store(snaps), STORE_FACT)
     append_snapshots(lake, docs)
 
 
@@ -89,8 +84,8 @@ def road_partials(snaps: DataFrame) -> DataFrame:
     )
 
 
-def merge_road_partials(stored: DataFrame | None, batch: DataFrame, batch_id: int) -> DataFrame:
-    parts = batch if stored is None else batch.unionByName(stored.drop("traffic_flow_status", "_batch_id"))
+def merge_road_partials(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    parts = batch if stored is None else batch.unionByName(stored.drop("traffic_flow_status"))
     merged = parts.groupBy("road_name").agg(
         F.max("congestion_score").alias("congestion_score"),
         F.min("min_speed_kmh").alias("min_speed_kmh"),
@@ -100,80 +95,71 @@ def merge_road_partials(stored: DataFrame | None, batch: DataFrame, batch_id: in
     return merged.select(
         "road_name", "congestion_score", "min_speed_kmh",
         flow_status(F.col("congestion_score")).alias("traffic_flow_status"),
-        "congested_link_cnt", "total_link_cnt", F.lit(batch_id).cast("long").alias("_batch_id"),
+        "congested_link_cnt", "total_link_cnt",
     )
 
 
-def apply_road_batch(lake: Lake, docs: DataFrame, batch_id: int) -> None:
-    stored = lake.read("marts", ROAD_FACT)
-    if stored is not None:
-        last = stored.agg(F.max("_batch_id")).first()[0]
-        if last is not None and last >= batch_id:
-            return
-    merged = merge_road_partials(stored, road_partials(accepted_snapshots(docs)), batch_id)
-    materialize(merged).write.mode("overwrite").parquet(lake.path("marts", ROAD_FACT))
+def apply_road_batch(lake: Lake, docs: DataFrame, batch_id: int, owner: str) -> None:
+    table = StepTable(lake, ROAD_FACT, owner)
+    table.write(merge_road_partials(table.read(before=batch_id), road_partials(accepted_snapshots(docs))), batch_id)
 
 
-def road_fact(lake: Lake) -> DataFrame | None:
-    stored = lake.read("marts", ROAD_FACT)
-    return None if stored is None else stored.drop("_batch_id")
+def road_fact(lake: Lake, owner: str) -> DataFrame | None:
+    """The road fact that the stream with checkpoint folder ``owner`` keeps."""
+    return StepTable(lake, ROAD_FACT, owner).read()
 
 
 def road_congestion_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_road_batch(lake, batch, batch_id)
+        apply_road_batch(lake, batch, batch_id, checkpoint)
 
     return _start(_doc_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now, processing_time)
 
 
-def apply_weather_latest_batch(lake: Lake, docs: DataFrame) -> None:
+def apply_weather_latest_batch(lake: Lake, docs: DataFrame, batch_id: int, owner: str) -> None:
     """Keep the newest reading per area over the stored rows and the batch."""
+    table = StepTable(lake, WEATHER_LATEST, owner, weather.schema_ddl(weather.INT_COLUMNS))
     fresh = weather.weather_latest_corrected(accepted_snapshots(docs))
-    stored = lake.read("marts", WEATHER_LATEST, weather.schema_ddl(weather.INT_COLUMNS))
+    stored = table.read(before=batch_id)
     rows = fresh if stored is None else fresh.unionByName(stored)
     parsed = rows.withColumn("_wt", parse_minute("weather_time", PADDED_MINUTE_PATTERN))
     order = [F.col("_wt").desc(), F.col("created_at").desc()] + [
         F.col(c).desc_nulls_last() for c in weather.TIE_BREAK
     ]
-    best = top_per_group(parsed, ["area_name"], order).select(*weather.INT_COLUMNS)
-    materialize(best).write.mode("overwrite").parquet(lake.path("marts", WEATHER_LATEST))
+    table.write(top_per_group(parsed, ["area_name"], order).select(*weather.INT_COLUMNS), batch_id)
+
+
+def latest_weather(lake: Lake, owner: str) -> DataFrame | None:
+    return StepTable(lake, WEATHER_LATEST, owner, weather.schema_ddl(weather.INT_COLUMNS)).read()
 
 
 def weather_latest_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_weather_latest_batch(lake, batch)
+        apply_weather_latest_batch(lake, batch, batch_id, checkpoint)
 
     return _start(_doc_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now, processing_time)
 
 
-def apply_weather_refresh_batch(lake: Lake, docs: DataFrame) -> None:
-    """One refresh run per batch, at the batch's newest accepted load time."""
+def apply_weather_refresh_batch(lake: Lake, docs: DataFrame, owner: str) -> None:
+    """Append the batch to the snapshot log, then make each half-hourly refresh its loads call for."""
     append_snapshots(lake, docs)
-    as_of = accepted_snapshots(docs).agg(F.max("created_at")).first()[0]
-    if as_of is None:
-        return
-    since = as_of - weather.LOOKBACK
-    log = snapshot_log(lake, since).where(F.col("created_at") <= ntz_literal(as_of))
-    stg = weather.stg_city_weather(log, as_of)
-    int_schema = weather.schema_ddl(weather.INT_COLUMNS)
-    fact_schema = weather.schema_ddl(weather.FACT_COLUMNS)
-    previous_int = lake.read("intermediate", "int_city_weather", int_schema)
-    next_int = materialize(weather.int_city_weather(stg, previous_int))
-    next_int.write.mode("overwrite").parquet(lake.path("intermediate", "int_city_weather"))
-    next_int = lake.read("intermediate", "int_city_weather", int_schema)
-    previous_fact = lake.read("marts", "fact_city_weather", fact_schema)
-    next_fact = materialize(weather.fact_city_weather(next_int, as_of, previous_fact))
-    next_fact.write.mode("overwrite").parquet(lake.path("marts", "fact_city_weather"))
+    first, last = accepted_snapshots(docs).agg(F.min("created_at"), F.max("created_at")).first()
+    if first is not None:
+        weather.run_refreshes(lake, owner, first, last)
+
+
+def weather_fact(lake: Lake, owner: str) -> DataFrame | None:
+    return StepTable(lake, "fact_city_weather", owner, weather.schema_ddl(weather.FACT_COLUMNS)).read()
 
 
 def weather_refresh_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_weather_refresh_batch(lake, batch)
+        apply_weather_refresh_batch(lake, batch, checkpoint)
 
     return _start(_doc_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now, processing_time)
