@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck
 from urbanpulse.plans import (
     air, air_sql, audit, audit_sql, city, city_sql, commerce, parking, quarter, quarter_sql,
-    rain, rain_sql, seeds, traffic, weather, weather_sql,
+    rain, rain_sql, runs, seeds, traffic, weather, weather_sql,
 )
 
 PAIRS = [
@@ -74,6 +74,11 @@ PAIRS = [
     (weather.area_weather_daily, weather_sql.AREA_WEATHER_DAILY_SQL),
     (commerce.commerce_level_hourly, city_sql.COMMERCE_LEVEL_HOURLY_SQL),
     (traffic.road_congestion_hourly, city_sql.ROAD_CONGESTION_HOURLY_SQL),
+    (traffic.road_link_delay, city_sql.ROAD_LINK_DELAY_SQL),
+    (rain.gauge_rain_events, rain_sql.GAUGE_RAIN_EVENTS_SQL),
+    (commerce.store_payments_in_rain, city_sql.STORE_PAYMENTS_IN_RAIN_SQL),
+    (quarter.quarter_sales_profile, quarter_sql.QUARTER_SALES_PROFILE_SQL),
+    (runs.missed_feed_runs, audit_sql.MISSED_FEED_RUNS_SQL),
 ]
 
 

@@ -1,6 +1,6 @@
 """Expected results in SQL for the audit, seed and archive queries (DuckDB dialect)."""
 
-from urbanpulse.plans.city_sql import SNAPSHOT_REASON_SQL
+from urbanpulse.plans.city_sql import ACCEPTED_SNAPSHOTS_SQL, SNAPSHOT_REASON_SQL
 from urbanpulse.plans.rain_sql import MINUTE_RE, _part
 
 RAIN_BAD_TIME_SQL = f"""(NOT regexp_matches(coalesce(data_clct_tm, ''), '{MINUTE_RE}')
@@ -68,3 +68,26 @@ FROM (SELECT *, {SNAPSHOT_REASON_SQL} AS reason FROM city_docs)
 WHERE reason IS NULL
 GROUP BY 1
 """
+
+
+def _missed(feed: str, loads: str, first: str, step: str, width: str, paused: str = "false") -> str:
+    """Stretches of scheduled runs without a load, from a full calendar of runs."""
+    return f"""
+SELECT '{feed}' AS feed, min(run) AS first_run, max(run) AS last_run, count(*) AS missed_runs FROM (
+  SELECT run, pos - row_number() OVER (ORDER BY run) AS stretch FROM (
+    SELECT run, row_number() OVER (ORDER BY run) AS pos, delivered,
+           min(CASE WHEN delivered THEN run END) OVER () AS first_ok, max(CASE WHEN delivered THEN run END) OVER () AS last_ok
+    FROM (
+      SELECT run, run IN (SELECT time_bucket(INTERVAL '{width}', loaded_at, TIMESTAMP '{first}') FROM ({loads})) AS delivered
+      FROM range(TIMESTAMP '{first}', TIMESTAMP '2026-12-01', INTERVAL '{step}') r(run)
+      WHERE NOT ({paused})
+    )
+  ) WHERE NOT delivered AND run BETWEEN first_ok AND last_ok
+) GROUP BY stretch"""
+
+
+MISSED_FEED_RUNS_SQL = "\nUNION ALL\n".join([
+    _missed("rain", "SELECT loaded_at FROM rain_readings", "2026-01-01 00:00:00", "10 minutes", "10 minutes", "hour(run) = 21"),
+    _missed("air", "SELECT loaded_at FROM air_readings", "2026-01-01 10:00:00", "1 day", "1 day"),
+    _missed("city", f"SELECT created_at AS loaded_at FROM ({ACCEPTED_SNAPSHOTS_SQL})", "2026-01-01 00:00:00", "30 minutes", "30 minutes"),
+])

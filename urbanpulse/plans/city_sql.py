@@ -272,3 +272,48 @@ FROM ({PARKING_OBSERVATIONS_SQL})
 WHERE available_spaces IS NOT NULL
 GROUP BY parking_name, parking_code, CAST(created_at AS DATE)
 """
+
+ROAD_LINK_DELAY_SQL = f"""
+WITH kept AS (SELECT * FROM ({ROAD_LINKS_SQL}) WHERE link_id IS NOT NULL AND speed_kmh > 0),
+observed AS (SELECT link_id, created_at, min(speed_kmh) AS speed FROM kept GROUP BY ALL),
+links AS (
+  SELECT link_id, min(road_name) AS road_name, max(distance_m) AS length_m FROM kept GROUP BY link_id
+),
+free AS (
+  SELECT link_id, count(*) AS observations, list_sort(list(speed))[CAST((85 * count(*) + 99) // 100 AS INTEGER)] AS free_flow_kmh
+  FROM observed GROUP BY link_id
+)
+SELECT link_id, road_name, length_m, observations, free_flow_kmh,
+       avg(CASE WHEN length_m IS NULL THEN NULL WHEN speed > free_flow_kmh THEN 0
+                ELSE 3.6 * CAST(length_m AS DOUBLE) * (1 / CAST(speed AS DOUBLE) - 1 / CAST(free_flow_kmh AS DOUBLE)) END) AS mean_delay_s
+FROM observed JOIN links USING (link_id) JOIN free USING (link_id)
+GROUP BY ALL
+"""
+
+STORE_PAYMENTS_IN_RAIN_SQL = f"""
+WITH newest AS (
+  SELECT area_name, body, json_extract(body, '$.CITYDATA.WEATHER_STTS[0]') AS w FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_name, fetched_at ORDER BY doc_id DESC) AS pos FROM city_docs
+    WHERE fetched_at NOT IN (SELECT fetched_at FROM ({TRIAGE_CITY_DOCS_SQL}) WHERE reason IS NOT NULL)
+  ) WHERE pos = 1
+),
+rated AS (
+  SELECT area_name, body,
+         coalesce(TRY_CAST(NULLIF(regexp_replace(w->>'PRECIPITATION', '[^0-9.]', '', 'g'), '') AS DECIMAL(18,6)) > 0, false) AS wet
+  FROM newest WHERE json_type(w) = 'OBJECT'
+),
+readings AS (
+  SELECT area_name, wet, e->>'RSB_LRG_CTGR' AS major_category, e->>'RSB_MID_CTGR' AS medium_category,
+         CAST(e->>'RSB_SH_PAYMENT_CNT' AS INTEGER) AS payment_count
+  FROM (SELECT *, unnest(from_json(json_extract(body, '$.CITYDATA.LIVE_CMRCL_STTS.CMRCL_RSB'), '["json"]')) AS e FROM rated)
+),
+means AS (
+  SELECT area_name, major_category, medium_category,
+         count(*) FILTER (WHERE wet) AS wet_readings, count(*) FILTER (WHERE NOT wet) AS dry_readings,
+         avg(payment_count) FILTER (WHERE wet) AS wet_mean, avg(payment_count) FILTER (WHERE NOT wet) AS dry_mean
+  FROM readings
+  WHERE major_category IS NOT NULL AND medium_category IS NOT NULL AND payment_count IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, 100 * (wet_mean - dry_mean) / NULLIF(dry_mean, 0) AS change_pct FROM means
+"""

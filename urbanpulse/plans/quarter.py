@@ -214,3 +214,32 @@ def quarter_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarter_missing_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarter_pages.missing_ranges(_pages(spark, source_dir))
+
+
+BREAKDOWNS = {
+    "weekday": ["mon", "tues", "wed", "thur", "fri", "sat", "sun"],
+    "hour": ["tmzon_00_06", "tmzon_06_11", "tmzon_11_14", "tmzon_14_17", "tmzon_17_21", "tmzon_21_24"],
+    "sex": ["ml", "fml"],
+    "age": ["agrde_10", "agrde_20", "agrde_30", "agrde_40", "agrde_50", "agrde_60_above"],
+}
+
+
+def sales_profile(stg: DataFrame) -> DataFrame:
+    """Sales and share of every weekday, hour band, sex and age band per quarter and industry."""
+    keys = ["stdr_yyqu_cd", "svc_induty_cd"]
+    measures = [f"{b}_selng_{m}" for buckets in BREAKDOWNS.values() for b in buckets for m in ("amt", "co")]
+    sums = stg.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
+    rows = []
+    for breakdown, buckets in BREAKDOWNS.items():
+        total = sum((F.col(f"{b}_selng_amt") for b in buckets), F.lit(0))
+        for b in buckets:
+            amount = F.col(f"{b}_selng_amt")
+            rows.append(F.struct(
+                F.lit(breakdown).alias("breakdown"), F.lit(b).alias("bucket"), amount.alias("sales_amt"),
+                F.col(f"{b}_selng_co").alias("sales_cnt"), F.try_divide(amount, total).alias("amt_share"),
+            ))
+    return sums.select(*keys, F.inline(F.array(*rows)))
+
+
+def quarter_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_profile(staged_market_quarter(spark, source_dir))

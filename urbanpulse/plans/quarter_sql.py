@@ -105,3 +105,26 @@ UNION ALL
 SELECT DISTINCT extract_id, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER) FROM quarter_pages
 WHERE extract_id NOT IN (SELECT extract_id FROM good)
 """
+
+_BUCKETS = [
+    (breakdown, bucket)
+    for breakdown, buckets in [
+        ("weekday", "mon tues wed thur fri sat sun"),
+        ("hour", "tmzon_00_06 tmzon_06_11 tmzon_11_14 tmzon_14_17 tmzon_17_21 tmzon_21_24"),
+        ("sex", "ml fml"),
+        ("age", "agrde_10 agrde_20 agrde_30 agrde_40 agrde_50 agrde_60_above"),
+    ]
+    for bucket in buckets.split()
+]
+_BUCKET_ROWS = " UNION ALL ".join(
+    f"SELECT stdr_yyqu_cd, svc_induty_cd, '{breakdown}' AS breakdown, '{b}' AS bucket, "
+    f"CAST(coalesce(sum({b}_selng_amt), 0) AS BIGINT) AS sales_amt, CAST(coalesce(sum({b}_selng_co), 0) AS BIGINT) AS sales_cnt "
+    f"FROM staged GROUP BY ALL"
+    for breakdown, b in _BUCKETS
+)
+
+QUARTER_SALES_PROFILE_SQL = f"""
+WITH staged AS MATERIALIZED ({STAGED_MARKET_QUARTER_SQL})
+SELECT *, sales_amt / NULLIF(sum(sales_amt) OVER (PARTITION BY stdr_yyqu_cd, svc_induty_cd, breakdown), 0) AS amt_share
+FROM ({_BUCKET_ROWS})
+"""

@@ -10,6 +10,8 @@ fact does; ``corrected=True`` ranks it below every number instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -415,3 +417,39 @@ def gauge_daily(stg: DataFrame) -> DataFrame:
 
 def gauge_rain_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return gauge_daily(staged_rainfall(spark, source_dir))
+
+
+DRY_GAP = dt.timedelta(hours=6)
+
+
+def joined_events(events: DataFrame, within: list[str], dry_gap: dt.timedelta) -> DataFrame:
+    """Events of one gauge that start at most ``dry_gap`` after the one before, joined inside each ``within`` group."""
+    in_order = Window.partitionBy(*within).orderBy("started_at")
+    dry_before = F.col("started_at") > F.lag("ended_at").over(in_order) + F.lit(dry_gap)
+    numbered = events.withColumn("_dry", dry_before).withColumn("_event", F.count_if("_dry").over(in_order))
+    return numbered.groupBy(*within, "_event").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("wet_readings").alias("wet_readings"),
+        F.sum("total_mm").cast("decimal(16,2)").alias("total_mm"),
+        F.max("max_rn_10m").alias("max_rn_10m"),
+        F.min_by("peak_at", F.struct(-F.col("max_rn_10m"), F.col("peak_at"))).alias("peak_at"),
+    ).drop("_event")
+
+
+def rain_events(table: DataFrame, dry_gap: dt.timedelta = DRY_GAP) -> DataFrame:
+    """Each gauge's wet spells: a dry time longer than ``dry_gap`` ends one.
+
+    Readings are joined within each day first, so a gauge with a large share of
+    all rows is spread over tasks and only its few daily spells meet in one.
+    """
+    at, amount = F.col("data_clct_tm"), F.col("rn_10m")
+    readings = table.where(amount > 0).select(
+        "rf_cd", F.to_date(at).alias("day"), at.alias("started_at"), at.alias("ended_at"),
+        F.lit(1).cast("long").alias("wet_readings"), amount.alias("total_mm"), amount.alias("max_rn_10m"), at.alias("peak_at"),
+    )
+    return joined_events(joined_events(readings, ["rf_cd", "day"], dry_gap), ["rf_cd"], dry_gap)
+
+
+def gauge_rain_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rain_events(keyed_rain(_raw(spark, source_dir)))

@@ -154,3 +154,15 @@ SELECT rf_cd, CAST(data_clct_tm AS DATE) AS day, count(*) AS readings,
 FROM ({STAGED_RAINFALL_SQL})
 GROUP BY rf_cd, CAST(data_clct_tm AS DATE)
 """
+
+GAUGE_RAIN_EVENTS_SQL = f"""
+WITH wet AS (SELECT rf_cd, data_clct_tm AS t, rn_10m FROM ({KEYED_RAIN_TABLE_SQL}) WHERE rn_10m > 0),
+marked AS (
+  SELECT *, CASE WHEN t <= lag(t) OVER (PARTITION BY rf_cd ORDER BY t) + INTERVAL 6 HOUR THEN 0 ELSE 1 END AS starts
+  FROM wet
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY rf_cd ORDER BY t) AS event FROM marked)
+SELECT rf_cd, min(t) AS started_at, max(t) AS ended_at, count(*) AS wet_readings, sum(rn_10m) AS total_mm,
+       max(rn_10m) AS max_rn_10m, first(t ORDER BY rn_10m DESC, t) AS peak_at
+FROM numbered GROUP BY rf_cd, event
+"""
