@@ -11,25 +11,20 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.pieces import PieceEncoder
 from urbanpulse.llm.texts import read_table
 
-# How texts are cut before merging: the pattern that the rank files were trained with.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces of more bytes are merged one by one.
 SHORT = 64
-# Pieces remembered by each Python worker, with their ids.
-REMEMBERED = 400_000
 NO_PAIR = 1 << 62
 
 
@@ -142,36 +137,6 @@ def merge_short(pieces: list[bytes], size: int, byte_ids: np.ndarray, pair_ranks
     return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces; subclasses ``learn`` new ones."""
-
-    def __init__(self):
-        self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, Sequence[int]] = {}
-
-    def learn(self, pieces: list[str]) -> None:
-        raise NotImplementedError
-
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        """Ids of each text; the pieces of about a megabyte of texts are learned together."""
-        at = 0
-        while at < len(texts):
-            size, end = 0, at
-            while end < len(texts) and size < 1 << 20:
-                size += len(texts[end])
-                end += 1
-            cut = [self.split(text) for text in texts[at:end]]
-            at = end
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn(list(set().union(*cut).difference(self.known)))
-            for pieces in cut:
-                yield list(chain.from_iterable(map(self.known.__getitem__, pieces)))
-
-    def encode(self, text: str) -> list[int]:
-        return next(self.encode_all([text]))
-
-
 class BytePairs(PieceEncoder):
     """Encoder and decoder for the contents of one rank file."""
 
@@ -183,18 +148,21 @@ class BytePairs(PieceEncoder):
         self.byte_ids = np.array([self.ranks[bytes([value])] for value in range(256)])
         self.pair_ranks = PairRanks(self.ranks)
 
-    def learn(self, pieces: list[str]) -> None:
-        by_size: dict[int, list[tuple[str, bytes]]] = {}
-        for text in pieces:
+    def learn(self, pieces: list[str]) -> list[Sequence[int]]:
+        ids: list[Sequence[int]] = [()] * len(pieces)
+        by_size: dict[int, list[tuple[int, bytes]]] = {}
+        for number, text in enumerate(pieces):
             piece = text.encode()
             if piece in self.ranks or len(piece) > SHORT:
-                self.known[text] = merge_piece(piece, self.ranks)
+                ids[number] = merge_piece(piece, self.ranks)
             else:
-                by_size.setdefault(max(4, 1 << (len(piece) - 1).bit_length()), []).append((text, piece))
+                by_size.setdefault(max(4, 1 << (len(piece) - 1).bit_length()), []).append((number, piece))
         for size, group in by_size.items():
             for start in range(0, len(group), 8192):
                 block = group[start : start + 8192]
-                self.known.update(zip((t for t, _ in block), merge_short([p for _, p in block], size, self.byte_ids, self.pair_ranks), strict=True))
+                for (number, _), found in zip(block, merge_short([p for _, p in block], size, self.byte_ids, self.pair_ranks), strict=True):
+                    ids[number] = found
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -216,10 +184,8 @@ def encode_text(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of a whole text, as array<int>; none for a null or empty text."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        pairs = byte_pairs(rank_file)
-        rows = [np.array(ids, np.int32) for ids in pairs.encode_all([t or "" for t in texts.to_pylist()])]
-        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([*rows, np.zeros(0, np.int32)]))
+        ids, sizes = byte_pairs(rank_file).encode_all([t or "" for t in texts.to_pylist()])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 

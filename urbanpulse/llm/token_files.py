@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from urbanpulse.lake import checkpoint_root
-from urbanpulse.llm.bpe import PieceEncoder, read_ranks
+from urbanpulse.llm.bpe import read_ranks
+from urbanpulse.llm.pieces import PieceEncoder
 from urbanpulse.llm.range_coder import decode, encode
 from urbanpulse.llm.texts import read_table
 
@@ -36,9 +37,8 @@ class LibraryPieces(PieceEncoder):
         self.tokenizer = Tokenizer.from_str(tokenizer_file.decode())
         self.tokenizer.encode_special_tokens = True
 
-    def learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.known.update((piece, tuple(one.ids)) for piece, one in zip(pieces, found, strict=True))
+    def learn(self, pieces: list[str]) -> list[list[int]]:
+        return [one.ids for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
@@ -65,10 +65,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: bytes) -> None
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            for name, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts), strict=True):
+            ids, sizes = encoder.encode_all(texts)
+            ends = np.cumsum(sizes)
+            ended = np.insert(ids.astype(np.uint16), ends, END)
+            for name, one in zip(batch.column("doc_id").to_pylist(), np.split(ended, ends[:-1] + np.arange(1, len(ends))), strict=True):
                 names.append(name)
-                rows.append(np.array([*ids, END], np.uint16))
-                size += len(rows[-1])
+                rows.append(one)
+                size += len(one)
                 if size >= BLOCK_IDS:
                     yield block()
                     number, names, rows, size = number + 1, [], [], 0
