@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ from urbanpulse.llm.texts import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces of more bytes are merged one by one.
 SHORT = 64
+# Rows of a batch that are encoded together, and short pieces that are merged together.
+ROWS = 500
+MERGED = 2048
 NO_PAIR = 1 << 62
 
 
@@ -146,7 +149,11 @@ class BytePairs(PieceEncoder):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.byte_ids = np.array([self.ranks[bytes([value])] for value in range(256)])
-        self.pair_ranks = PairRanks(self.ranks)
+
+    @cached_property
+    def pair_ranks(self) -> PairRanks:
+        """Built when first needed: decoding needs none."""
+        return PairRanks(self.ranks)
 
     def learn(self, pieces: list[str]) -> list[Sequence[int]]:
         ids: list[Sequence[int]] = [()] * len(pieces)
@@ -158,8 +165,8 @@ class BytePairs(PieceEncoder):
             else:
                 by_size.setdefault(max(4, 1 << (len(piece) - 1).bit_length()), []).append((number, piece))
         for size, group in by_size.items():
-            for start in range(0, len(group), 8192):
-                block = group[start : start + 8192]
+            for start in range(0, len(group), MERGED):
+                block = group[start : start + MERGED]
                 for (number, _), found in zip(block, merge_short([p for _, p in block], size, self.byte_ids, self.pair_ranks), strict=True):
                     ids[number] = found
         return ids
@@ -184,8 +191,11 @@ def encode_text(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of a whole text, as array<int>; none for a null or empty text."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, sizes = byte_pairs(rank_file).encode_all([t or "" for t in texts.to_pylist()])
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
+        pairs = byte_pairs(rank_file)
+        # Few rows at a time become Python strings, which take up to four times the room.
+        found = [pairs.encode_all([t or "" for t in texts.slice(at, ROWS).to_pylist()]) for at in range(0, len(texts), ROWS)]
+        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
+        return pa.ListArray.from_arrays(np.cumsum([0, *(size for _, sizes in found for size in sizes.tolist())], dtype=np.int32), ids)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 

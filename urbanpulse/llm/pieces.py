@@ -21,7 +21,7 @@ ENDINGS_OF_ONE, ENDINGS_OF_TWO = "stmd", ["re", "ve", "ll"]
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 # Stands between two texts; no character has this code.
 BETWEEN = 0x110000
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 # Longer pieces are hashed as strings: sums over such lengths can be equal by construction.
 LONG = 64
 
@@ -96,7 +96,7 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces; subclasses ``learn`` new ones."""
 
     # Pieces remembered by each Python worker, with their ids.
-    REMEMBERED = 2_000_000
+    REMEMBERED = 1_000_000
 
     def __init__(self):
         self.forget()
