@@ -34,7 +34,7 @@ CLASSES = (
 )
 # Random-looking strings that are no secrets: words without a digit, ids in dashed groups, paths and rulers.
 ALLOWED = re.compile(
-    r"[^0-9]*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]*[/_=-]+)*[A-Za-z]*[0-9]{0,4}|.*(EXAMPLE|example|sha256|sha512|integrity).*"
+    r"[^0-9]*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z/_=-]*[0-9]{0,4}|.*(EXAMPLE|example|sha256|sha512|integrity).*"
 )
 XLOGX = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
