@@ -48,12 +48,14 @@ def told(part: int, hashes: np.ndarray, buckets: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)], ["part", "bucket", "hashes", "again"])
 
 
-def repeated_hashes(dealt: DataFrame, parts: int, hashes_of: Callable[..., np.ndarray], density: float, known: DataFrame | None = None) -> DataFrame:
+def repeated_hashes(dealt: DataFrame, parts: int, hashes_of: Callable[..., np.ndarray], density: float, known: DataFrame | None = None, often: int = 0) -> DataFrame:
     """(part, hashes): the hashes of every part that stand more than once in all texts.
 
     ``hashes_of`` gives a part's hashes from its texts and, with ``known``, from
     the sorted hashes that an earlier round returned to the part.  ``density``
-    is the number of hashes a byte of text, for the number of buckets.
+    is the number of hashes a byte of text, for the number of buckets.  With
+    ``often`` there is a column ``crowded``: those told more than so many times,
+    where a part that has a hash again tells it twice.
     """
     buckets = int(parts * PART_BYTES * density / BUCKET_HASHES) + 1
     kind = "part long, bucket long, hashes binary, again binary"
@@ -68,15 +70,18 @@ def repeated_hashes(dealt: DataFrame, parts: int, hashes_of: Callable[..., np.nd
         own = [np.frombuffer(x, np.uint64) for x in rows["hashes"].to_pylist()]
         again = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(h)).astype(bool) for x, h in zip(rows["again"].to_pylist(), own, strict=True)]
         every = np.sort(np.concatenate([*own, *(h[a] for h, a in zip(own, again, strict=True))]))
-        common = np.unique(every[1:][every[1:] == every[:-1]])
-        return pa.table([rows["part"], pa.array([h[among(h, common)].tobytes() for h in own], pa.binary())], ["part", "hashes"])
+        columns = {"part": rows["part"]}
+        for name, times in [("hashes", 1), ("crowded", often)][: 2 if often else 1]:
+            common = np.unique(every[times:][every[times:] == every[:-times]])
+            columns[name] = pa.array([h[among(h, common)].tobytes() for h in own], pa.binary())
+        return pa.table(columns)
 
-    return found.groupBy("bucket").applyInArrow(compare, HASHES)
+    return found.groupBy("bucket").applyInArrow(compare, f"{HASHES}, crowded binary" if often else HASHES)
 
 
-def gathered(rows: pa.Table) -> np.ndarray:
+def gathered(rows: pa.Table, name: str = "hashes") -> np.ndarray:
     """Sorted hashes of the rows that came back to one part."""
-    return np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["hashes"].to_pylist()] + [np.zeros(0, np.uint64)]))
+    return np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in rows[name].to_pylist()] + [np.zeros(0, np.uint64)]))
 
 
 def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:

@@ -5,16 +5,20 @@ wherever the window stands, so windows can only be equal where minimizers are.
 Stretches of text around shared minimizers meet in one task, which indexes the
 places where windows begin: every batch gets a suffix array, is merge-scanned
 against the arrays that are there, and arrays of one size are merged.
+
+A passage that very many texts share has as many different stretches at its
+edges.  Their windows meet by fingerprint instead, each range in its own task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm.exchange import PART_BYTES, among, covered, deal, gathered, repeated_hashes
+from urbanpulse.llm.exchange import BUCKET_HASHES, PART_BYTES, among, bucket_slices, covered, deal, gathered, repeated_hashes
 from urbanpulse.llm.texts import BYTE_VALUES, byte_slices, mix, prefix_sums, read_table, span_hashes
 
 WINDOW = 400
@@ -22,6 +26,10 @@ GRAM = 32
 BATCH_BYTES = 1 << 20
 # Text that one task indexes, about, when every text is a repeat.
 BUCKET_BYTES = 16 << 20
+# A minimizer told more often, by a part at most twice, is crowded: its windows meet by fingerprint.
+CROWDED = 16
+# Windows around crowded minimizers a byte of text, about, where a third of all texts share a passage.
+CROWDED_DENSITY = 0.25
 
 
 class SuffixIndex:
@@ -90,38 +98,62 @@ def minimizers(texts: pa.Array) -> np.ndarray:
     return np.concatenate([stretches(data, offsets)[3] for _, data, offsets in byte_slices(texts)])
 
 
-def shared_stretches(texts: pa.Array, shared: np.ndarray):
-    """For runs of texts: (first row, data, offsets, starts, ends, minimizers, hashes) of the stretches to look at."""
-    for row, data, offsets in byte_slices(texts):
-        sums, starts, ends, lowest = stretches(data, offsets)
-        some = among(lowest, shared)
-        starts, ends = starts[some], ends[some]
-        yield row, data, offsets, starts, ends, lowest[some], span_hashes(sums, starts, ends + WINDOW - 1)
+def numbers_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from ``starts`` to before ``ends``."""
+    many = ends - starts
+    return np.repeat(starts - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
 STRETCH = "part long, bucket long, hash long, again boolean, text binary"
 
 
-def send(part: int, texts: pa.Array, shared: np.ndarray, buckets: int) -> pa.Table:
-    """Each different stretch of a part once, with whether the part has it again."""
+def send(part: int, texts: pa.Array, shared: np.ndarray, crowded: np.ndarray, buckets: int, ranges: int) -> pa.Table:
+    """Each different stretch of a part once, with whether the part has it again.
+
+    Of stretches around ``crowded`` minimizers only the fingerprints of their
+    windows go out, without a hash, to buckets below 0; a row without ``again``
+    brings the part's crowded minimizers back to it.
+    """
     found: dict[int, list] = {}
-    for _, data, _, starts, ends, lowest, hashes in shared_stretches(texts, shared):
-        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    prints = [np.zeros(0, np.uint64)]
+    for _, data, offsets in byte_slices(texts):
+        sums, starts, ends, lowest = stretches(data, offsets)
+        many = among(lowest, crowded)
+        at = numbers_in(starts[many], ends[many])
+        prints.append(span_hashes(sums, at, at + WINDOW))
+        some = among(lowest, shared) & ~many
+        starts, ends, lowest = starts[some], ends[some], lowest[some]
+        hashes, first, counts = np.unique(span_hashes(sums, starts, ends + WINDOW - 1), return_index=True, return_counts=True)
         place = (lowest[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         for key, k, many, bucket in zip(hashes.view(np.int64).tolist(), first.tolist(), counts.tolist(), place.tolist(), strict=True):
             if key in found:
-                found[key][1] = True
+                found[key][2] = True
             else:
-                found[key] = [bucket, many > 1, data[starts[k] : ends[k] + WINDOW - 1].tobytes()]
+                found[key] = [bucket, key, many > 1, data[starts[k] : ends[k] + WINDOW - 1].tobytes()]
     rows = list(found.values())
-    return pa.table({
-        "part": pa.array([part] * len(rows), pa.int64()), "bucket": pa.array([r[0] for r in rows], pa.int64()), "hash": pa.array(list(found), pa.int64()),
-        "again": pa.array([r[1] for r in rows], pa.bool_()), "text": pa.array([r[2] for r in rows], pa.binary()),
-    })
+    if len(crowded):
+        rows.append([-1 - part % ranges, None, None, crowded.tobytes()])
+        windows, counts = np.unique(np.concatenate(prints), return_counts=True)
+        for again in (False, True):
+            own = windows[(counts > 1) == again]
+            rows += [[-1 - bucket, None, again, own[at].tobytes()] for bucket, at in bucket_slices(own, ranges)]
+    columns = (pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.binary())))
+    return pa.table([pa.array([part] * len(rows), pa.int64()), *columns], ["part", "bucket", "hash", "again", "text"])
+
+
+def compare_windows(rows: pa.Table) -> pa.Table:
+    """Which fingerprints of each row have an equal; crowded minimizers go back as they are."""
+    own, again = [np.frombuffer(x, np.uint64) for x in rows["text"].to_pylist()], rows["again"].to_pylist()
+    every = np.sort(np.concatenate([np.zeros(0, np.uint64), *(h for h, a in zip(own, again, strict=True) for _ in range(0 if a is None else 1 + a))]))
+    common = np.unique(every[1:][every[1:] == every[:-1]])
+    back = [(h if a is None else h[among(h, common)]).tobytes() for h, a in zip(own, again, strict=True)]
+    return pa.table([rows["part"], rows["hash"], pa.array(back, pa.binary())], ["part", "hash", "repeated"])
 
 
 def index_stretches(rows: pa.Table) -> pa.Table:
     """Which windows of each stretch have an equal, as bits."""
+    if rows["bucket"][0].as_py() < 0:
+        return compare_windows(rows)
     lengths = np.array([len(text) - WINDOW + 1 for text in rows["text"].to_pylist()])
     firsts = np.append(0, np.cumsum(lengths))
     repeated = np.repeat(rows["again"].to_numpy(), lengths)
@@ -136,14 +168,20 @@ def index_stretches(rows: pa.Table) -> pa.Table:
 
 
 def without_repeats(rows: pa.Table, back: pa.Table) -> pa.Table:
+    # The part's crowded minimizers and their repeated windows; both are 64-bit hashes.
+    crowded = gathered(back.filter(pc.is_null(back["hash"])), "repeated")
+    back = back.filter(pc.is_valid(back["hash"]))
     known = np.array(back["hash"].to_pylist(), np.int64).view(np.uint64)
     order = np.argsort(known)
     known, bits = known[order], back["repeated"].to_pylist()
     sizes, removed, spans, kept = [], [], [], []
     for _, data, offsets in byte_slices(rows["text"]):
         starts = []
-        if len(known):
-            sums, first, end, _ = stretches(data, offsets)
+        if len(known) or len(crowded):
+            sums, first, end, lowest = stretches(data, offsets)
+            many = among(lowest, crowded)
+            at = numbers_in(first[many], end[many])
+            starts.append(at[among(span_hashes(sums, at, at + WINDOW), crowded)])
             hashes = span_hashes(sums, first, end + WINDOW - 1)
             for k in np.flatnonzero(among(hashes, known)).tolist():
                 flags = np.frombuffer(bits[order[np.searchsorted(known, hashes[k])]], np.uint8)
@@ -159,6 +197,16 @@ def without_repeats(rows: pa.Table, back: pa.Table) -> pa.Table:
     return pa.table([rows["doc_id"], *numbers, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def sent_stretches(dealt: DataFrame, parts: int) -> DataFrame:
+    """What the parts tell of windows that may have an equal; each bucket is for one task."""
+    buckets = parts * PART_BYTES // BUCKET_BYTES + 1
+    ranges = int(parts * PART_BYTES * CROWDED_DENSITY / BUCKET_HASHES) + 1
+    shared = repeated_hashes(dealt, parts, minimizers, 0.01, often=CROWDED)
+    return dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
+        lambda key, rows, back: send(key[0].as_py(), rows["text"], gathered(back), gathered(back, "crowded"), buckets, ranges), STRETCH
+    )
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
@@ -168,10 +216,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     A null text is empty.
     """
     dealt, parts = deal(docs)
-    buckets = parts * PART_BYTES // BUCKET_BYTES + 1
-    shared = repeated_hashes(dealt, parts, minimizers, 0.01)
-    sent = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(lambda key, rows, back: send(key[0].as_py(), rows["text"], gathered(back), buckets), STRETCH)
-    found = sent.groupBy("bucket").applyInArrow(index_stretches, "part long, hash long, repeated binary")
+    found = sent_stretches(dealt, parts).groupBy("bucket").applyInArrow(index_stretches, "part long, hash long, repeated binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(without_repeats, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
