@@ -22,7 +22,7 @@ from urbanpulse.llm.quality import label_remainder
 from urbanpulse.llm.texts import byte_slices, read_table
 
 UNKNOWN = "und"
-# Of every language, at most so many texts are landmarks, and about so many are learned from.
+# Of every language, at most so many distinct texts are landmarks, and at most so many are learned from.
 LANDMARKS = 64
 LEARNED = 4000
 LANDMARK_BYTES = 20_000
@@ -95,23 +95,31 @@ class LanguageModel:
         )
 
 
+def drawn(rows: DataFrame, most: int) -> DataFrame:
+    """Distinct rows of ``rows`` (text, lang): of every language the ``most`` texts of lowest hash, or all if it has fewer."""
+    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    up_to = lambda limits: place <= F.element_at(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)), F.col("lang"))
+    places = lambda some: some.select("lang", place.alias("place")).distinct()
+    counts = {r.lang: r["count"] for r in places(rows).groupBy("lang").count().collect()}
+    if not counts:
+        return rows
+    # Twice the share that is wanted holds enough texts, and few enough to find the exact limit.
+    lowest = places(rows.where(up_to({lang: min(1.0, 2 * most / n) for lang, n in counts.items()}))).toPandas()
+    limits = lowest.sort_values("place").groupby("lang").head(most).groupby("lang")["place"].max()
+    return rows.where(up_to({lang: float(limit) for lang, limit in limits.items()})).distinct()
+
+
 def fit_language(docs: DataFrame, *, penalty: float = 1e-2) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows without text or language are ignored.
 
-    At most about ``LEARNED`` texts of each language are used, an even share by
-    a hash of the text; without any, every text is of unknown language.
+    At most ``LEARNED`` distinct texts of each language are used, however many
+    copies they have; without any, every text is of unknown language.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], Spectrum(np.zeros(0, np.int64)), np.zeros((0, 0)))
-    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    share = lambda rows: F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / n)))), F.col("lang"))
-    landmarks = (
-        known.where((place < share(4 * LANDMARKS)) & (F.octet_length("text") <= LANDMARK_BYTES)).select("text", "lang", place.alias("place"))
-        .distinct().orderBy("place").toPandas().groupby("lang").head(LANDMARKS)
-    )
+    landmarks = drawn(known.where(F.octet_length("text") <= LANDMARK_BYTES), LANDMARKS).orderBy(F.xxhash64("text"), "lang").toPandas()
     texts = pa.array(landmarks["text"], pa.string())
     codes = np.unique(np.concatenate([ngrams(data, offsets)[1] for _, data, offsets in byte_slices(texts) if len(data) > 2] or [np.arange(97, 123)]))
     spectrum = Spectrum(codes)
@@ -125,7 +133,7 @@ def fit_language(docs: DataFrame, *, penalty: float = 1e-2) -> LanguageModel:
         marks = np.array([[1.0 if lang == one else -1.0 for one in languages] for lang in batch.column("lang").to_pylist()])
         return spectrum.products(batch.column("text"), basis), marks
 
-    weights = fit_ridge(known.where(place < share(LEARNED)), design, penalty)
+    weights = fit_ridge(drawn(known, LEARNED), design, penalty)
     return LanguageModel(languages, spectrum, basis @ (np.zeros((basis.shape[1], len(languages))) if weights is None else weights).astype(np.float32))
 
 
