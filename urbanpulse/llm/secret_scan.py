@@ -67,7 +67,8 @@ def is_random(text: str) -> bool:
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, end, number of its kind) of every secret, in code points; null holds none.
 
-    Entropy finds only add what no pattern has covered.
+    Entropy finds only add what no pattern has covered; of a candidate that a
+    pattern covers in part, the rest is scanned.
     """
     if not text:
         return []
@@ -83,8 +84,13 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     for m in CANDIDATE.finditer(text):
         while at < len(covered) and covered[at][1] <= m.start():
             at += 1
-        if (at == len(covered) or covered[at][0] >= m.end()) and is_random(m[0]):
-            extra.append((m.start(), m.end(), 3))
+        start, end, k = m.start(), m.end(), at
+        while start < end:
+            cut = min(covered[k][0], end) if k < len(covered) else end
+            if cut - start >= WINDOW and is_random(text[start:cut]):
+                extra.append((start, cut, 3))
+            start = max(start, covered[k][1]) if cut < end else end
+            k += 1
     return sorted(known + extra)
 
 
