@@ -30,8 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark table of ``sf_dir``."""
-    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), "benchmark_passages")
+    """Drop documents that hold ten words in a row of a text in the benchmark table of ``sf_dir``.
+
+    Shorter benchmark texts, such as a name, also stand in clean documents.
+    """
+    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), "benchmark_passages", decontaminate.WINDOW)
     return marked.where(F.size("benchmark_passages.spans") == 0).select(docs.columns)
 
 

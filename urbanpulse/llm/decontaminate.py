@@ -67,13 +67,13 @@ class WindowSearch:
             end += 1
 
 
-def build_searches(items: list[tuple[str, bytes]]) -> list[WindowSearch]:
-    """One search for full windows and one for each length of shorter items."""
+def build_searches(items: list[tuple[str, bytes]], shortest: int = 1) -> list[WindowSearch]:
+    """One search for full windows and one for each length of shorter items, from ``shortest`` words on."""
     searches: dict[int, WindowSearch] = {}
     for item, text in items:
         words = words_of(text)
         length = min(WINDOW, len(words))
-        if length:
+        if length >= shortest:
             search = searches.setdefault(length, WindowSearch(length))
             for at in range(len(words) - length + 1):
                 search.add(tuple(words[at : at + length]), item)
@@ -112,24 +112,25 @@ def merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
     return out
 
 
-def benchmark_passes(benchmark: DataFrame) -> Iterator[list[WindowSearch]]:
+def benchmark_passes(benchmark: DataFrame, shortest: int = 1) -> Iterator[list[WindowSearch]]:
     """Searches over ``benchmark`` (item_id, text), each built from about ``PASS_BYTES`` of text."""
     items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-total // PASS_BYTES) or 1
     part = F.pmod(F.xxhash64("item", "text"), F.lit(passes))
     for number in range(passes):
-        yield build_searches([(r.item, r.text.encode()) for r in items.where(part == number).collect()])
+        yield build_searches([(r.item, r.text.encode()) for r in items.where(part == number).collect()], shortest)
 
 
-def mark_passages(docs: DataFrame, benchmark: DataFrame, column: str = "found") -> DataFrame:
+def mark_passages(docs: DataFrame, benchmark: DataFrame, column: str = "found", shortest: int = 1) -> DataFrame:
     """``docs`` with a column of hits (see ``find_passages``) against the whole benchmark.
 
     A null text has no words.  An item without words is never found; one of
-    fewer than ten words is searched as a whole.  Repeated items count once.
+    fewer than ten words is searched as a whole, if it has at least ``shortest``.
+    Repeated items count once.
     """
     parts: dict[str, list] = defaultdict(list)
-    for number, searches in enumerate(benchmark_passes(benchmark)):
+    for number, searches in enumerate(benchmark_passes(benchmark, shortest)):
         name = f"{column}_{number}"
         docs = docs.withColumn(name, find_passages(F.col("text"), searches))
         for field in ("spans", "items"):
