@@ -25,7 +25,6 @@ UNKNOWN = "und"
 # Of every language, at most so many distinct texts are landmarks, and at most so many are learned from.
 LANDMARKS = 64
 LEARNED = 4000
-LANDMARK_BYTES = 20_000
 
 # ASCII letters in lower case; other ASCII is one space; the rest stands as it is.
 LETTERS = np.arange(256, dtype=np.uint32)
@@ -44,6 +43,16 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([of, of[:-1][in_two], of[:-2][in_three]]), np.concatenate([one, two[in_two], three[in_three]])
 
 
+def distinct_ngrams(text: Column | str) -> Column:
+    """Codes of all n-grams in a text, each once; a text of any length has few."""
+
+    def codes_of(texts: pa.Array) -> pa.Array:
+        found = [np.unique(ngrams(data, offsets)[1]) for _, data, offsets in byte_slices(texts, max_rows=1)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return F.arrow_udf(codes_of, "array<int>").asNondeterministic()(text)
+
+
 class Spectrum:
     """Presence of given n-grams in texts, scaled to length one."""
 
@@ -119,11 +128,13 @@ def fit_language(docs: DataFrame, *, penalty: float = 1e-2) -> LanguageModel:
     languages = sorted(r.lang for r in known.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], Spectrum(np.zeros(0, np.int64)), np.zeros((0, 0)))
-    landmarks = drawn(known.where(F.octet_length("text") <= LANDMARK_BYTES), LANDMARKS).orderBy(F.xxhash64("text"), "lang").toPandas()
-    texts = pa.array(landmarks["text"], pa.string())
-    codes = np.unique(np.concatenate([ngrams(data, offsets)[1] for _, data, offsets in byte_slices(texts) if len(data) > 2] or [np.arange(97, 123)]))
+    landmarks = drawn(known, LANDMARKS).select(F.xxhash64("text").alias("place"), "lang", distinct_ngrams("text").alias("codes")).toPandas()
+    landmarks = landmarks.sort_values(["place", "lang"])["codes"].tolist()
+    codes = np.unique(np.concatenate([np.arange(97, 123), *landmarks]))
+    present = np.zeros((len(landmarks), len(codes)), np.float32)
+    for row, own in zip(present, landmarks, strict=True):
+        row[np.searchsorted(codes, own)] = 1 / np.sqrt(max(len(own), 1))
     spectrum = Spectrum(codes)
-    present = spectrum.products(texts, np.eye(len(codes), dtype=np.float32))
     values, vectors = np.linalg.eigh(present.astype(np.float64) @ present.T)
     large = values > 1e-6 * values.max(initial=1e-9)
     # n-gram weights of the orthonormal features that the landmarks span

@@ -88,8 +88,8 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 FAMILY_SIMILARITY = 0.45
 # Sketches of k samples that agree in a share j differ in about m/2 (1 - (1 - 2/m)^(2k(1-j))) of m bits.
 MOST_DIFFERENT_BITS = int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SAMPLES * (1 - FAMILY_SIMILARITY))))
-# Documents of a family that one task compares; a larger family is dealt into parts, and every two parts meet.
-PART_DOCUMENTS = 3000
+# Shingles in one part of a family, about; a larger family is dealt into parts, and every two parts meet in a task.
+PART_SHINGLES = 1_000_000
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -174,17 +174,22 @@ def linked(ids: list, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple]:
 
 
 def confirmed_links(docs: DataFrame, family: DataFrame) -> DataFrame:
-    """Links (a, b) that join all documents whose full sets overlap enough, family by family."""
+    """Links (a, b) that join all documents whose full sets overlap enough, family by family.
+
+    ``family`` has (id, component, n_shingles).
+    """
     kind = docs.schema["doc_id"].dataType
 
     def compare(rows: pa.Table) -> pa.Table:
         sets = list(shingle_sets(rows["text"]))
         sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
-        found = linked(rows["id"].to_pylist(), np.concatenate([hashes for hashes, _ in sets]), np.append(0, np.cumsum(sizes)))
+        # A row that repeats an id may have no words.
+        full = np.flatnonzero(sizes)
+        found = linked(rows["id"].take(pa.array(full)).to_pylist(), np.concatenate([hashes for hashes, _ in sets]), np.append(0, np.cumsum(sizes[full])))
         return pa.table([pa.array([pair[k] for pair in found], rows["id"].type) for k in (0, 1)], ["a", "b"])
 
-    parts = family.groupBy("component").agg(F.ceil(F.count("*") / PART_DOCUMENTS).alias("parts"))
-    dealt = family.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    parts = family.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    dealt = family.drop("n_shingles").join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     members = docs.select(F.col("doc_id").alias("id"), "text").join(dealt, "id").select("id", "text", "component", F.explode(meets).alias("meet"))
     return members.groupBy("component", "meet").applyInArrow(compare, f"a {kind.simpleString()}, b {kind.simpleString()}")
@@ -201,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = signatures(docs).checkpoint()
     classes = signed.where("set_hash is not null and doc_id is not null").groupBy("set_hash", "n_shingles").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("one"))
     classes = classes.select("set_hash", "n_shingles", F.col("one.doc_id").alias("id"), "one.bands", "one.sketch").checkpoint()
-    groups = connected_components(confirmed_links(docs, families(classes)))
+    sizes = classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    groups = connected_components(confirmed_links(docs, families(classes).join(sizes, "id")))
     named = classes.select("set_hash", "n_shingles", "id").join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

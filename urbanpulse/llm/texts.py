@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` starts with it."""
+    while any(column.lower().startswith(name.lower()) for column in df.columns):
+        name += "_"
+    return name
+
+
 def byte_slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
