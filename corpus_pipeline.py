@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.lake import checkpoint_root
 from urbanpulse.llm import bpe, decontaminate, near_duplicates, quality, secret_scan
-from urbanpulse.llm.texts import read_table
+from urbanpulse.llm.texts import free_name, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +24,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of lowest id of each group of near copies; a row without an id stays."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of lowest id of each group of near copies.
+
+    Of rows that repeat an id and its text one stays; a row without an id stays.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")).where("copy or repeated").checkpoint()
+    once = docs.join(ids, "doc_id", "left_anti")
+    repeated = docs.join(ids.where("not copy"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(docs.columns).union(repeated.select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Shorter benchmark texts, such as a name, also stand in clean documents.
     """
-    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), "benchmark_passages", decontaminate.WINDOW)
-    return marked.where(F.size("benchmark_passages.spans") == 0).select(docs.columns)
+    found = free_name(docs, "found")
+    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), found, decontaminate.WINDOW)
+    return marked.where(F.size(f"{found}.spans") == 0).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
