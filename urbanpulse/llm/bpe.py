@@ -187,35 +187,46 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_text(text: Column | str, rank_file: bytes) -> Column:
-    """Token ids of a whole text, as array<int>; none for a null or empty text."""
+def encode_texts(texts: pa.Array, pairs: BytePairs) -> pa.ListArray:
+    # Few rows at a time become Python strings, which take up to four times the room.
+    found = [pairs.encode_all([t or "" for t in texts.slice(at, ROWS).to_pylist()]) for at in range(0, len(texts), ROWS)]
+    ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
+    return pa.ListArray.from_arrays(np.cumsum([0, *(size for _, sizes in found for size in sizes.tolist())], dtype=np.int32), ids)
+
+
+def decode_rows(rows: pa.Array, pairs: BytePairs) -> pa.Array:
+    return pa.array((None if not r.is_valid else pairs.decode(r.values.to_numpy().tolist()) for r in rows), pa.binary())
 
-    def encode(texts: pa.Array) -> pa.Array:
-        pairs = byte_pairs(rank_file)
-        # Few rows at a time become Python strings, which take up to four times the room.
-        found = [pairs.encode_all([t or "" for t in texts.slice(at, ROWS).to_pylist()]) for at in range(0, len(texts), ROWS)]
-        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
-        return pa.ListArray.from_arrays(np.cumsum([0, *(size for _, sizes in found for size in sizes.tolist())], dtype=np.int32), ids)
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+def encode_text(text: Column | str, rank_file: bytes) -> Column:
+    """Token ids of a whole text, as array<int>; none for a null or empty text."""
+    return F.arrow_udf(lambda texts: encode_texts(texts, byte_pairs(rank_file)), "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, rank_file: bytes) -> Column:
     """The bytes that token ids stand for; a null array gives null, an id outside the file is an error."""
+    return F.arrow_udf(lambda rows: decode_rows(rows, byte_pairs(rank_file)), "binary").asNondeterministic()(ids)
+
+
+def round_trip(text: Column | str, rank_file: bytes) -> Column:
+    """Struct of a text's token ids and the bytes decoded from them.
+
+    Both in one step: a task then needs one Python worker, with one copy of the tables.
+    """
 
-    def decode(rows: pa.Array) -> pa.Array:
+    def both(texts: pa.Array) -> pa.Array:
         pairs = byte_pairs(rank_file)
-        return pa.array([None if not r.is_valid else pairs.decode(r.values.to_numpy().tolist()) for r in rows], pa.binary())
+        ids = encode_texts(texts, pairs)
+        return pa.StructArray.from_arrays([ids, decode_rows(ids, pairs)], ["ids", "decoded"])
 
-    return F.arrow_udf(decode, "binary").asNondeterministic()(ids)
+    return F.arrow_udf(both, "struct<ids: array<int>, decoded: binary>").asNondeterministic()(text)
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: number of tokens, checksum of the ids and of the text decoded from them."""
-    ranks = read_ranks()
-    tokens = read_table(spark, source_dir, "documents").select("doc_id", encode_text("text", ranks).alias("ids"))
+    tokens = read_table(spark, source_dir, "documents").select("doc_id", round_trip("text", read_ranks()).alias("found"))
     return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"),
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
