@@ -122,8 +122,9 @@ class StepTable:
         steps = [step for step in self.complete_steps() if before is None or step < before]
         return self._table(max(steps)) if steps else None
 
-    def write(self, df: DataFrame, step: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.root}/{step}")
+    def write(self, df: DataFrame, step: int, partition_by: str | None = None) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.root}/{step}")
         return self._table(step)
 
     def _table(self, step: int) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from urbanpulse.functions.parsing import ntz_literal, nullif_empty
 from urbanpulse.lake import Lake
 from urbanpulse.operators.joins import broadcast_if_small
-from urbanpulse.operators.keyed import touched_values
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import BOARD_SECTION, SNAPSHOT_LOG, SNAPSHOT_LOG_STORED
 from urbanpulse.sources import landing, responses
@@ -24,32 +23,43 @@ from urbanpulse.sources.raw import read_landed
 
 SNAPSHOT_TABLE = "realtime_city_data"
 REJECT_TABLE = "realtime_city_data_rejects"
+REJECTS = "doc_id long, area_name string, fetched_at timestamp_ntz, reason string, evidence string"
+
+
+def new_runs(lake: Lake, docs: DataFrame) -> DataFrame:
+    """Load times of ``docs`` that were never loaded: neither in the snapshot log nor held back with a failure.
+
+    Reads one narrow column of each table.  There is one load time for each run
+    of the polling schedule, so the lists grow with time and not with the data.
+    """
+    runs = docs.select("fetched_at").distinct()
+    rejects = lake.read("raw", REJECT_TABLE, REJECTS)
+    for done in (stored_log(lake).select(F.col("created_at").alias("fetched_at")), rejects):
+        if done is not None:
+            runs = runs.join(done.select("fetched_at").distinct(), "fetched_at", "left_anti")
+    return runs
 
 
 def append_snapshots(lake: Lake, docs: DataFrame) -> DataFrame:
-    """Append the accepted runs of ``docs`` to the persisted snapshot log.
+    """Append the accepted runs of ``docs`` to the persisted snapshot log; returns the whole log.
 
-    Runs already in the log are skipped, so a rerun appends nothing twice.
-    Failed documents go to a side table with their reason.
+    Each run is triaged once: runs loaded before are left out, so a rerun
+    appends nothing twice.  A run with a failed document is held back, and its
+    failed documents go to a side table with their reason.  Every run ends up in
+    one of the two tables, whichever step a stopped load got to.
     """
-    triaged = responses.triage_city_docs(docs)
-    rejects = triaged.where(F.col("reason").isNotNull())
-    old_rejects = lake.read("raw", REJECT_TABLE, rejects.schema)
-    if old_rejects is not None:
-        rejects = rejects.join(old_rejects.select("doc_id"), "doc_id", "left_anti")
+    fresh = new_runs(lake, docs).checkpoint()
+    if fresh.isEmpty():
+        return snapshot_log(lake)
+    documents = docs.join(broadcast_if_small(fresh), "fetched_at", "left_semi").select(*docs.columns)
+    rejects = responses.triage_city_docs(documents).where(F.col("reason").isNotNull()).checkpoint()
     rejects.write.mode("append").parquet(lake.path("raw", REJECT_TABLE))
-
-    accepted = responses.accepted_snapshots(docs).withColumn("load_date", F.to_date("created_at"))
-    dates = touched_values(accepted, "load_date")
-    if dates:
-        log = lake.read("raw", SNAPSHOT_TABLE, SNAPSHOT_LOG_STORED)
-        if log is not None:
-            # run times already in the touched days, one column of the pruned partitions
-            present = log.where(F.col("load_date").isin(dates)).select("created_at").distinct()
-            accepted = accepted.join(broadcast_if_small(present), "created_at", "left_anti")
-        accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).hint("rebalance", "load_date").write.mode("append").partitionBy(
-            "load_date"
-        ).parquet(lake.path("raw", SNAPSHOT_TABLE))
+    accepted = documents.join(broadcast_if_small(rejects.select("fetched_at").distinct()), "fetched_at", "left_anti").select(
+        "area_name", F.col("body").alias("data"), F.col("fetched_at").alias("created_at"), F.to_date("fetched_at").alias("load_date")
+    )
+    accepted.select(*SNAPSHOT_LOG_STORED.fieldNames()).hint("rebalance", "load_date").write.mode("append").partitionBy(
+        "load_date"
+    ).parquet(lake.path("raw", SNAPSHOT_TABLE))
     return snapshot_log(lake)
 
 
@@ -63,6 +73,15 @@ def snapshot_log(lake: Lake) -> DataFrame:
     return stored_log(lake).select(*SNAPSHOT_LOG.fieldNames())
 
 
+def logged_runs(lake: Lake, docs: DataFrame) -> DataFrame:
+    """Snapshots of the log that belong to the runs of ``docs``."""
+    first, last = docs.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return snapshot_log(lake).limit(0)
+    runs = docs.select(F.col("fetched_at").alias("created_at")).distinct()
+    return log_between(stored_log(lake), first, last).join(broadcast_if_small(runs), "created_at", "left_semi").select(*SNAPSHOT_LOG.fieldNames())
+
+
 def log_between(log: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
     """Snapshots of a stored log loaded from ``since`` to ``until``; only those load days are read."""
     return log.where(
@@ -107,12 +126,12 @@ def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted snapshots of every run, computed from the landed documents."""
-    return responses.accepted_snapshots(_docs(spark, source_dir))
+    """Accepted snapshots of every run: new runs are loaded first, then the stored log is read."""
+    return append_snapshots(Lake.for_source(spark, source_dir), _docs(spark, source_dir))
 
 
 def load_city_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return append_snapshots(Lake.for_source(spark, source_dir), _docs(spark, source_dir))
+    return snapshots(spark, source_dir)
 
 
 def triage_city_docs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
@@ -25,7 +25,7 @@ from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.keyed import delete_insert, touched_values
 from urbanpulse.operators.ranking import top_per_group
-from urbanpulse.plans.city import append_snapshots, log_between, snapshots, stored_log
+from urbanpulse.plans.city import log_between, snapshots, stored_log
 from urbanpulse.schemas import WEATHER_SECTION
 from urbanpulse.sources.raw import read_landed
 
@@ -129,33 +129,87 @@ def run_times(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return times
 
 
+def best_of_loads(elements: DataFrame) -> DataFrame:
+    """The one element of each area and load that a refresh can pick.
+
+    A refresh takes or leaves the elements of a load together, so no other one
+    of the same load can win.
+    """
+    rows = with_precipitation_mm(elements.where(F.col("weather_time").isNotNull()))
+    return top_per_group(rows, ["area_name", "created_at"], pick_order()).select(*INT_COLUMNS)
+
+
+class RefreshedWeather:
+    """The intermediate table and the fact of the half-hourly refresh, replaced together by one Spark job a run.
+
+    Both hold one row an area, so they lie in one table, told apart by the
+    column ``part``, and one task merges them without a shuffle.  The two
+    high-water marks are observed while the table is written.
+    """
+
+    CURRENT, FACT = "int_city_weather", "fact_city_weather"
+
+    def __init__(self, lake: Lake, owner: str):
+        self.table = StepTable(lake, "refreshed_city_weather", owner, f"part string, {schema_ddl(INT_COLUMNS)}, snapshot_at timestamp_ntz")
+        self.stored: DataFrame | None = None
+        self.newest_load: dt.datetime | None = None
+        self.newest_weather: str | None = None
+        # A run takes well under a second, so expressions that all runs share are built once.
+        self.is_current, self.is_fact = (F.col("part") == part for part in (self.CURRENT, self.FACT))
+        self.marks = [F.max(F.when(self.is_current, F.col("created_at"))).alias("load"), F.max(F.when(self.is_fact, F.col("weather_time"))).alias("weather")]
+        self.both, self.one = F.array(F.lit(self.CURRENT), F.lit(self.FACT)), F.array(F.lit(self.CURRENT))
+        fresh_first = F.desc_nulls_last("fresh")
+        self.place = F.row_number().over(Window.partitionBy("area_name").orderBy(fresh_first, *pick_order()))
+        self.fact_place = F.row_number().over(Window.partitionBy("part", "area_name").orderBy(fresh_first))
+
+    def open(self, before: int) -> None:
+        """Start from the newest table of an earlier step."""
+        self.stored = self.table.read(before=before)
+        if self.stored is not None:
+            self.newest_load, self.newest_weather = self.stored.agg(*self.marks).first()
+
+    def refresh(self, elements: DataFrame, as_of: dt.datetime) -> None:
+        """Replace the rows of all areas in ``elements``, then the fact's rows of areas that are later than its mark."""
+        rows, parts = elements.withColumn("fresh", F.lit(1)), self.both
+        if self.stored is not None:
+            rows = rows.unionByName(self.stored.where(self.is_current), allowMissingColumns=True)
+            parts = F.when(F.col("weather_time") > F.lit(self.newest_weather), self.both).otherwise(self.one)
+        rows = rows.coalesce(1).withColumn("place", self.place).where("place = 1")
+        rows = rows.withColumns({"part": F.explode(parts), "snapshot_at": ntz_literal(as_of), "fresh": F.lit(1)})
+        if self.stored is not None:
+            rows = rows.unionByName(self.stored.where(self.is_fact), allowMissingColumns=True)
+            rows = rows.coalesce(1).withColumn("place", self.fact_place).where("place = 1")
+        seen = Observation()
+        self.stored = self.table.write(rows.drop("fresh", "place").observe(seen, *self.marks), step_of(as_of))
+        self.newest_load, self.newest_weather = seen.get["load"], seen.get["weather"]
+
+    def fact(self) -> DataFrame | None:
+        stored = self.table.read() if self.stored is None else self.stored
+        return None if stored is None else stored.where(F.col("part") == self.FACT).select(*FACT_COLUMNS)
+
+
 def run_refreshes(lake: Lake, owner: str, first: dt.datetime, last: dt.datetime) -> DataFrame | None:
     """Every half-hourly refresh that loads from ``first`` to ``last`` call for; returns the fact after them.
 
-    The weather elements of the period are staged once, in load order.  A run
-    reads the last two hours of them and replaces rows by area in both stored
-    tables.  A run that no load past the intermediate table's mark can reach
-    would change neither table, so it is skipped.
+    The weather elements of the period are staged once, in one folder a load; a
+    run reads the folders of the last two hours.  A run that no load past the
+    intermediate table's mark can reach would change nothing, so it is skipped.
     """
-    staged = StepTable(lake, "stg_city_weather", owner)
-    current = StepTable(lake, "int_city_weather", owner, schema_ddl(INT_COLUMNS))
-    fact = StepTable(lake, "fact_city_weather", owner, schema_ddl(FACT_COLUMNS))
     runs = run_times(first, last)
-    elements = weather_elements(log_between(stored_log(lake), first - LOOKBACK, last)).where("weather_time IS NOT NULL")
-    elements = staged.write(elements.sort("created_at"), step_of(runs[0]))
+    elements = best_of_loads(weather_elements(log_between(stored_log(lake), first - LOOKBACK, last)))
+    elements = StepTable(lake, "stg_city_weather", owner, schema_ddl(INT_COLUMNS)).write(elements, step_of(runs[0]), partition_by="created_at")
     # Load times follow the polling schedule: their number is set by the period, not by the data.
     loads = touched_values(elements, "created_at")
-    previous, previous_fact = current.read(before=step_of(runs[0])), fact.read(before=step_of(runs[0]))
-    mark = None if previous is None else newest_load(previous)
+    state = RefreshedWeather(lake, owner)
+    state.open(before=step_of(runs[0]))
     for as_of in runs:
-        since = as_of - LOOKBACK
-        if previous is not None and (mark is None or not any(since <= t <= as_of and t > mark for t in loads)):
-            continue
-        stg = elements.where(F.col("created_at").between(ntz_literal(since), ntz_literal(as_of)))
-        previous = current.write(int_city_weather(stg, previous).coalesce(1), step_of(as_of))
-        previous_fact = fact.write(fact_city_weather(previous, as_of, previous_fact).coalesce(1), step_of(as_of))
-        mark = newest_load(previous)
-    return previous_fact
+        if state.stored is None:
+            reached = [t for t in loads if as_of - LOOKBACK <= t <= as_of]
+        else:
+            reached = [t for t in loads if as_of - LOOKBACK <= t <= as_of and state.newest_load is not None and t > state.newest_load]
+        if reached or state.stored is None:
+            state.refresh(elements.where(F.col("created_at").isin([ntz_literal(t) for t in reached])), as_of)
+    return state.fact()
 
 
 def step_of(as_of: dt.datetime) -> int:
@@ -242,11 +296,8 @@ def weather_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_city_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weather fact after every half-hourly run over the whole period, from empty tables."""
-    lake = Lake.for_source(spark, source_dir)
-    docs = read_landed(spark, source_dir, "city_docs")
-    append_snapshots(lake, docs)
     bounds = snapshots(spark, source_dir).agg(F.min("created_at"), F.max("created_at")).first()
-    fact = None if bounds[0] is None else run_refreshes(lake, f"replay-{uuid.uuid4().hex}", *bounds)
+    fact = None if bounds[0] is None else run_refreshes(Lake.for_source(spark, source_dir), f"replay-{uuid.uuid4().hex}", *bounds)
     return spark.createDataFrame([], schema_ddl(FACT_COLUMNS)) if fact is None else fact
 
 

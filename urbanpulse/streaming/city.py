@@ -25,7 +25,7 @@ from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, ntz_literal, par
 from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans import commerce, traffic, weather
-from urbanpulse.plans.city import append_snapshots
+from urbanpulse.plans.city import append_snapshots, logged_runs
 from urbanpulse.schemas import CITY_DOCS
 from urbanpulse.sources.responses import accepted_snapshots
 from urbanpulse.streaming.sensors import _start
@@ -57,11 +57,11 @@ def _append_unseen_runs(lake: Lake, rows: DataFrame, table: str) -> None:
 
 
 def apply_snapshot_batch(lake: Lake, docs: DataFrame) -> None:
-    """Append the batch's accepted runs to the commerce facts, then to the snapshot log."""
-    snaps = accepted_snapshots(docs)
+    """Append the batch's accepted runs to the snapshot log, and from there to the commerce facts."""
+    append_snapshots(lake, docs)
+    snaps = logged_runs(lake, docs)
     _append_unseen_runs(lake, commerce.market_people(snaps), PEOPLE_FACT)
     _append_unseen_runs(lake, commerce.market_store(snaps), STORE_FACT)
-    append_snapshots(lake, docs)
 
 
 def snapshot_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
@@ -147,13 +147,13 @@ def weather_latest_stream(spark: SparkSession, landing: str, lake: Lake, checkpo
 def apply_weather_refresh_batch(lake: Lake, docs: DataFrame, owner: str) -> None:
     """Append the batch to the snapshot log, then make each half-hourly refresh its loads call for."""
     append_snapshots(lake, docs)
-    first, last = accepted_snapshots(docs).agg(F.min("created_at"), F.max("created_at")).first()
+    first, last = logged_runs(lake, docs).agg(F.min("created_at"), F.max("created_at")).first()
     if first is not None:
         weather.run_refreshes(lake, owner, first, last)
 
 
 def weather_fact(lake: Lake, owner: str) -> DataFrame | None:
-    return StepTable(lake, "fact_city_weather", owner, weather.schema_ddl(weather.FACT_COLUMNS)).read()
+    return weather.RefreshedWeather(lake, owner).fact()
 
 
 def weather_refresh_stream(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
