@@ -200,3 +200,14 @@ def test_commerce_fact_has_one_layout_for_batch_and_stream(spark, scratch_dir):
     before = commerce.publish_market_people(spark, source).count()
     city_streams.apply_snapshot_batch(lake, read_landed(spark, source, "city_docs"))
     assert lake.read("marts", "fact_market_ppl").count() == before
+
+
+def test_refreshed_weather_shows_in_the_catalog_and_replaced_steps_go(spark, scratch_dir):
+    base = dt.datetime(2026, 7, 1, 9, 50)
+    lake = Lake(spark, scratch_dir)
+    shown = lambda: {r.area_name: r.weather_time for r in spark.table("analytics.fact_city_weather").collect()}
+    for hours, weather_time in ((0, "2026-07-01 09:00"), (1, "2026-07-01 10:00"), (5, "2026-07-01 14:00")):
+        city_streams.apply_weather_refresh_batch(lake, made_up_docs(spark, [(base + dt.timedelta(hours=hours, minutes=m), {"a": weather_time}) for m in (0, 40)]), "test")
+        assert shown() == {"a": weather_time} and spark.table("intermediate.int_city_weather").count() == 1
+    assert len(weather.RefreshedWeather(lake, "test").table.complete_steps()) == 3  # the last one of each batch
+    assert weather.refresh_published(lake) and shown() == {"a": "2026-07-01 14:00"}

@@ -1,9 +1,10 @@
 """Publishing models to the catalog and delivering marts to a relational store.
 
 Models live in three layers, each a catalog database: ``raw_data`` for
-staging, ``intermediate`` and ``analytics`` for marts.  Table and incremental
-models are written as Parquet under the lake and registered as external
-tables of their layer.  View models are catalog views over stored tables: the
+staging, ``intermediate`` and ``analytics`` for marts.  Table models are written
+as Parquet under the lake and registered as external tables of their layer.
+The incremental weather models are views over the newest state of the refresh,
+which every refresh moves on.  View models are catalog views over stored tables: the
 rain staging view filters the keyed table, and the other view models, which
 parse JSON or text, are stored and read through their view, so readers do not
 parse again.  Ephemeral models are not exposed.
@@ -15,40 +16,22 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanpulse.catalog import LAYER_SCHEMAS, ensure_schemas, publish_table, publish_view, qualified
 from urbanpulse.lake import Lake
-from urbanpulse.operators.keyed import materialize
 from urbanpulse.plans import air, commerce, parking, quarter, rain, traffic, weather
 from urbanpulse.plans.city import append_snapshots, snapshot_log
 from urbanpulse.sources.raw import read_landed
 
-LAYER_SCHEMAS = {"staging": "raw_data", "intermediate": "intermediate", "marts": "analytics"}
 LISTING_SCHEMA = "layer string, schema_name string, model string, kind string, location string"
 
 
-def _ensure_schemas(spark: SparkSession) -> None:
-    for schema in LAYER_SCHEMAS.values():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-
-
-def _publish_table(lake: Lake, layer: str, name: str, df: DataFrame) -> str:
-    spark = lake.spark
-    path = lake.path(layer, name)
-    df.write.mode("overwrite").parquet(path)
-    qualified = f"`{LAYER_SCHEMAS[layer]}`.`{name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-    # The table may exist with the folder of another source.
-    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
-    return path
-
-
 def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every feed, build every model and expose it in its layer.
 
     Returns one row per published model: layer, schema, name, kind and location.
     """
     lake = Lake.for_source(spark, source_dir)
-    _ensure_schemas(spark)
+    ensure_schemas(spark)
     listing: list[tuple] = []
 
     rain.upsert_rain(lake, read_landed(spark, source_dir, "rain_readings"))
@@ -57,27 +40,26 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = snapshot_log(lake)
     text = quarter.replace_quarterly_table(spark, source_dir).drop(*quarter.ROW_PLACE)
 
-    def table(layer: str, name: str, build: Callable[[], DataFrame], kind: str = "table") -> DataFrame:
-        path = _publish_table(lake, layer, name, build())
-        listing.append((layer, LAYER_SCHEMAS[layer], name, kind, path))
-        return spark.read.table(f"`{LAYER_SCHEMAS[layer]}`.`{name}`")
+    def table(layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        listing.append((layer, LAYER_SCHEMAS[layer], name, "table", publish_table(lake, layer, name, build())))
+        return spark.read.table(qualified(layer, name))
 
     def view(layer: str, name: str, model: DataFrame | str) -> DataFrame:
         """Publish SQL text as a view, or a model by storing it with a view over its table."""
-        qualified, path = f"`{LAYER_SCHEMAS[layer]}`.`{name}`", None
+        path = None
         if not isinstance(model, str):
             path = lake.path(layer, name)
             model.write.mode("overwrite").parquet(path)
             model = f"SELECT * FROM parquet.`{path}`"
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {model}")
+        publish_view(spark, layer, name, model)
         listing.append((layer, LAYER_SCHEMAS[layer], name, "view", path))
-        return spark.read.table(qualified)
+        return spark.read.table(qualified(layer, name))
 
     # staging views
     stg_air = view("staging", "stg_daily_air_quality", air.stg_daily_air_quality(air_table))
     stg_rain = view("staging", "stg_list_rainfall_service", rain.staging_view_sql(lake))
     as_of = weather.newest_load(snaps)
-    stg_weather = view("staging", "stg_realtime_city_weather", weather.stg_city_weather(snaps, as_of))
+    view("staging", "stg_realtime_city_weather", weather.stg_city_weather(snaps, as_of))
     stg_road = view("staging", "stg_traffic_road", traffic.stg_traffic_road(snaps))
     stg_parking = view("staging", "stg_traffic_parking_realtime", parking.stg_parking(snaps))
     view("staging", "stg_market_ppl", commerce.market_people(snaps))
@@ -87,10 +69,6 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     # intermediate
     int_air = table("intermediate", "int_air_quality", lambda: air.int_air_quality(stg_air))
     int_rain = table("intermediate", "int_rainfall", lambda: rain.int_rainfall(stg_rain))
-    int_schema = weather.schema_ddl(weather.INT_COLUMNS)
-    previous_int = lake.read("intermediate", "int_city_weather", int_schema)
-    next_int = materialize(weather.int_city_weather(stg_weather, previous_int))
-    int_weather = table("intermediate", "int_city_weather", lambda: next_int, "incremental")
     int_road = view("intermediate", "int_traffic_road", traffic.int_traffic_road(stg_road))
     int_parking = view("intermediate", "int_traffic_parking_realtime", parking.int_parking(stg_parking))
     int_quarter = quarter.int_market_quarter(stg_quarter)
@@ -99,12 +77,8 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     table("marts", "fact_air_quality", lambda: air.fact_air_quality(int_air))
     table("marts", "fact_rainfall", lambda: rain.fact_rainfall(int_rain))
     table("marts", "dim_rainfall", lambda: rain.dim_rainfall(int_rain))
-    fact_schema = weather.schema_ddl(weather.FACT_COLUMNS)
-    previous_fact = lake.read("marts", "fact_city_weather", fact_schema)
-    table(
-        "marts", "fact_city_weather",
-        lambda: materialize(weather.fact_city_weather(int_weather, as_of, previous_fact)), "incremental",
-    )
+    state = weather.refresh_published(lake)
+    listing.extend((layer, LAYER_SCHEMAS[layer], name, "incremental", state) for layer, name in weather.REFRESHED_MODELS.items())
     view("marts", "fact_traffic_road_congestion", traffic.congestion(int_road, ["road_name"]))
     view("marts", "fact_traffic_parking_map", parking.parking_map(int_parking))
     table("marts", "fact_market_ppl", lambda: commerce.market_people(snaps))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
+from urbanpulse.catalog import ensure_schemas, publish_view
 from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.joins import lookup_join
 from urbanpulse.operators.keyed import delete_insert, touched_values
@@ -139,6 +140,12 @@ def best_of_loads(elements: DataFrame) -> DataFrame:
     return top_per_group(rows, ["area_name", "created_at"], pick_order()).select(*INT_COLUMNS)
 
 
+# The two models that a refresh keeps, by layer.
+REFRESHED_MODELS = {"intermediate": "int_city_weather", "marts": "fact_city_weather"}
+# Owner of the refresh that publishing makes when none has run.
+PUBLISHED = "published"
+
+
 class RefreshedWeather:
     """The intermediate table and the fact of the half-hourly refresh, replaced together by one Spark job a run.
 
@@ -147,7 +154,7 @@ class RefreshedWeather:
     high-water marks are observed while the table is written.
     """
 
-    CURRENT, FACT = "int_city_weather", "fact_city_weather"
+    CURRENT, FACT = REFRESHED_MODELS.values()
 
     def __init__(self, lake: Lake, owner: str):
         self.table = StepTable(lake, "refreshed_city_weather", owner, f"part string, {schema_ddl(INT_COLUMNS)}, snapshot_at timestamp_ntz")
@@ -162,8 +169,8 @@ class RefreshedWeather:
         self.place = F.row_number().over(Window.partitionBy("area_name").orderBy(fresh_first, *pick_order()))
         self.fact_place = F.row_number().over(Window.partitionBy("part", "area_name").orderBy(fresh_first))
 
-    def open(self, before: int) -> None:
-        """Start from the newest table of an earlier step."""
+    def open(self, before: int | None = None) -> None:
+        """Start from the newest table, or the newest of an earlier step."""
         self.stored = self.table.read(before=before)
         if self.stored is not None:
             self.newest_load, self.newest_weather = self.stored.agg(*self.marks).first()
@@ -183,6 +190,15 @@ class RefreshedWeather:
         self.stored = self.table.write(rows.drop("fresh", "place").observe(seen, *self.marks), step_of(as_of))
         self.newest_load, self.newest_weather = seen.get["load"], seen.get["weather"]
 
+    def publish(self) -> str:
+        """Point the catalog's views of both models at the newest table, and remove the tables it replaced in this run; returns its folder."""
+        path = self.table.newest_path()
+        ensure_schemas(self.table.spark)
+        for (layer, name), columns in zip(REFRESHED_MODELS.items(), (INT_COLUMNS, FACT_COLUMNS), strict=True):
+            publish_view(self.table.spark, layer, name, f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE part = '{name}'")
+        self.table.drop_replaced()
+        return path
+
     def fact(self) -> DataFrame | None:
         stored = self.table.read() if self.stored is None else self.stored
         return None if stored is None else stored.where(F.col("part") == self.FACT).select(*FACT_COLUMNS)
@@ -209,9 +225,22 @@ def run_refreshes(lake: Lake, owner: str, first: dt.datetime, last: dt.datetime)
             reached = [t for t in loads if as_of - LOOKBACK <= t <= as_of and state.newest_load is not None and t > state.newest_load]
         if reached or state.stored is None:
             state.refresh(elements.where(F.col("created_at").isin([ntz_literal(t) for t in reached])), as_of)
+    state.publish()
     return state.fact()
 
 
+def refresh_published(lake: Lake) -> str:
+    """Refresh the published models once, as of the newest load, if that load is not in them yet; returns their folder."""
+    state = RefreshedWeather(lake, PUBLISHED)
+    state.open()
+    as_of = newest_load(stored_log(lake))
+    if state.stored is None or (as_of is not None and state.newest_load is not None and as_of > state.newest_load):
+        as_of = as_of or dt.datetime.min
+        elements = best_of_loads(weather_elements(log_between(stored_log(lake), max(as_of, dt.datetime.min + LOOKBACK) - LOOKBACK, as_of)))
+        state.refresh(elements if state.newest_load is None else elements.where(F.col("created_at") > ntz_literal(state.newest_load)), as_of)
+    return state.publish()
+
+
 def step_of(as_of: dt.datetime) -> int:
     """Runs in time order, as whole numbers."""
     return int(as_of.strftime("%Y%m%d%H%M"))
