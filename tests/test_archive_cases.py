@@ -58,9 +58,12 @@ def test_archives_are_written_under_their_keys(spark):
     entries = archives.archive_sensor_responses(spark, source).unionByName(
         archives.archive_quarter_extracts(spark, source), allowMissingColumns=True
     )
-    back = {r.object_key: r.document for r in landing.read_landing(spark, city.landing_root(spark, source)).collect()}
+    roots = [city.landing_root(spark, source, feed) for feed in ("sensors", "quarters")]
+    back = {r.object_key: r.document for root in roots for r in landing.read_landing(spark, root).collect()}
     sent = {r.object_key: r.content for r in entries.collect()}
     assert sent and all(json.loads(back[key]) == json.loads(text) for key, text in sent.items())
+    # The city archive holds city files alone, whatever else was archived.
+    assert {r.object_key for r in city.read_landing_files(spark, source).collect()} == {r.object_key for r in city.archive_landing_files(spark, source).collect()}
 
 
 def test_missed_rain_runs_skip_the_daily_pause(spark):

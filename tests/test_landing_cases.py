@@ -6,6 +6,7 @@ All rows and responses here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanpulse.lake import source_namespace
-from urbanpulse.plans import air, audit, city
+from urbanpulse.plans import air, audit, city, quarter
 from urbanpulse.schemas import CITY_AREAS, CITY_DOCS, QUARTER_PAGES
 from urbanpulse.sources import landing, quarter_pages, responses
 from urbanpulse.sources.raw import read_landed
@@ -81,3 +82,37 @@ def test_source_names_do_not_depend_on_the_working_directory(scratch_dir, monkey
     before = source_namespace("s3a://bucket/landing")
     monkeypatch.chdir(scratch_dir)
     assert source_namespace("s3a://bucket/landing") == before
+
+
+def test_landing_files_that_repeat_a_key_are_read_and_others_fail(spark, scratch_dir):
+    texts = {"a b.json": '{"a": 1,\n "a": 2.50, "b": [ {"c": 1, "c": null} ]}', "long.json": '[12345678901234567890.123456789, "é"]', "one.json": ' "text" '}
+    entries = spark.createDataFrame(list(texts.items()), "object_key string, content string")
+    landing.archive(entries, f"{scratch_dir}/good")
+    back = {r.object_key: r.document for r in landing.read_landing(spark, f"{scratch_dir}/good").collect()}
+    assert {key: json.loads(text) for key, text in back.items()} == {key: json.loads(text) for key, text in texts.items()}
+    assert "12345678901234567890.123456789" in back["long.json"] and "\n" not in "".join(back.values())
+    for number, text in enumerate(['{"a": 1, "a": 2} x', "<xml/>", '{"a": ']):
+        landing.archive(spark.createDataFrame([("x.json", text)], entries.schema), f"{scratch_dir}/bad{number}")
+        with pytest.raises(Exception, match="not JSON"):
+            landing.read_landing(spark, f"{scratch_dir}/bad{number}").collect()
+
+
+def test_archives_are_written_where_spark_reads(spark):
+    assert landing.full_address(spark, "/some folder/x") == "file:/some folder/x"
+    assert landing.full_address(spark, "file:///x") == "file:/x"
+
+
+def test_quarterly_pages_that_repeat_a_key_contribute(spark):
+    service = "VwsmTrdarSelngQq"
+    bodies = [
+        f'{{"{service}": {{"list_total_count": 4, "row": [{{"B": "x", "A": 1.0, "B": "last"}}, {{"A": null, "B": "b"}}]}}}}',
+        f'{{"{service}": {{}}, "{service}": {{"row": {{"A": 2.5, "B": "lone"}}}}}}',
+        f'{{"RESULT": {{"CODE": "INFO-000"}}, "RESULT": {{"CODE": "ERROR-500"}}, "{service}": {{"row": [{{"A": 9, "B": "no"}}]}}}}',
+        f'{{"{service}": {{"row": [{{"A": 3, "B": "plain"}}]}}}}',
+    ]
+    pages = spark.createDataFrame([(k, 1, 1 + 1000 * k, 1000 * (k + 1), 200, body, NOON) for k, body in enumerate(bodies)], QUARTER_PAGES)
+    assert {r.page_id: r.reason for r in quarter_pages.page_log(pages).collect()} == {0: None, 1: None, 2: "api_error", 3: None}
+    rows = quarter.assemble(pages)
+    assert rows.columns == ["B", "A"]
+    assert [(r.B, r.A and float(r.A)) for r in rows.collect()] == [("last", 1.0), ("b", None), ("lone", 2.5), ("plain", 3.0)]
+    assert {r.start_index for r in quarter_pages.missing_ranges(pages).collect()} == set()

@@ -91,12 +91,12 @@ def archive_sensor_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     rain = sensor_entries(read_landed(spark, source_dir, "rain_readings"), RAIN_SERVICE)
     air = sensor_entries(read_landed(spark, source_dir, "air_readings"), AIR_SERVICE, day_before(F.col("loaded_at")))
     entries = rain.unionByName(air)
-    landing.archive(entries.select("object_key", "content"), landing_root(spark, source_dir))
+    landing.archive(entries.select("object_key", "content"), landing_root(spark, source_dir, "sensors"))
     return entries
 
 
 def archive_quarter_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every quarter's sales extract as one raw JSON array under the landing root; returns what was written."""
     entries = extract_entries(read_landed(spark, source_dir, "quarter_pages"))
-    landing.archive(entries.select("object_key", "content"), landing_root(spark, source_dir))
+    landing.archive(entries.select("object_key", "content"), landing_root(spark, source_dir, "quarters"))
     return entries

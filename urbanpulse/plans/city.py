@@ -152,8 +152,9 @@ def area_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_board(_docs(spark, source_dir), read_landed(spark, source_dir, "city_areas"))
 
 
-def landing_root(spark: SparkSession, source_dir: str) -> str:
-    return Lake.for_source(spark, source_dir).path("landing", "")
+def landing_root(spark: SparkSession, source_dir: str, feed: str = "city") -> str:
+    """The landing archive of one kind of feed: ``city``, ``sensors`` or ``quarters``."""
+    return Lake.for_source(spark, source_dir).path("landing", feed)
 
 
 def archive_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:

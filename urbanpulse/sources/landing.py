@@ -26,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanpulse.sources.responses import is_json
+
 CITY_FOLDER = "city_data"
 CITY_API = "citydata"
 
@@ -79,6 +81,22 @@ def archive_entries(docs: DataFrame) -> DataFrame:
     )
 
 
+def full_address(spark: SparkSession, root: str) -> str:
+    """``root`` with the scheme and host that Spark's own readers add to it, so that tasks write where Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def compact_json(text: Column) -> Column:
+    """A text that holds one JSON value, without white space; any other text is an error.
+
+    Variant keeps every digit of a number but rejects objects that repeat a key.
+    Those are copied as they are, repeated keys included.
+    """
+    copied = F.when(is_json(text) & F.ltrim(F.translate(text, "\t\r\n", "   ")).rlike(r"^[{\[]"), F.get_json_object(text, "$"))
+    return F.coalesce(F.to_json(F.try_parse_json(text)), copied, F.raise_error(F.lit("A file of the landing archive is not JSON")))
+
+
 def _filesystem(root: str):
     """Arrow file system and base path for a folder given as a path or a URI."""
     if "://" in root and not root.startswith("file:"):
@@ -109,6 +127,7 @@ def write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
 
 def archive(entries: DataFrame, root: str) -> int:
     """Write the entries under ``root``; returns the number of files written."""
+    root = full_address(entries.sparkSession, root)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,16 +149,12 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], "object_key string, document string")
         raise
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
+    # The option goes to text() itself, whose own default would undo one set on the reader.
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"), "value")
     marker = root.split("://", 1)[-1].split("file:", 1)[-1].lstrip("/").rstrip("/") + "/"
     decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
     key = F.substring_index(decoded, marker, -1)
     return files.select(
         key.alias("object_key"),
-        F.to_json(F.parse_json("value")).alias("document"),
+        compact_json(F.col("value")).alias("document"),
     )

@@ -13,11 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanpulse.operators.ranking import top_per_group
+from urbanpulse.operators.joins import broadcast_if_small
 from urbanpulse.sources.responses import SUCCESS_CODE, is_json_object
 
 SERVICE = "VwsmTrdarSelngQq"
 PAGE_SIZE = 1000
+PAGE = f"RESULT struct<CODE: string>, {SERVICE} struct<list_total_count: string, row: string>"
+
+
+def last_values(record: Column) -> Column:
+    """A map read from JSON with only the last value of each repeated key."""
+    from_end = F.reverse(F.map_keys(record))
+    is_last = lambda entry, at: at == F.size(record) - F.array_position(from_end, entry["key"])
+    return F.map_from_entries(F.filter(F.map_entries(record), is_last))
+
+
+def without_repeated_keys(body: Column) -> Column:
+    """A page's text in which every key stands once, with its last value; numbers in rows become text."""
+    page = F.from_json(body, PAGE)
+    rows = page[SERVICE]["row"]
+    rows = F.from_json(F.when(F.ltrim(rows).startswith("{"), F.concat(F.lit("["), rows, F.lit("]"))).otherwise(rows), "array<map<string, string>>")
+    service = F.struct(page[SERVICE]["list_total_count"].alias("list_total_count"), F.transform(rows, last_values).alias("row"))
+    return F.to_json(F.struct(page["RESULT"].alias("RESULT"), service.alias(SERVICE)))
+
+
+def parsed_body(body: Column) -> Column:
+    """The body as Variant, which by itself rejects objects that repeat a key."""
+    return F.coalesce(F.try_parse_json(body), F.when(is_json_object(body), F.try_parse_json(without_repeated_keys(body))))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -26,7 +48,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     Variant keeps JSON numbers as exact decimals, so large amounts keep every
     digit when they are later read as text.
     """
-    doc = F.try_parse_json("body")
+    doc = parsed_body(F.col("body"))
     is_object = is_json_object(F.col("body"))
     code = F.try_variant_get(F.col("doc"), "$.RESULT.CODE", "string")
     has_result = F.try_variant_get(F.col("doc"), "$.RESULT", "variant").isNotNull()
@@ -53,9 +75,13 @@ def page_log(pages: DataFrame) -> DataFrame:
 
 
 def contributing_pages(pages: DataFrame) -> DataFrame:
-    """Good pages, one per (extract, range start): the lowest page id."""
+    """Good pages, one per (extract, range start): the lowest page id.
+
+    The choice is made on ids alone, so bodies are never shuffled for it.
+    """
     good = parsed_pages(pages).where(F.col("reason").isNull())
-    return top_per_group(good, ["extract_id", "start_index"], [F.col("page_id").asc()])
+    kept = good.groupBy("extract_id", "start_index").agg(F.min("page_id").alias("page_id")).select("page_id")
+    return good.join(broadcast_if_small(kept, pages.select("page_id")), "page_id", "left_semi").select(*good.columns)
 
 
 def total_count(doc: Column) -> Column:

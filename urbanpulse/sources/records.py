@@ -71,7 +71,7 @@ def first_record_keys(
         F.get_json_object(body, f"$.{path}[{row['pos']}]")
     )
     keys = docs.where(same).select(F.json_object_keys(record).alias("keys")).limit(1).collect()
-    return list(keys[0]["keys"] or []) if keys else None
+    return list(dict.fromkeys(keys[0]["keys"] or [])) if keys else None
 
 
 def record_columns(records: DataFrame, keys: Sequence[str], keep: Sequence[str] = (),
