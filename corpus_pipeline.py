@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from urbanpulse.lake import checkpoint_root
 from urbanpulse.llm import bpe, decontaminate, near_duplicates, quality, secret_scan
 from urbanpulse.llm.texts import free_name, read_table
+from urbanpulse.operators.joins import broadcast_if_small
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null")
     ids = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")).where("copy or repeated").checkpoint()
     once = docs.join(ids, "doc_id", "left_anti")
-    repeated = docs.join(ids.where("not copy"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    repeated = docs.join(broadcast_if_small(ids.where("not copy").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return once.select(docs.columns).union(repeated.select(docs.columns))
 
 
