@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 LAKE_CONF = "spark.urbanpulse.lake"
 # Bumped whenever a stored table's layout changes, so old layouts are never read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -137,6 +137,11 @@ class StepTable:
         steps = [step for step in self.complete_steps() if before is None or step < before]
         return self._table(max(steps)) if steps else None
 
+    def read_all(self) -> DataFrame:
+        """The rows of all complete steps together, for jobs whose steps add rows; needs a schema."""
+        paths = [f"{self.root}/{step}" for step in self.complete_steps()]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
     def write(self, df: DataFrame, step: int, partition_by: str | None = None) -> DataFrame:
         path, files = self._files(str(step))
         if not files.exists(path):

@@ -11,6 +11,8 @@ The published fact grades a missing reading as the worst grade;
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ STATE_ORDER = ["updated_at", "_load_id", "_line_no"]
 
 # ---------------------------------------------------------------- ingestion
 
+def reading_day() -> F.Column:
+    """The day that the text ``msrmt_dt`` names, or NULL when it names none."""
+    return F.expr("try_to_date(msrmt_dt, 'yyyyMMdd')")
+
+
 def air_rejection(raw: DataFrame) -> F.Column:
     """Why ingestion drops a landed row, or NULL when it keeps it."""
     return F.when(is_blank("msrmt_dt"), "empty_day").when(is_blank("msrstn_nm"), "empty_station")
@@ -57,7 +64,7 @@ def air_state_rows(raw: DataFrame) -> DataFrame:
 
 def merge_air_state(rows: DataFrame) -> DataFrame:
     merged = upsert_state(rows, AIR_KEY, STATE_ORDER, list(POLLUTANTS), first_seen="created_at")
-    return merged.select(*AIR_TABLE_STORED.fieldNames())
+    return merged.withColumn("day", reading_day()).select(*AIR_TABLE_STORED.fieldNames())
 
 
 def keyed_air(raw: DataFrame) -> DataFrame:
@@ -66,20 +73,21 @@ def keyed_air(raw: DataFrame) -> DataFrame:
 
 
 def upsert_air(lake: Lake, raw_batch: DataFrame) -> DataFrame:
-    """Upsert landed rows into the persisted air table, one partition per day text.
+    """Upsert landed rows into the persisted air table, one partition per day.
 
-    Only the days the batch touches are read and rewritten.
+    Only the days the batch touches are read and rewritten.  Readings whose day
+    text is no date share one partition, whatever the feed sends.
     """
     batch = air_state_rows(raw_batch)
-    days = touched_values(batch, "msrmt_dt")
+    days = touched_values(batch.select(reading_day().alias("day")), "day")
     if days:
         existing = lake.read("raw", "daily_average_air_quality", AIR_TABLE_STORED)
         rows = batch
         if existing is not None:
-            rows = rows.unionByName(existing.where(F.col("msrmt_dt").isin(days)))
-        overwrite_partitions(
-            merge_air_state(rows), lake.path("raw", "daily_average_air_quality"), "msrmt_dt"
-        )
+            undated = F.col("day").isNull() if None in days else F.lit(False)
+            touched = F.col("day").isin([day for day in days if day is not None]) | undated
+            rows = rows.unionByName(existing.where(touched).drop("day"))
+        overwrite_partitions(merge_air_state(rows), lake.path("raw", "daily_average_air_quality"), "day")
     return air_table(lake)
 
 
@@ -95,7 +103,7 @@ def air_table(lake: Lake) -> DataFrame:
 def stg_daily_air_quality(table: DataFrame) -> DataFrame:
     return table.where(F.col("msrmt_dt").isNotNull() & F.col("msrstn_nm").isNotNull()).select(
         "msrmt_dt",
-        F.expr("try_to_date(msrmt_dt, 'yyyyMMdd')").alias("msrmt_date"),
+        reading_day().alias("msrmt_date"),
         "msrstn_nm",
         F.col("ntdx").alias("no2_ppm"),
         F.col("ozon").alias("ozone_ppm"),
@@ -106,35 +114,31 @@ def stg_daily_air_quality(table: DataFrame) -> DataFrame:
     )
 
 
-def newest_two_days(stg: DataFrame) -> tuple:
-    """The newest and second-newest distinct measurement days overall, and their day texts.
+def newest_two_days(dated: DataFrame, day: str) -> list[dt.date]:
+    """The newest and second-newest distinct values of the date column ``day``; nothing else is read."""
+    days = dated.select(day).where(F.col(day).isNotNull()).distinct().orderBy(F.col(day).desc()).limit(2)
+    return [row[0] for row in days.collect()]
 
-    Both steps read only the day column (the partition column of the
-    persisted table), and at most two dates and their few day texts reach
-    the driver, however long the history.
-    """
-    dated = stg.where(F.col("msrmt_date").isNotNull())
-    top = dated.select("msrmt_date").distinct().orderBy(F.col("msrmt_date").desc()).limit(2).collect()
-    dates = [r[0] for r in top]
-    newest = dates[0] if dates else None
-    second = dates[1] if len(dates) > 1 else None
-    if not dates:
-        return newest, second, []
-    texts = dated.where(F.col("msrmt_date").isin(dates)).select("msrmt_dt").distinct().collect()
-    return newest, second, sorted(r[0] for r in texts)
+
+def newest_air(lake: Lake) -> tuple[DataFrame, list[dt.date]]:
+    """Staged rows of the persisted table's two newest days, and those days; other partitions aren't read."""
+    stored = lake.read("raw", "daily_average_air_quality", AIR_TABLE_STORED)
+    if stored is None:
+        return stg_daily_air_quality(air_table(lake)), []
+    days = newest_two_days(stored, "day")
+    return stg_daily_air_quality(stored.where(F.col("day").isin(days))), days
 
 
-def int_air_quality(stg: DataFrame) -> DataFrame:
+def int_air_quality(stg: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """Stations on the newest day with their reading on the second-newest day.
 
-    Rows are first restricted to the two days' texts, which prunes the
-    persisted table to two partitions.
+    ``days`` are those two days where the caller knows them; otherwise they are
+    looked up in ``stg``, which is then computed twice.
     """
-    newest, second, texts = newest_two_days(stg)
-    recent = stg.where(F.col("msrmt_dt").isin(texts))
+    newest, second, *_ = [*(newest_two_days(stg, "msrmt_date") if days is None else days), None, None]
     measures = ["no2_ppm", "ozone_ppm", "co_ppm", "so2_ppm", "pm10", "pm25"]
-    today = recent.where(F.col("msrmt_date") == F.lit(newest)).select("msrmt_date", "msrstn_nm", *measures)
-    before = recent.where(F.col("msrmt_date") == F.lit(second)).select(
+    today = stg.where(F.col("msrmt_date") == F.lit(newest)).select("msrmt_date", "msrstn_nm", *measures)
+    before = stg.where(F.col("msrmt_date") == F.lit(second)).select(
         "msrstn_nm",
         F.col("msrmt_date").alias("prev_measure_date"),
         F.col("pm10").alias("prev_pm10"),
@@ -206,10 +210,10 @@ def load_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def air_quality_marts(spark: SparkSession, source_dir: str, corrected: bool = False) -> DataFrame:
     """Load, then publish int_air_quality and fact_air_quality as tables."""
     lake = Lake.for_source(spark, source_dir)
-    table = upsert_air(lake, _raw(spark, source_dir))
+    upsert_air(lake, _raw(spark, source_dir))
     suffix = "_corrected" if corrected else ""
     int_path = lake.path("intermediate", "int_air_quality")
-    int_air_quality(stg_daily_air_quality(table)).write.mode("overwrite").parquet(int_path)
+    int_air_quality(*newest_air(lake)).write.mode("overwrite").parquet(int_path)
     fact_path = lake.path("marts", "fact_air_quality" + suffix)
     fact_air_quality(spark.read.parquet(int_path), corrected).write.mode("overwrite").parquet(fact_path)
     return spark.read.parquet(fact_path)
@@ -224,7 +228,11 @@ def staged_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def air_quality_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return int_air_quality(staged_air_quality(spark, source_dir))
+    """The newest day's readings against the day before; only rows of those two days are merged by key."""
+    raw = _raw(spark, source_dir)
+    kept = raw.where(air_rejection(raw).isNull()).withColumn("day", reading_day())
+    days = newest_two_days(kept, "day")
+    return int_air_quality(stg_daily_air_quality(keyed_air(kept.where(F.col("day").isin(days)))), days)
 
 
 def air_quality_daily_change(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -222,14 +222,17 @@ def corrections(raw: DataFrame) -> DataFrame:
     typed = typed_rain_rows(raw)
     order = [F.col(c) for c in FEED_ORDER]
     agg = typed.groupBy(*RAIN_KEY).agg(
-        (F.count_distinct("rn_10m") + F.max(F.col("rn_10m").isNull().cast("int"))).alias("_values"),
+        F.min("rn_10m").alias("_lowest"),
+        F.max("rn_10m").alias("_highest"),
+        F.count_if(F.col("rn_10m").isNull()).alias("_missing"),
         F.min(F.struct(*order, F.col("rn_10m"))).alias("_first"),
         F.max(F.struct(*order, F.col("rn_10m"))).alias("_last"),
         F.count_distinct("load_id").alias("loads"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return agg.where(F.col("_values") >= 2).select(
+    changed = (F.col("_lowest") < F.col("_highest")) | (F.col("_lowest").isNotNull() & (F.col("_missing") > 0))
+    return agg.where(changed).select(
         *RAIN_KEY,
         F.col("_first.rn_10m").alias("first_rn_10m"),
         F.col("_last.rn_10m").alias("final_rn_10m"),

@@ -114,12 +114,13 @@ AIR_TABLE = _struct(
     "cbmx decimal(10,2), pm decimal(10,2), fpm decimal(10,2), spdx decimal(10,4), "
     "created_at timestamp_ntz, updated_at timestamp_ntz"
 )
-# Stored partitioned by the day text itself, so filters on the day prune files.
+# Stored partitioned by the day that the text names; texts that name none share the NULL partition.
 AIR_TABLE_STORED = StructType(
     AIR_TABLE.fields
     + [
         StructField("_load_id", LongType()),
         StructField("_line_no", IntegerType()),
+        StructField("day", DateType()),
     ]
 )
 
@@ -239,3 +240,10 @@ BOARD_SECTION = nested(
         }
     }
 )
+# What the hourly panel reads of a snapshot.
+PANEL_SECTION = (
+    "CITYDATA struct<"
+    "ROAD_TRAFFIC_STTS: struct<ROAD_TRAFFIC_STTS: array<struct<SPD: string>>>, "
+    "PRK_STTS: array<struct<CPCTY: string, CUR_PRK_CNT: string>>, "
+    "LIVE_CMRCL_STTS: struct<CMRCL_RSB: array<struct<RSB_SH_PAYMENT_CNT: string>>>>"
+)

@@ -50,7 +50,7 @@ def publish_air_marts(lake: Lake) -> None:
     """Rebuild int_air_quality and fact_air_quality from the keyed table."""
     spark = lake.spark
     int_path = lake.path("intermediate", "int_air_quality")
-    air.int_air_quality(air.stg_daily_air_quality(air.air_table(lake))).write.mode("overwrite").parquet(int_path)
+    air.int_air_quality(*air.newest_air(lake)).write.mode("overwrite").parquet(int_path)
     air.fact_air_quality(spark.read.parquet(int_path)).write.mode("overwrite").parquet(
         lake.path("marts", "fact_air_quality")
     )
