@@ -10,6 +10,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from urbanpulse.lake import Lake
 from urbanpulse.plans import commerce, parking, quarter, traffic, weather
@@ -244,3 +245,13 @@ def test_quarterly_load_without_a_good_page_keeps_the_old_table(spark, scratch_d
     with pytest.raises(quarter.NothingToLoad):
         quarter.load_market_quarter(spark, scratch_dir)
     assert Lake.for_source(spark, scratch_dir).read("raw", "market_quarter_info").count() == 1
+
+
+def test_car_park_versions_follow_each_change(spark):
+    rows = [("P", "1", n, capacity, "1.5", "2.5", pay) for n, capacity, pay in
+            [(0, 10, "Y"), (1, 10, "Y"), (1, 10, "Y"), (1, 9, "Y"), (3, 10, None), (4, 10, None), (5, 10, "Y")]]
+    observed = spark.createDataFrame(rows + [(None, "1", 0, 1, None, None, None)], "parking_name string, parking_code string, n int, total_capacity int, lat string, lng string, pay_yn string")
+    at = F.lit(RUN1) + F.make_dt_interval(hours=F.col("n"))
+    found = parking.lot_versions(observed.withColumn("created_at", at.cast("timestamp_ntz"))).orderBy("valid_from").collect()
+    assert [(r.pay_yn, r.snapshots) for r in found] == [("Y", 2), (None, 2), ("Y", 1)]
+    assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]

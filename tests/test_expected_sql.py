@@ -9,8 +9,8 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from urbanpulse.plans import (
-    air, air_sql, audit, audit_sql, city, city_sql, commerce, parking, quarter, quarter_sql,
-    rain, rain_sql, runs, seeds, traffic, weather, weather_sql,
+    air, air_sql, audit, audit_sql, city, city_sql, commerce, gauges, panel, panel_sql, parking, quarter, quarter_sql,
+    rain, rain_sql, restore, restore_sql, runs, seeds, traffic, weather, weather_sql,
 )
 
 PAIRS = [
@@ -79,6 +79,10 @@ PAIRS = [
     (commerce.store_payments_in_rain, city_sql.STORE_PAYMENTS_IN_RAIN_SQL),
     (quarter.quarter_sales_profile, quarter_sql.QUARTER_SALES_PROFILE_SQL),
     (runs.missed_feed_runs, audit_sql.MISSED_FEED_RUNS_SQL),
+    (gauges.gauge_fault_check, rain_sql.GAUGE_FAULT_CHECK_SQL),
+    (parking.parking_lot_history, city_sql.PARKING_LOT_HISTORY_SQL),
+    (panel.area_hourly_panel, panel_sql.AREA_HOURLY_PANEL_SQL),
+    (restore.restore_sensor_tables, restore_sql.RESTORED_SENSOR_TABLES_SQL),
 ]
 
 

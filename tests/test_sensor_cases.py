@@ -6,13 +6,16 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import os
 from decimal import Decimal
 
 import pytest
 
 from urbanpulse.lake import Lake
-from urbanpulse.plans import air, audit, rain
+from urbanpulse.plans import air, audit, gauges, rain
 from urbanpulse.schemas import AIR_READINGS, RAIN_READINGS
+from urbanpulse.streaming import alerts
 
 T0 = dt.datetime(2026, 7, 1, 10, 0)
 
@@ -193,3 +196,56 @@ def test_pruned_district_pick_equals_full_recompute(spark, scratch_dir):
         got = sorted(map(tuple, spark.read.parquet(lake.path("intermediate", "int_rainfall")).collect()))
         want = sorted(map(tuple, rain.int_rainfall(rain.stg_rainfall(rain.keyed_rain(rain_rows(spark, seen)))).collect()))
         assert got == want
+
+
+def test_air_readings_with_unreadable_days_share_a_partition(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    air.upsert_air(lake, air_rows(spark, [(1, n, 0, f"day {n}", "A", "10", "5") for n in range(50)]))
+    table = air.upsert_air(lake, air_rows(spark, [
+        (2, 1, 5, "day 7", "A", "11", "5"), (2, 2, 5, "20260601", "A", "12", "5"), (2, 3, 5, "20260230", "A", "13", "5"),
+    ]))
+    assert table.count() == 52
+    assert table.where("msrmt_dt = 'day 7'").first().pm == Decimal("11.00")
+    folders = [name for name in os.listdir(lake.path("raw", "daily_average_air_quality")) if name.startswith("day=")]
+    assert len(folders) == 2
+    stg, days = air.newest_air(lake)
+    assert days == [dt.date(2026, 6, 1)] and stg.count() == 1
+
+
+def test_gauges_against_their_neighbours(spark):
+    hours = [("1", "0", "2", "4"), ("2", "0", "0", "0"), ("3", "6", "0", "0")]
+    rows = [
+        (int(hour), line, 0, gauge, "3000", amount, f"2025-01-05 0{hour}:10")
+        for hour, *amounts in hours for line, (gauge, amount) in enumerate(zip(("10", "11", "12"), amounts), 1)
+    ]
+    rows += [(9, 1, 0, "20", "4000", "5", "2025-01-05 01:10"), (9, 2, 0, "10", "3000", "-1", "2025-01-05 01:20")]
+    found = {r.rf_cd: r for r in gauges.fault_signs(rain.keyed_rain(rain_rows(spark, rows))).collect()}
+    assert set(found) == {10, 11, 12}
+    assert (found[10].hours, found[10].dry_alone, found[10].wet_alone) == (3, 1, 1)
+    assert found[10].catch_ratio == pytest.approx(6 / 3) and found[11].catch_ratio == pytest.approx(2 / (2 + 3))
+
+
+def alert_polls(spark) -> list:
+    """Polls of one gauge: 14 mm in an hour, a late reading that lifts it to 16, then a correction back to dry."""
+    return [
+        rain_rows(spark, [(1, 1, 0, "10", "3000", "6", "2025-01-05 23:30"), (1, 2, 0, "10", "3000", "8", "2025-01-06 00:20"),
+                          (1, 3, 0, "10", "3000", "0", "2025-01-06 00:29"), (1, 4, 0, "10", "3000", "-", "2025-01-06 00:30")]),
+        rain_rows(spark, [(2, 1, 10, "10", "3000", "2", "2025-01-05 23:50"), (2, 1, 10, "10", "3000", "2", "2025-01-05 23:50")]),
+        rain_rows(spark, [(3, 1, 20, "10", "3000", "0", "2025-01-06 00:20")]),
+        rain_rows(spark, [(4, 1, 30, "10", "3000", "9", "2025-01-06 00:20")]),
+    ]
+
+
+@pytest.mark.parametrize("batches", [[[0], [1], [2], [3]], [[0, 1, 2, 3]], [[0], [1], [1], [2, 3]]])
+def test_rain_alerts_stay_as_first_raised(spark, scratch_dir, batches):
+    """The same alerts whichever polls share a batch, also when a batch is repeated after a stop."""
+    lake, polls = Lake(spark, scratch_dir), alert_polls(spark)
+    numbers = {tuple(b): n for n, b in enumerate(batches)}
+    for batch in batches:
+        rows = functools.reduce(lambda a, b: a.unionByName(b), [polls[n] for n in batch])
+        alerts.apply_polls(lake, "made-up checkpoint", rows, numbers[tuple(batch)], 15)
+    found = {(r.data_clct_tm, r.alerted_at, r.total_mm) for r in alerts.rain_alerts(lake, "made-up checkpoint").collect()}
+    second = T0 + dt.timedelta(minutes=10)
+    assert found == {
+        (dt.datetime(2025, 1, 6, 0, 20), second, Decimal("16.00")), (dt.datetime(2025, 1, 6, 0, 29), second, Decimal("16.00")),
+    }

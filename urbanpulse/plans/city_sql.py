@@ -317,3 +317,24 @@ means AS (
 )
 SELECT *, 100 * (wet_mean - dry_mean) / NULLIF(dry_mean, 0) AS change_pct FROM means
 """
+
+PARKING_LOT_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT parking_name, parking_code, created_at, total_capacity, lat, lng, pay_yn FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY parking_name, parking_code, created_at
+             ORDER BY total_capacity DESC NULLS LAST, lat DESC NULLS LAST, lng DESC NULLS LAST, pay_yn DESC NULLS LAST) AS pos
+    FROM ({PARKING_OBSERVATIONS_SQL}) WHERE parking_name IS NOT NULL AND parking_code IS NOT NULL
+  ) WHERE pos = 1
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY parking_name, parking_code ORDER BY created_at)
+          - row_number() OVER (PARTITION BY parking_name, parking_code, total_capacity, lat, lng, pay_yn ORDER BY created_at) AS run
+  FROM states
+)
+SELECT parking_name, parking_code, min(created_at) AS valid_from,
+       lead(min(created_at)) OVER (PARTITION BY parking_name, parking_code ORDER BY min(created_at)) AS valid_to,
+       total_capacity, lat, lng, pay_yn, count(*) AS snapshots
+FROM runs
+GROUP BY parking_name, parking_code, total_capacity, lat, lng, pay_yn, run
+"""

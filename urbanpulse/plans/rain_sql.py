@@ -166,3 +166,48 @@ SELECT rf_cd, min(t) AS started_at, max(t) AS ended_at, count(*) AS wet_readings
        max(rn_10m) AS max_rn_10m, first(t ORDER BY rn_10m DESC, t) AS peak_at
 FROM numbered GROUP BY rf_cd, event
 """
+
+GAUGE_FAULT_CHECK_SQL = f"""
+WITH hourly AS (
+  SELECT rf_cd, gu_cd, date_trunc('hour', data_clct_tm) AS hour, avg(CAST(rn_10m AS DOUBLE)) AS amount
+  FROM ({KEYED_RAIN_TABLE_SQL}) WHERE gu_cd IS NOT NULL AND rn_10m >= 0
+  GROUP BY ALL
+),
+compared AS (
+  SELECT g.rf_cd, g.gu_cd, g.hour, any_value(g.amount) AS amount,
+         min(o.amount) AS driest, max(o.amount) AS wettest, avg(o.amount) AS neighbours
+  FROM hourly g JOIN hourly o ON o.gu_cd = g.gu_cd AND o.hour = g.hour AND o.rf_cd <> g.rf_cd
+  GROUP BY g.rf_cd, g.gu_cd, g.hour
+)
+SELECT rf_cd, gu_cd, count(*) AS hours,
+       count(*) FILTER (WHERE amount = 0 AND driest > 0) AS dry_alone,
+       count(*) FILTER (WHERE amount > 0 AND wettest = 0) AS wet_alone,
+       sum(amount) / NULLIF(sum(neighbours), 0) AS catch_ratio
+FROM compared
+GROUP BY rf_cd, gu_cd
+"""
+
+RAIN_ALERTS_SQL = f"""
+WITH delivered AS (
+  SELECT rf_cd, data_clct_tm, loaded_at AS since, rn_10m FROM ({VALID_RAIN_ROWS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY rf_cd, data_clct_tm, loaded_at ORDER BY load_id DESC, line_no DESC) = 1
+),
+versions AS (
+  SELECT *, lead(since) OVER (PARTITION BY rf_cd, data_clct_tm ORDER BY since) AS until FROM delivered
+),
+readings AS (SELECT rf_cd, data_clct_tm, min(since) AS first_at FROM versions GROUP BY ALL),
+times AS (
+  SELECT DISTINCT r.rf_cd, r.data_clct_tm, v.since AS poll
+  FROM readings r JOIN versions v ON v.rf_cd = r.rf_cd AND v.data_clct_tm <= r.data_clct_tm
+       AND v.data_clct_tm > r.data_clct_tm - INTERVAL 60 MINUTE AND v.since >= r.first_at
+),
+totals AS (
+  SELECT t.rf_cd, t.data_clct_tm, t.poll, sum(v.rn_10m) FILTER (WHERE v.rn_10m > 0) AS total
+  FROM times t JOIN versions v ON v.rf_cd = t.rf_cd AND v.data_clct_tm <= t.data_clct_tm
+       AND v.data_clct_tm > t.data_clct_tm - INTERVAL 60 MINUTE AND v.since <= t.poll AND (v.until IS NULL OR v.until > t.poll)
+  GROUP BY ALL
+)
+SELECT rf_cd, data_clct_tm, min(poll) AS alerted_at, CAST(arg_min(total, poll) AS DECIMAL(16,2)) AS total_mm
+FROM totals WHERE total >= 15
+GROUP BY ALL
+"""
