@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 from conftest import _norm, data_dir, duck
 from urbanpulse.lake import Lake, StepTable
@@ -150,6 +151,27 @@ def test_refresh_stream_with_dense_loads_matches_the_simulation(spark, scratch_d
     assert got == {area: (r["weather_time"], r["snapshot_at"]) for area, r in expected.items()}
 
 
+def test_refresh_makes_any_number_of_runs_in_a_few_jobs(spark, scratch_dir):
+    # Made-up loads a few minutes apart over two days; weather times lag, repeat and go back.
+    rng = random.Random(5)
+    at, loads = dt.datetime(2026, 7, 1, 0, 3), []
+    while at < dt.datetime(2026, 7, 3):
+        areas = rng.sample("abcdef", rng.randint(1, 6))
+        loads.append((at, {a: f"{at - dt.timedelta(minutes=rng.choice((5, 20, 90, 240))):%Y-%m-%d %H}:00" for a in areas}))
+        at += dt.timedelta(minutes=rng.randint(1, 29))
+    docs, lake = made_up_docs(spark, loads).persist(), Lake(spark, scratch_dir)
+    cuts = [loads[0][0], loads[60][0], loads[61][0], dt.datetime(2026, 7, 4)]
+    for since, until in zip(cuts, cuts[1:]):
+        spark.sparkContext.setJobGroup(f"refresh {since}", "")
+        city_streams.apply_weather_refresh_batch(lake, docs.where((docs.fetched_at >= since) & (docs.fetched_at < until)), "test")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"refresh {since}")) < 60
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows = [{"area_name": a, "created_at": created, "weather_time": t} for created, areas in loads for a, t in areas.items()]
+    expected = simulate_refresh(rows, weather.run_times(loads[0][0], loads[-1][0]))
+    got = {r.area_name: (r.weather_time, r.snapshot_at) for r in city_streams.weather_fact(lake, "test").collect()}
+    assert got == {area: (r["weather_time"], r["snapshot_at"]) for area, r in expected.items()}
+
+
 def test_road_batches_count_once_and_checkpoints_stay_apart(spark, scratch_dir):
     links = {"ROAD_TRAFFIC_STTS": {"ROAD_TRAFFIC_STTS": [{"ROAD_NM": "R", "LINK_ID": "1", "SPD": "10"}]}}
     docs = spark.createDataFrame([(1, "a", 200, json.dumps({"CITYDATA": links}), dt.datetime(2026, 7, 1))], CITY_DOCS)

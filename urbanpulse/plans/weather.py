@@ -17,14 +17,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.parsing import PADDED_MINUTE_PATTERN, digits_and_dots, ntz_literal, parse_minute
 from urbanpulse.catalog import ensure_schemas, publish_view
 from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators.joins import lookup_join
-from urbanpulse.operators.keyed import delete_insert, touched_values
+from urbanpulse.operators.keyed import delete_insert
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.plans.city import log_between, snapshots, stored_log
 from urbanpulse.schemas import WEATHER_SECTION
@@ -144,87 +144,154 @@ def best_of_loads(elements: DataFrame) -> DataFrame:
 REFRESHED_MODELS = {"intermediate": "int_city_weather", "marts": "fact_city_weather"}
 # Owner of the refresh that publishing makes when none has run.
 PUBLISHED = "published"
+# A step is named by its last and its first run, twelve digits each.
+SPAN = 10**12
 
 
 class RefreshedWeather:
-    """The intermediate table and the fact of the half-hourly refresh, replaced together by one Spark job a run.
+    """The intermediate table and the fact of the half-hourly refresh, with every row that a run replaced.
 
-    Both hold one row an area, so they lie in one table, told apart by the
-    column ``part``, and one task merges them without a shuffle.  The two
-    high-water marks are observed while the table is written.
+    Both lie in one table, told apart by the column ``part``.  A row holds from
+    its run, ``snapshot_at``, until ``replaced_at``, the next run with a row for
+    the same area (NULL: the row is current).  So many runs are one write, and
+    the tables can be read as they were before any of them.
     """
 
     CURRENT, FACT = REFRESHED_MODELS.values()
 
     def __init__(self, lake: Lake, owner: str):
-        self.table = StepTable(lake, "refreshed_city_weather", owner, f"part string, {schema_ddl(INT_COLUMNS)}, snapshot_at timestamp_ntz")
-        self.stored: DataFrame | None = None
-        self.newest_load: dt.datetime | None = None
-        self.newest_weather: str | None = None
-        # A run takes well under a second, so expressions that all runs share are built once.
-        self.is_current, self.is_fact = (F.col("part") == part for part in (self.CURRENT, self.FACT))
-        self.marks = [F.max(F.when(self.is_current, F.col("created_at"))).alias("load"), F.max(F.when(self.is_fact, F.col("weather_time"))).alias("weather")]
-        self.both, self.one = F.array(F.lit(self.CURRENT), F.lit(self.FACT)), F.array(F.lit(self.CURRENT))
-        fresh_first = F.desc_nulls_last("fresh")
-        self.place = F.row_number().over(Window.partitionBy("area_name").orderBy(fresh_first, *pick_order()))
-        self.fact_place = F.row_number().over(Window.partitionBy("part", "area_name").orderBy(fresh_first))
-
-    def open(self, before: int | None = None) -> None:
-        """Start from the newest table, or the newest of an earlier step."""
-        self.stored = self.table.read(before=before)
-        if self.stored is not None:
-            self.newest_load, self.newest_weather = self.stored.agg(*self.marks).first()
-
-    def refresh(self, elements: DataFrame, as_of: dt.datetime) -> None:
-        """Replace the rows of all areas in ``elements``, then the fact's rows of areas that are later than its mark."""
-        rows, parts = elements.withColumn("fresh", F.lit(1)), self.both
-        if self.stored is not None:
-            rows = rows.unionByName(self.stored.where(self.is_current), allowMissingColumns=True)
-            parts = F.when(F.col("weather_time") > F.lit(self.newest_weather), self.both).otherwise(self.one)
-        rows = rows.coalesce(1).withColumn("place", self.place).where("place = 1")
-        rows = rows.withColumns({"part": F.explode(parts), "snapshot_at": ntz_literal(as_of), "fresh": F.lit(1)})
-        if self.stored is not None:
-            rows = rows.unionByName(self.stored.where(self.is_fact), allowMissingColumns=True)
-            rows = rows.coalesce(1).withColumn("place", self.fact_place).where("place = 1")
-        seen = Observation()
-        self.stored = self.table.write(rows.drop("fresh", "place").observe(seen, *self.marks), step_of(as_of))
-        self.newest_load, self.newest_weather = seen.get["load"], seen.get["weather"]
+        self.table = StepTable(
+            lake, "refreshed_city_weather", owner,
+            f"part string, {schema_ddl(INT_COLUMNS)}, snapshot_at timestamp_ntz, replaced_at timestamp_ntz",
+        )
+
+    def newest_step(self, before: dt.datetime | None = None) -> int | None:
+        """The step that holds the newest run, or the newest one before the run ``before``."""
+        steps = [divmod(step, SPAN) for step in self.table.complete_steps()]
+        if before is not None:
+            run = step_of(before)
+            steps = [(last, first) for last, first in steps if first < run]
+            last, first = max(steps, key=lambda s: (min(s[0], run), s[1]), default=(0, 0))
+        else:
+            last, first = max(steps, default=(0, 0))
+        return last * SPAN + first if last else None
+
+    def read(self, before: dt.datetime | None = None) -> DataFrame | None:
+        """Both tables after the newest run, or as they were before the run ``before``; None when there was none."""
+        step = self.newest_step(before)
+        if step is None:
+            return None
+        rows, replaced = self.table.read(before=step + 1), F.col("replaced_at")
+        if before is None:
+            return rows.where(replaced.isNull())
+        run = ntz_literal(before)
+        return rows.where((F.col("snapshot_at") < run) & (replaced.isNull() | (replaced >= run)))
+
+    def marks(self, stored: DataFrame) -> tuple[dt.datetime | None, str | None]:
+        """The newest load time of the intermediate table and the newest weather time of the fact."""
+        return tuple(stored.agg(
+            F.max(F.when(F.col("part") == self.CURRENT, F.col("created_at"))),
+            F.max(F.when(F.col("part") == self.FACT, F.col("weather_time"))),
+        ).first())
+
+    def refresh(self, elements: DataFrame, runs: list[dt.datetime]) -> None:
+        """Make ``runs`` one after the other over the best ``elements`` of each load.
+
+        How far a run moves the intermediate table's mark is worked out for all
+        runs at once; only that short list is followed from run to run.
+        """
+        stored = self.read(before=runs[0])
+        load_mark, weather_mark = (dt.datetime.min, None) if stored is None else self.marks(stored)
+        moving = [] if load_mark is None else moving_runs(elements, runs, load_mark, must_start=stored is None)
+        if stored is not None and not moving:
+            return
+        spark = self.table.spark
+        seen = in_lookback(elements, spark.createDataFrame(moving, "run timestamp_ntz, mark timestamp_ntz"))
+        winners = top_per_group(seen.where(F.col("created_at") > F.col("mark")), ["run", "area_name"], pick_order())
+        # One row a run: the newest weather time that the fact held before it.
+        held = F.max("newest").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+        held = winners.groupBy("run").agg(F.max("weather_time").alias("newest")).select(
+            "run", F.greatest(held, F.lit(weather_mark).cast("string")).alias("held")
+        )
+        later = F.col("held").isNull() | (F.col("weather_time") > F.col("held"))
+        parts = F.when(later, F.array(F.lit(self.CURRENT), F.lit(self.FACT))).otherwise(F.array(F.lit(self.CURRENT)))
+        rows = winners.join(held, "run").select(F.explode(parts).alias("part"), *INT_COLUMNS, F.col("run").alias("snapshot_at"))
+        if stored is not None:
+            rows = rows.unionByName(stored.drop("replaced_at"))
+        of_area = Window.partitionBy("part", "area_name").orderBy("snapshot_at")
+        self.table.write(rows.withColumn("replaced_at", F.lead("snapshot_at").over(of_area)), step_of(runs[-1]) * SPAN + step_of(runs[0]))
 
     def publish(self) -> str:
-        """Point the catalog's views of both models at the newest table, and remove the tables it replaced in this run; returns its folder."""
-        path = self.table.newest_path()
+        """Point the catalog's views of both models at the newest table; returns its folder."""
+        path = f"{self.table.root}/{self.newest_step()}"
         ensure_schemas(self.table.spark)
         for (layer, name), columns in zip(REFRESHED_MODELS.items(), (INT_COLUMNS, FACT_COLUMNS), strict=True):
-            publish_view(self.table.spark, layer, name, f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE part = '{name}'")
-        self.table.drop_replaced()
+            publish_view(
+                self.table.spark, layer, name,
+                f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE part = '{name}' AND replaced_at IS NULL",
+            )
         return path
 
     def fact(self) -> DataFrame | None:
-        stored = self.table.read() if self.stored is None else self.stored
+        stored = self.read()
         return None if stored is None else stored.where(F.col("part") == self.FACT).select(*FACT_COLUMNS)
 
 
+def in_lookback(elements: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every element with each of the ``runs`` that looks back on it, found through hours of the clock."""
+    run, hour = F.col("run"), dt.timedelta(hours=1)
+    since = run - F.lit(LOOKBACK)
+    hours = F.explode(F.sequence(F.date_trunc("hour", since), F.date_trunc("hour", run), F.lit(hour)))
+    hourly = elements.withColumn("hour", F.date_trunc("hour", "created_at"))
+    return hourly.join(runs.withColumn("hour", hours), "hour").where(F.col("created_at").between(since, run)).drop("hour")
+
+
+def mark_moves(elements: DataFrame, runs: DataFrame) -> DataFrame:
+    """To which load time each run moves the mark: the newest ``load`` of its rows whose ``since`` is NULL or not after the mark.
+
+    A run picks an area's best element of the loads after the mark.  That pick
+    only gets newer as the mark does, so a row is needed only where it changes.
+    """
+    newest_first = Window.partitionBy("run", "area_name").orderBy(F.col("created_at").desc())
+    picks = in_lookback(elements.select("area_name", "created_at", "weather_time"), runs).select(
+        "run",
+        F.lead("created_at").over(newest_first).alias("since"),
+        F.max(F.struct("weather_time", "created_at")).over(newest_first)["created_at"].alias("load"),
+    ).groupBy("run", "since").agg(F.max("load").alias("load"))
+    before = F.max("load").over(Window.partitionBy("run").orderBy("since").rowsBetween(Window.unboundedPreceding, -1))
+    return picks.withColumn("before", before).where(F.col("before").isNull() | (F.col("load") > F.col("before"))).drop("before")
+
+
+def moving_runs(elements: DataFrame, runs: list[dt.datetime], mark: dt.datetime, must_start: bool) -> list[tuple]:
+    """The runs that find loads after the mark, each with the mark it starts from.
+
+    With ``must_start`` the first run makes the tables: if it finds nothing, they
+    stay empty, and so does their mark, which no load can pass.
+    """
+    moves: dict[dt.datetime, list] = {}
+    for run, since, load in mark_moves(elements, elements.sparkSession.createDataFrame([(r,) for r in runs], "run timestamp_ntz")).collect():
+        moves.setdefault(run, []).append((since, load))
+    if must_start and runs[0] not in moves:
+        return []
+    moving = []
+    for run in runs:
+        newest = max((load for since, load in moves.get(run, []) if since is None or since <= mark), default=mark)
+        if newest > mark:
+            moving.append((run, mark))
+            mark = newest
+    return moving
+
+
 def run_refreshes(lake: Lake, owner: str, first: dt.datetime, last: dt.datetime) -> DataFrame | None:
     """Every half-hourly refresh that loads from ``first`` to ``last`` call for; returns the fact after them.
 
-    The weather elements of the period are staged once, in one folder a load; a
-    run reads the folders of the last two hours.  A run that no load past the
-    intermediate table's mark can reach would change nothing, so it is skipped.
+    The weather elements of the period are staged once for all runs.
     """
     runs = run_times(first, last)
     elements = best_of_loads(weather_elements(log_between(stored_log(lake), first - LOOKBACK, last)))
-    elements = StepTable(lake, "stg_city_weather", owner, schema_ddl(INT_COLUMNS)).write(elements, step_of(runs[0]), partition_by="created_at")
-    # Load times follow the polling schedule: their number is set by the period, not by the data.
-    loads = touched_values(elements, "created_at")
+    elements = StepTable(lake, "stg_city_weather", owner, schema_ddl(INT_COLUMNS)).write(elements, step_of(runs[0]))
     state = RefreshedWeather(lake, owner)
-    state.open(before=step_of(runs[0]))
-    for as_of in runs:
-        if state.stored is None:
-            reached = [t for t in loads if as_of - LOOKBACK <= t <= as_of]
-        else:
-            reached = [t for t in loads if as_of - LOOKBACK <= t <= as_of and state.newest_load is not None and t > state.newest_load]
-        if reached or state.stored is None:
-            state.refresh(elements.where(F.col("created_at").isin([ntz_literal(t) for t in reached])), as_of)
+    state.refresh(elements, runs)
     state.publish()
     return state.fact()
 
@@ -232,12 +299,12 @@ def run_refreshes(lake: Lake, owner: str, first: dt.datetime, last: dt.datetime)
 def refresh_published(lake: Lake) -> str:
     """Refresh the published models once, as of the newest load, if that load is not in them yet; returns their folder."""
     state = RefreshedWeather(lake, PUBLISHED)
-    state.open()
-    as_of = newest_load(stored_log(lake))
-    if state.stored is None or (as_of is not None and state.newest_load is not None and as_of > state.newest_load):
+    stored, as_of = state.read(), newest_load(stored_log(lake))
+    mark = None if stored is None else state.marks(stored)[0]
+    if stored is None or (as_of is not None and mark is not None and as_of > mark):
         as_of = as_of or dt.datetime.min
         elements = best_of_loads(weather_elements(log_between(stored_log(lake), max(as_of, dt.datetime.min + LOOKBACK) - LOOKBACK, as_of)))
-        state.refresh(elements if state.newest_load is None else elements.where(F.col("created_at") > ntz_literal(state.newest_load)), as_of)
+        state.refresh(elements, [as_of])
     return state.publish()
 
 
