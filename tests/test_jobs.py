@@ -9,6 +9,7 @@ import random
 
 from conftest import _norm, data_dir, duck
 from urbanpulse.lake import Lake, StepTable
+from urbanpulse.operators import keyed
 from urbanpulse.plans import city, commerce, publish, rain, traffic, weather, weather_sql
 from urbanpulse.plans.city_sql import ACCEPTED_SNAPSHOTS_SQL
 from urbanpulse.schemas import CITY_DOCS, RAIN_READINGS
@@ -233,3 +234,13 @@ def test_refreshed_weather_shows_in_the_catalog_and_replaced_steps_go(spark, scr
         assert shown() == {"a": weather_time} and spark.table("intermediate.int_city_weather").count() == 1
     assert len(weather.RefreshedWeather(lake, "test").table.complete_steps()) == 3  # the last one of each batch
     assert weather.refresh_published(lake) and shown() == {"a": "2026-07-01 14:00"}
+
+
+def test_keyed_rain_is_sorted_in_shares_that_do_not_grow(spark, monkeypatch):
+    raw = read_landed(spark, data_dir("sf0.001"), "rain_readings")
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", raw.count() // 20)
+    table = rain.keyed_rain(raw)
+    assert table.rdd.getNumPartitions() > 20
+    # Rows are dealt by key before the first sort, so no task sorts a whole input file.
+    plan = plan_of(table)
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning")

@@ -19,7 +19,7 @@ from urbanpulse.functions.bands import rain_level
 from urbanpulse.functions.parsing import is_blank, ntz_literal, nullif_empty, parse_decimal, parse_minute
 from urbanpulse.lake import Lake
 from urbanpulse.operators.joins import lookup_join
-from urbanpulse.operators.keyed import overwrite_partitions, touched_values, upsert_state
+from urbanpulse.operators.keyed import dealt_by_key, overwrite_partitions, touched_values, upsert_state
 from urbanpulse.operators.ranking import top_per_group
 from urbanpulse.schemas import RAIN_TABLE, RAIN_TABLE_STORED
 from urbanpulse.sources.raw import read_landed
@@ -76,7 +76,8 @@ def merge_rain_state(rows: DataFrame) -> DataFrame:
 
 def keyed_rain(raw: DataFrame) -> DataFrame:
     """The keyed rain table that loading all of ``raw`` into an empty table gives."""
-    return merge_rain_state(rain_state_rows(typed_rain_rows(raw))).select(*RAIN_TABLE.fieldNames())
+    rows = dealt_by_key(typed_rain_rows(raw), RAIN_KEY, raw.count())
+    return merge_rain_state(rain_state_rows(rows)).select(*RAIN_TABLE.fieldNames())
 
 
 def merge_rain_batch(lake: Lake, raw_batch: DataFrame) -> list:
@@ -90,10 +91,11 @@ def merge_rain_batch(lake: Lake, raw_batch: DataFrame) -> list:
     path = lake.path("raw", "list_rainfall_service")
     if days:
         existing = lake.read("raw", "list_rainfall_service", RAIN_TABLE_STORED)
-        rows = batch.drop("day")
+        rows, count = batch.drop("day"), raw_batch.count()
         if existing is not None:
-            rows = rows.unionByName(existing.where(F.col("day").isin(days)).drop("day"))
-        overwrite_partitions(merge_rain_state(rows), path, "day")
+            touched = existing.where(F.col("day").isin(days)).drop("day")
+            rows, count = rows.unionByName(touched), count + touched.count()
+        overwrite_partitions(merge_rain_state(dealt_by_key(rows, RAIN_KEY, count)), path, "day")
     return days
 
 
@@ -258,7 +260,7 @@ def level_replay(raw: DataFrame) -> DataFrame:
     """
     # Clustered once on the key: the per-poll collapse and the window over each
     # key's history then share this one shuffle.
-    typed = typed_rain_rows(raw).repartition(*RAIN_KEY)
+    typed = dealt_by_key(typed_rain_rows(raw), RAIN_KEY, raw.count())
     # One version per key and poll time: the last row delivered at that time.
     versions = (
         typed.groupBy(*RAIN_KEY, "loaded_at")
