@@ -52,7 +52,8 @@ def raised_alerts(raw: DataFrame, state: DataFrame, threshold: float = THRESHOLD
     changes = amount_changes(raw, state).checkpoint()
     hour = F.date_trunc("hour", "data_clct_tm")
     readings = changes.select(*rain.RAIN_KEY, "first_at", hour.alias("hour")).distinct()
-    near = changes.select(
+    # A load that changes no amount can raise an alert only for a reading that is new with it.
+    near = changes.where((F.col("change") != 0) | (F.col("at") == F.col("first_at"))).select(
         "rf_cd", F.col("data_clct_tm").alias("changed_tm"), "at", "fresh", "change",
         F.explode(F.array(hour, hour + F.lit(HOUR))).alias("hour"),
     )
