@@ -244,3 +244,11 @@ def test_keyed_rain_is_sorted_in_shares_that_do_not_grow(spark, monkeypatch):
     plan = plan_of(table)
     assert plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning")
     assert table.rdd.getNumPartitions() > 20
+
+
+def test_a_very_large_table_is_dealt_without_holding_rows_in_memory(spark):
+    rows = spark.range(100).withColumnRenamed("id", "key")
+    dealt = keyed.dealt_by_key(rows, ["key"], 400_000_000)
+    # Above 200 parts Spark's shuffle collects all rows of a task before it writes them.
+    assert dealt.rdd.getNumPartitions() == 200
+    assert sorted(r.key for r in dealt.collect()) == list(range(100))
