@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import os
 import random
+from decimal import Decimal
 
 from conftest import _norm, data_dir, duck
+from pyspark.sql import functions as F
 from urbanpulse.lake import Lake, StepTable
 from urbanpulse.operators import keyed
 from urbanpulse.plans import city, commerce, publish, rain, traffic, weather, weather_sql
@@ -252,3 +254,14 @@ def test_a_very_large_table_is_dealt_without_holding_rows_in_memory(spark):
     # Above 200 parts Spark's shuffle collects all rows of a task before it writes them.
     assert dealt.rdd.getNumPartitions() == 200
     assert sorted(r.key for r in dealt.collect()) == list(range(100))
+
+
+def test_few_readings_of_a_district_compete_at_any_poll(spark):
+    start = dt.datetime(2026, 7, 1, 9, 0)
+    # Made-up polls: each repeats the same minute of 20 gauges, whose amounts never change.
+    rows = [(poll, gauge, start + dt.timedelta(minutes=poll), gauge, None, 11, None, Decimal(gauge), start) for poll in range(1, 11) for gauge in range(1, 21)]
+    typed = spark.createDataFrame(
+        rows, "load_id long, line_no int, loaded_at timestamp_ntz, rf_cd int, rf_nm string, gu_cd int, gu_nm string, rn_10m decimal(6,2), data_clct_tm timestamp_ntz"
+    )
+    left = rain.possible_picks(typed, F.lit(start + dt.timedelta(hours=1)).cast("timestamp_ntz")).collect()
+    assert [(r.rf_cd, r.valid_from) for r in left] == [(20, start + dt.timedelta(minutes=1))]

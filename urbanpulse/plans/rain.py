@@ -247,20 +247,16 @@ def corrections(raw: DataFrame) -> DataFrame:
 BUCKET_SECONDS = 600
 
 
-def level_replay(raw: DataFrame) -> DataFrame:
-    """The district rain fact as every poll would have published it.
-
-    Set-based, with no loop over polls.  Each key's history is cut into
-    versions valid from the poll that delivered them until the key's next
-    delivery.  A version can only be a district's pick while no newer minute
-    of that district has arrived for good, so each version's life is clipped
-    at the first poll that delivered a later minute for the same district.
-    The clipped intervals are matched to poll times through ten-minute
-    buckets (an equi-join), and the usual pick runs per (poll, district).
+def possible_picks(typed: DataFrame, horizon: F.Column) -> DataFrame:
+    """Versions of readings that can be their district's pick, each from ``valid_from`` until before ``valid_until``.
+
+    A key's history is cut into versions valid from the poll that delivered
+    them until the key's next change; most deliveries repeat what is known.  A
+    version can only be a pick while nothing better has arrived for good, so its
+    life is clipped at the first poll that delivered a later minute, or a better
+    reading of the same minute, for the same district.  At any poll few are left
+    besides the pick itself, however many gauges a district has.
     """
-    # Clustered once on the key: the per-poll collapse and the window over each
-    # key's history then share this one shuffle.
-    typed = dealt_by_key(typed_rain_rows(raw), RAIN_KEY, raw.count())
     # One version per key and poll time: the last row delivered at that time.
     versions = (
         typed.groupBy(*RAIN_KEY, "loaded_at")
@@ -268,38 +264,49 @@ def level_replay(raw: DataFrame) -> DataFrame:
         .select(*RAIN_KEY, F.col("loaded_at").alias("valid_from"), "_v.gu_cd", "_v.rn_10m")
     )
     by_key = Window.partitionBy(*RAIN_KEY).orderBy("valid_from")
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(by_key))
-    in_district = versions.where(F.col("gu_cd").isNotNull())
-
-    # Per district and minute, the first arrival of a version never replaced
-    # (NULL when every version of that minute is replaced later).  One row per
-    # district and minute: bounded by the period, not by the number of rows.
-    lasting = in_district.groupBy("gu_cd", "data_clct_tm").agg(
-        F.min(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).alias("lasting_from")
+    known = F.struct("gu_cd", "rn_10m")
+    changes = versions.withColumn("_same", known.eqNullSafe(F.lag(known).over(by_key))).where(~F.col("_same")).drop("_same")
+    versions = changes.withColumn("valid_to", F.lead("valid_from").over(by_key))
+
+    # When a version that is never replaced arrived (NULL for the others).
+    lasting_from = F.when(F.col("valid_to").isNull(), F.col("valid_from"))
+    better = Window.partitionBy("gu_cd", "data_clct_tm").orderBy(*district_pick_order()[1:]).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    in_district = versions.where(F.col("gu_cd").isNotNull()).withColumn("beaten_at", F.min(lasting_from).over(better))
+
+    # One row per district and minute: bounded by the period, not by the number of rows.
+    lasting = in_district.groupBy("gu_cd", "data_clct_tm").agg(F.min(lasting_from).alias("lasting_from"))
     newer = Window.partitionBy("gu_cd").orderBy(F.col("data_clct_tm").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     overtaken = lasting.select(
         "gu_cd", "data_clct_tm", F.min("lasting_from").over(newer).alias("overtaken_at")
     )
+    ends = [F.coalesce(end, horizon) for end in ("valid_to", "overtaken_at", "beaten_at")]
+    return (
+        in_district.join(overtaken, ["gu_cd", "data_clct_tm"], "left")
+        .withColumn("valid_until", F.least(*ends))
+        .where(F.col("valid_from") < F.col("valid_until"))
+    )
+
+
+def level_replay(raw: DataFrame) -> DataFrame:
+    """The district rain fact as every poll would have published it.
+
+    Set-based, with no loop over polls: the readings that can be picked are
+    matched to poll times through ten-minute buckets (an equi-join), and the
+    usual pick runs per (poll, district).
+    """
     polls = raw.select(F.col("loaded_at").alias("as_of")).distinct()
     last_poll = polls.agg(F.max("as_of").alias("m")).first()["m"]
     if last_poll is None:
         return raw.sparkSession.createDataFrame([], REPLAY_SCHEMA)
     horizon = ntz_literal(last_poll) + F.expr("INTERVAL 1 MICROSECOND")
 
-    alive = (
-        in_district.join(overtaken, ["gu_cd", "data_clct_tm"], "left")
-        .withColumn(
-            "valid_until",
-            F.least(
-                F.coalesce("valid_to", horizon),
-                F.coalesce("overtaken_at", horizon),
-            ),
-        )
-        .where(F.col("valid_from") < F.col("valid_until"))
-    )
+    # Clustered once on the key: the per-poll collapse and the window over each
+    # key's history then share this one shuffle.
+    alive = possible_picks(dealt_by_key(typed_rain_rows(raw), RAIN_KEY, raw.count()), horizon)
     spans = alive.withColumn(
         "bucket",
         F.explode(
