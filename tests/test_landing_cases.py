@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,14 @@ def test_quarterly_pages_that_repeat_a_key_contribute(spark):
     assert rows.columns == ["B", "A"]
     assert [(r.B, r.A and float(r.A)) for r in rows.collect()] == [("last", 1.0), ("b", None), ("lone", 2.5), ("plain", 3.0)]
     assert {r.start_index for r in quarter_pages.missing_ranges(pages).collect()} == set()
+
+
+def test_archiving_holds_one_response_at_a_time(scratch_dir):
+    size, count = 1_000_000, 40
+    batch = pa.record_batch({"object_key": [f"{n}.json" for n in range(count)], "content": ["x" * size] * count})
+    tracemalloc.start()
+    written = list(landing.write_files(scratch_dir, iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row["bytes"] for out in written for row in out.to_pylist()] == [size] * count
+    assert peak < 5 * size

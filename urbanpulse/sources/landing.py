@@ -19,7 +19,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
@@ -107,22 +107,26 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), os.path.abspath(local)
 
 
-def write_files(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Write each (object_key, content) row to ``root/object_key``; yields bytes written."""
+def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each (object_key, content) row to ``root/object_key``; yields bytes written.
+
+    One content at a time becomes a Python text: a batch holds thousands of
+    responses, and each grows with the rows of its poll.
+    """
     filesystem, base = _filesystem(root)
-    for pdf in batches:
+    for batch in batches:
         sizes = []
-        for key, content in zip(pdf["object_key"], pdf["content"]):
+        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
             target = f"{base}/{key}"
             parent, name = target.rsplit("/", 1)
             filesystem.create_dir(parent, recursive=True)
-            data = content.encode("utf-8")
+            data = content.as_py().encode("utf-8")
             hidden = f"{parent}/.{name}.{uuid.uuid4().hex}.inprogress"
             with filesystem.open_output_stream(hidden) as out:
                 out.write(data)
             filesystem.move(hidden, target)
             sizes.append(len(data))
-        yield pd.DataFrame({"object_key": pdf["object_key"], "bytes": sizes})
+        yield pa.record_batch({"object_key": batch["object_key"], "bytes": pa.array(sizes, pa.int64())})
 
 
 def archive(entries: DataFrame, root: str) -> int:
@@ -130,10 +134,10 @@ def archive(entries: DataFrame, root: str) -> int:
     root = full_address(entries.sparkSession, root)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    def writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def writer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return write_files(root, batches)
 
-    written = entries.mapInPandas(writer, "object_key string, bytes long")
+    written = entries.mapInArrow(writer, "object_key string, bytes long")
     return written.agg(F.count(F.lit(1))).first()[0]
 
 
