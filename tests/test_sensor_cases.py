@@ -15,7 +15,7 @@ import pytest
 from urbanpulse.lake import Lake
 from urbanpulse.plans import air, audit, gauges, rain
 from urbanpulse.schemas import AIR_READINGS, RAIN_READINGS
-from urbanpulse.streaming import alerts
+from urbanpulse.streaming import alerts, sensors
 
 T0 = dt.datetime(2026, 7, 1, 10, 0)
 
@@ -249,3 +249,18 @@ def test_rain_alerts_stay_as_first_raised(spark, scratch_dir, batches):
     assert found == {
         (dt.datetime(2025, 1, 6, 0, 20), second, Decimal("16.00")), (dt.datetime(2025, 1, 6, 0, 29), second, Decimal("16.00")),
     }
+
+
+def test_streamed_rain_is_merged_from_its_files_without_keeping_the_batch(spark, scratch_dir, monkeypatch):
+    rain_rows(spark, [(1, 1, 0, "7", "1", "0.5", "2026-07-01 10:00"), (2, 1, 10, "7", "1", "1.5", "2026-07-01 10:00")]).write.parquet(f"{scratch_dir}/in")
+    kept, merge = [], rain.merge_rain_batch
+
+    def watched(lake, batch):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        return merge(lake, batch)
+
+    monkeypatch.setattr(rain, "merge_rain_batch", watched)
+    lake = Lake(spark, f"{scratch_dir}/lake")
+    sensors.rain_upsert_stream(spark, f"{scratch_dir}/in", lake, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert kept == [False]
+    assert [(r.rf_cd, r.rn_10m) for r in rain.rain_table(lake).collect()] == [(7, Decimal("1.50"))]

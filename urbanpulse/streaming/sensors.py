@@ -72,7 +72,7 @@ def rain_upsert_stream(
         publish_rain_marts(lake, days)
 
     return _start(_file_stream(spark, landing, RAIN_READINGS, max_files_per_trigger), apply, checkpoint,
-                  available_now, processing_time)
+                  available_now, processing_time, keep_batch=False)
 
 
 def air_upsert_stream(
@@ -91,17 +91,22 @@ def air_upsert_stream(
         publish_air_marts(lake)
 
     return _start(_file_stream(spark, landing, AIR_READINGS, max_files_per_trigger), apply, checkpoint,
-                  available_now, processing_time)
+                  available_now, processing_time, keep_batch=False)
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    """Run ``apply(batch, batch_id)`` on every micro-batch, the batch read from the source once.
+def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, processing_time: str | None,
+           keep_batch: bool = True) -> StreamingQuery:
+    """Run ``apply(batch, batch_id)`` on every micro-batch.
 
-    Each handler reads its batch several times (validation, several target
-    tables), so the batch is kept for the handler's duration and released after.
+    A handler that reads whole documents several times has its batch kept for
+    its duration.  One that reads a few columns first and then each row once is
+    faster on the landed files themselves: ``keep_batch=False``.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if not keep_batch:
+            apply(batch, batch_id)
+            return
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             apply(kept, batch_id)
