@@ -120,6 +120,16 @@ def test_quarterly_pages_that_repeat_a_key_contribute(spark):
     assert {r.start_index for r in quarter_pages.missing_ranges(pages).collect()} == set()
 
 
+def test_pages_of_one_file_are_parsed_in_several_tasks(spark, scratch_dir):
+    body = '{"VwsmTrdarSelngQq": {"list_total_count": 40, "row": [{"STDR_YYQU_CD": "20261"}]}}'
+    rows = [(n, 1, n * 1000 + 1, n * 1000 + 1000, 200, body, dt.datetime(2026, 7, 1)) for n in range(40)]
+    path = f"{scratch_dir}/one-file-of-pages"
+    spark.createDataFrame(rows, QUARTER_PAGES).coalesce(1).write.parquet(path)
+    good = quarter_pages.contributing_pages(spark.read.parquet(path))
+    assert good.count() == 40
+    assert good.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_archiving_holds_one_response_at_a_time(scratch_dir):
     size, count = 1_000_000, 40
     batch = pa.record_batch({"object_key": [f"{n}.json" for n in range(count)], "content": ["x" * size] * count})

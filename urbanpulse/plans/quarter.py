@@ -39,15 +39,15 @@ class NothingToLoad(RuntimeError):
 
 # ---------------------------------------------------------------- ingestion
 
-def assemble(pages: DataFrame, ordered: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def assemble(pages: DataFrame, ordered: bool = True, keep: Sequence[str] = (), judged: DataFrame | None = None) -> DataFrame:
     """The all-text quarterly table from the contributing pages.
 
     Columns are the first row's keys in its order, all text.  ``ordered``
     sorts rows by extract, range and position, the table's published order;
     models that do not depend on order skip the sort.  ``keep`` adds columns
-    of ``ROW_PLACE`` in front.
+    of ``ROW_PLACE`` in front; ``judged`` is the stored page log, if there is one.
     """
-    good = quarter_pages.contributing_pages(pages)
+    good = quarter_pages.contributing_pages(pages, judged)
     table = json_records(
         good, "body", f"{quarter_pages.SERVICE}.row", ["extract_id", "start_index"],
         parsed="doc", ordered=ordered, keep=keep,
@@ -159,10 +159,11 @@ def replace_quarterly_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, source_dir)
     pages = _pages(spark, source_dir)
-    quarter_pages.page_log(pages).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+    judged = quarter_pages.judged_pages(pages)
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         lake.path("raw", "market_quarter_skipped_pages")
     )
-    table = assemble(pages, ordered=False, keep=ROW_PLACE)
+    table = assemble(pages, ordered=False, keep=ROW_PLACE, judged=judged)
     return replace_table(
         spark, table, lake.path("raw", "market_quarter_info"), lake.path("staging", "market_quarter_info_next")
     )

@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.lake import checkpoint_root
 from urbanpulse.operators.joins import broadcast_if_small
+from urbanpulse.operators.keyed import materialize
 from urbanpulse.sources.responses import SUCCESS_CODE, is_json_object
 
 SERVICE = "VwsmTrdarSelngQq"
 PAGE_SIZE = 1000
+# Pages that a task parses; each is about a megabyte of text.
+PAGES_PER_TASK = 8
 PAGE = f"RESULT struct<CODE: string>, {SERVICE} struct<list_total_count: string, row: string>"
 
 
@@ -74,14 +78,29 @@ def page_log(pages: DataFrame) -> DataFrame:
     )
 
 
-def contributing_pages(pages: DataFrame) -> DataFrame:
-    """Good pages, one per (extract, range start): the lowest page id.
+def dealt_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt by id, about ``PAGES_PER_TASK`` to a task, however few files hold them."""
+    direct = int(pages.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return pages.repartition(min(pages.count() // PAGES_PER_TASK + 1, direct), "page_id")
 
-    The choice is made on ids alone, so bodies are never shuffled for it.
+
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """The log of all pages, stored: a filter on its reasons would otherwise parse every page again, several times."""
+    checkpoint_root(pages.sparkSession)
+    return materialize(page_log(dealt_pages(pages)))
+
+
+def contributing_pages(pages: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+    """Good pages with their body parsed, one per (extract, range start): the lowest page id.
+
+    The choice is made on ids alone.  ``judged`` is the result of
+    ``judged_pages``, for callers that have it already.
     """
-    good = parsed_pages(pages).where(F.col("reason").isNull())
+    judged = judged_pages(pages) if judged is None else judged
+    good = judged.where(F.col("reason").isNull())
     kept = good.groupBy("extract_id", "start_index").agg(F.min("page_id").alias("page_id")).select("page_id")
-    return good.join(broadcast_if_small(kept, pages.select("page_id")), "page_id", "left_semi").select(*good.columns)
+    chosen = dealt_pages(pages).join(broadcast_if_small(kept), "page_id", "left_semi").select(*pages.columns)
+    return chosen.withColumn("doc", parsed_body(F.col("body")))
 
 
 def total_count(doc: Column) -> Column:
