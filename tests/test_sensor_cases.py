@@ -251,6 +251,28 @@ def test_rain_alerts_stay_as_first_raised(spark, scratch_dir, batches):
     }
 
 
+def test_only_hours_with_enough_rain_are_searched_for_alerts(spark, scratch_dir, monkeypatch):
+    """Dry hours are left out before readings are sorted and joined; the hour before a heavy one stays."""
+    first = rain_rows(spark, [(1, 1, 0, "10", "3000", "8", "2025-01-05 09:50"), (1, 2, 0, "10", "3000", "1", "2025-01-05 07:10"),
+                              (1, 3, 0, "11", "3000", "14", "2025-01-05 10:10"), (1, 4, 0, "12", "3000", None, "2025-01-05 10:10")])
+    second = rain_rows(spark, [(2, 1, 10, "10", "3000", "7", "2025-01-05 10:40"), (2, 2, 10, "10", "3000", "-9", "2025-01-05 10:45"),
+                               (2, 3, 10, "11", "3000", "0", "2025-01-05 10:20"), (2, 4, 10, "10", "3000", "0", "2025-01-05 12:00")])
+    searched, changes = [], alerts.amount_changes
+
+    def watched(typed, state):
+        searched.append({(r.rf_cd, r.data_clct_tm.strftime("%H:%M")) for r in typed.select("rf_cd", "data_clct_tm").unionByName(
+            state.select("rf_cd", "data_clct_tm")).collect()})
+        return changes(typed, state)
+
+    monkeypatch.setattr(alerts, "amount_changes", watched)
+    lake = Lake(spark, scratch_dir)
+    for number, batch in enumerate([first, second]):
+        alerts.apply_polls(lake, "made-up checkpoint", batch, number, 15)
+    assert searched == [set(), {(10, "09:50"), (10, "10:40"), (10, "10:45")}]
+    found = {(r.rf_cd, r.data_clct_tm, r.total_mm) for r in alerts.rain_alerts(lake, "made-up checkpoint").collect()}
+    assert found == {(10, dt.datetime(2025, 1, 5, 10, 40), Decimal("15.00")), (10, dt.datetime(2025, 1, 5, 10, 45), Decimal("15.00"))}
+
+
 def test_streamed_rain_is_merged_from_its_files_without_keeping_the_batch(spark, scratch_dir, monkeypatch):
     rain_rows(spark, [(1, 1, 0, "7", "1", "0.5", "2026-07-01 10:00"), (2, 1, 10, "7", "1", "1.5", "2026-07-01 10:00")]).write.parquet(f"{scratch_dir}/in")
     kept, merge = [], rain.merge_rain_batch

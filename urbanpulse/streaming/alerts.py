stream_rain_alerts: leave out hours too dry for an alert before joining

Symptom: The alert stream shuffled every reading about six times to search for hour totals that nearly all stay far below the threshold.
Evidence: 163 MB were shuffled for 2.6 MB of rain readings, most of it in sorting readings by load time and joining each with the hour before it.
Fix: One narrow sum per gauge and clock hour finds where the threshold can be reached at all; only readings of those hours are sorted and joined. The list of hours is broadcast only after a count shows that it is small, and joined by shuffle otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3089 -> 2535 s, shuffle 20.00 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.35 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 671 -> 180 MB; at 6 GB of input CPU 16362 -> 12260 s, shuffle 123.92 -> 64.93 GB, spill 0.00 -> 0.00 GB, read 33.58 -> 33.72 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3037 -> 2317 s, shuffle 18.39 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 5.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 621 -> 164 MB.

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.lake import Lake, StepTable
+from urbanpulse.operators.joins import broadcast_if_small
 from urbanpulse.plans import rain
 from urbanpulse.schemas import RAIN_READINGS, RAIN_TABLE_STORED
 from urbanpulse.streaming.sensors import _file_stream, _start
@@ -23,21 +24,41 @@ HOUR = dt.timedelta(hours=1)
 ALERTS = "rf_cd int, data_clct_tm timestamp_ntz, alerted_at timestamp_ntz, total_mm decimal(16,2)"
 
 
-def amount_changes(raw: DataFrame, state: DataFrame) -> DataFrame:
+def rain_amount() -> Column:
+    """The reading's amount; a missing or negative one counts as no rain."""
+    return F.greatest(F.coalesce("rn_10m", F.lit(0)), F.lit(0)).cast("decimal(16,2)")
+
+
+def heavy_hours(rows: DataFrame, threshold: float) -> DataFrame:
+    """Gauges and hours of the clock whose readings can add to an hour total of ``threshold``.
+
+    The hour up to a reading lies within two hours of the clock.  All amounts
+    that were delivered for these, corrected and repeated ones included, add up
+    to at least its total at any time.
+    """
+    hour = F.date_trunc("hour", "data_clct_tm")
+    reached = (
+        rows.select("rf_cd", F.explode(F.array(hour, hour + F.lit(HOUR))).alias("hour"), rain_amount().alias("amount"))
+        .groupBy("rf_cd", "hour").agg(F.sum("amount").alias("amount"))
+        .where(F.col("amount") >= threshold)
+    )
+    return reached.select("rf_cd", F.explode(F.array("hour", F.col("hour") - F.lit(HOUR))).alias("hour")).distinct()
+
+
+def amount_changes(typed: DataFrame, state: DataFrame) -> DataFrame:
     """How each load time changed the positive amount of each reading.
 
     ``state`` holds the keyed rows from before; they count as one change each,
     not ``fresh``.  ``first_at`` is when the reading was first loaded.
     """
-    loads = rain.typed_rain_rows(raw).groupBy(*rain.RAIN_KEY, F.col("loaded_at").alias("at")).agg(
+    loads = typed.groupBy(*rain.RAIN_KEY, F.col("loaded_at").alias("at")).agg(
         F.max(F.struct("load_id", "line_no", "rn_10m"))["rn_10m"].alias("rn_10m")
     ).select("*", F.col("at").alias("first_at"), F.lit(True).alias("fresh"))
     before = state.select(
         *rain.RAIN_KEY, F.col("updated_at").alias("at"), "rn_10m", F.col("created_at").alias("first_at"), F.lit(False).alias("fresh")
     )
     reading = Window.partitionBy(*rain.RAIN_KEY)
-    amount = F.greatest(F.coalesce("rn_10m", F.lit(0)), F.lit(0)).cast("decimal(16,2)")
-    return loads.unionByName(before).withColumn("amount", amount).select(
+    return loads.unionByName(before).withColumn("amount", rain_amount()).select(
         *rain.RAIN_KEY, "at", "fresh", F.min("first_at").over(reading).alias("first_at"),
         (F.col("amount") - F.coalesce(F.lag("amount").over(reading.orderBy("at")), F.lit(0))).alias("change"),
     )
@@ -47,10 +68,16 @@ def raised_alerts(raw: DataFrame, state: DataFrame, threshold: float = THRESHOLD
     """Readings whose hour total is at least ``threshold`` after some load time of ``raw``, with the first such time.
 
     Readings meet the changes of the hour before them through hours of the clock
-    (an equi-join), so a gauge's long history never comes together.
+    (an equi-join), so a gauge's long history never comes together.  Hours too
+    dry for an alert are left out first: one narrow sum finds them, and few
+    rows are then left to sort and join.
     """
-    changes = amount_changes(raw, state).checkpoint()
     hour = F.date_trunc("hour", "data_clct_tm")
+    typed = rain.typed_rain_rows(raw)
+    amounts = [*rain.RAIN_KEY, "rn_10m"]
+    heavy = broadcast_if_small(heavy_hours(typed.select(*amounts).unionByName(state.select(*amounts)), threshold).checkpoint())
+    typed, state = (rows.withColumn("hour", hour).join(heavy, ["rf_cd", "hour"], "left_semi") for rows in (typed, state))
+    changes = amount_changes(typed, state).checkpoint()
     readings = changes.select(*rain.RAIN_KEY, "first_at", hour.alias("hour")).distinct()
     # A load that changes no amount can raise an alert only for a reading that is new with it.
     near = changes.where((F.col("change") != 0) | (F.col("at") == F.col("first_at"))).select(
