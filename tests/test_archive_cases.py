@@ -35,6 +35,19 @@ def test_sensor_archive_keeps_the_last_response_of_a_key(spark):
     assert day == "202606300000"
 
 
+def test_rows_of_a_response_are_dealt_once(spark):
+    """Rows without a load time or id belong to no response and are left out."""
+    rows = [
+        (1, 2, NOON, "9", None, None, None, "0", "x"), (1, 1, NOON, "8", None, None, None, "1", "y"),
+        (None, 1, NOON, "7", None, None, None, "1", "y"), (1, 1, None, "7", None, None, None, "1", "y"),
+    ]
+    landed = "load_id int, line_no int, loaded_at timestamp_ntz, " + ", ".join(f"{name} string" for name in RAIN_READINGS.fieldNames()[3:])
+    entries = archives.sensor_entries(spark.createDataFrame(rows, landed), archives.RAIN_SERVICE)
+    assert [(e.object_key.split("/")[0], e.row_count) for e in entries.collect()] == [("2026-07-01", 2)]
+    plan = entries.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Join ")[0], plan
+
+
 def page(page_id: int, extract: int, start: int, records: list, at: dt.datetime = NOON) -> tuple:
     body = json.dumps({"VwsmTrdarSelngQq": {"list_total_count": 9, "row": records}}, ensure_ascii=False)
     return page_id, extract, start, start + 999, 200, body, at

@@ -29,20 +29,21 @@ def day_before(at: Column) -> Column:
 def sensor_entries(rows: DataFrame, service: str, target: Column | None = None) -> DataFrame:
     """One (object_key, row_count, content) per key; the response loaded last, then of the highest id, stays.
 
-    ``target`` is the period that a response covers, as a stamp; by default its load time.
+    ``target`` is the period that a response covers, as a stamp made from ``loaded_at``; by default its load time.
     """
     load = ["loaded_at", "load_id"]
     key = landing.feed_object_key(F.col("loaded_at"), SENSOR_FOLDER, service, target)
-    kept = rows.groupBy(key.alias("object_key")).agg(F.max(F.struct(*load)).alias("_load")).select("object_key", "_load.*")
+    kept = rows.groupBy(key).agg(F.max(F.struct(*load)).alias("_load")).select("_load.*")
     record = F.struct(*[F.col(c).alias(c.upper()) for c in rows.columns if c not in LOAD_COLUMNS])
+    # Dealt by response once: the join and both aggregates then need no other shuffle.
     lines = (
-        rows.join(kept, load)
-        .groupBy("object_key", "line_no").agg(F.min(record).alias("record"))
-        .groupBy("object_key").agg(F.sort_array(F.collect_list(F.struct("line_no", "record"))).alias("lines"))
+        rows.repartition(*load).join(kept, load, "left_semi")
+        .groupBy(*load, "line_no").agg(F.min(record).alias("record"))
+        .groupBy(*load).agg(F.sort_array(F.collect_list(F.struct("line_no", "record"))).alias("lines"))
     )
     document = F.struct(F.struct(F.col("lines.record").alias("row")).alias(service))
     return lines.select(
-        "object_key", F.size("lines").cast("long").alias("row_count"),
+        key.alias("object_key"), F.size("lines").cast("long").alias("row_count"),
         F.to_json(document, {"ignoreNullFields": "false"}).alias("content"),
     )
 
