@@ -251,6 +251,22 @@ def test_rain_alerts_stay_as_first_raised(spark, scratch_dir, batches):
     }
 
 
+def test_merged_rain_rows_are_counted_with_their_days(spark, scratch_dir, monkeypatch):
+    """One scan gives the days of a batch and its rows; rejected rows count nowhere, repeated ones as often as they come."""
+    dealt, deal = [], rain.dealt_by_key
+    monkeypatch.setattr(rain, "dealt_by_key", lambda rows, keys, count: dealt.append(count) or deal(rows, keys, count))
+    lake = Lake(spark, scratch_dir)
+    first = rain_rows(spark, [(1, 1, 0, "10", "3000", "1", "2025-01-05 03:00"), (1, 1, 0, "10", "3000", "1", "2025-01-05 03:00"),
+                              (1, 2, 0, "10", "3000", "2", "2025-01-06 03:00"), (1, 3, 0, None, "3000", "2", "2025-01-07 03:00"),
+                              (1, 4, 0, "10", "3000", "2", None)])
+    second = rain_rows(spark, [(2, 1, 10, "11", None, "-", "2025-01-06 03:00")])
+    days = [sorted(rain.merge_rain_batch(lake, batch)) for batch in (first, second, first.where("line_no > 2"))]
+    assert days == [[dt.date(2025, 1, 5), dt.date(2025, 1, 6)], [dt.date(2025, 1, 6)], []]
+    assert dealt == [3, 2]
+    assert {(r.rf_cd, r.data_clct_tm.day, r.rn_10m) for r in rain.rain_table(lake).collect()} == {
+        (10, 5, Decimal("1.00")), (10, 6, Decimal("2.00")), (11, 6, None)}
+
+
 def test_only_hours_with_enough_rain_are_searched_for_alerts(spark, scratch_dir, monkeypatch):
     """Dry hours are left out before readings are sorted and joined; the hour before a heavy one stays."""
     first = rain_rows(spark, [(1, 1, 0, "10", "3000", "8", "2025-01-05 09:50"), (1, 2, 0, "10", "3000", "1", "2025-01-05 07:10"),

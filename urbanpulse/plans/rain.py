@@ -87,11 +87,12 @@ def merge_rain_batch(lake: Lake, raw_batch: DataFrame) -> list:
     returned.  An empty batch changes nothing.
     """
     batch = rain_state_rows(typed_rain_rows(raw_batch)).withColumn("day", F.to_date("data_clct_tm"))
-    days = touched_values(batch, "day")
+    rows_of = touched_values(batch, "day")
+    days = list(rows_of)
     path = lake.path("raw", "list_rainfall_service")
     if days:
         existing = lake.read("raw", "list_rainfall_service", RAIN_TABLE_STORED)
-        rows, count = batch.drop("day"), raw_batch.count()
+        rows, count = batch.drop("day"), sum(rows_of.values())
         if existing is not None:
             touched = existing.where(F.col("day").isin(days)).drop("day")
             rows, count = rows.unionByName(touched), count + touched.count()
